@@ -275,3 +275,40 @@ def resume_load_all(spark: SparkSession, tables_dir: str, dest: Destination) ->
     remain or appear twice, and a half-written table is replaced by a complete one.
     """
     return metrics_frame(spark, load_all(spark, tables_dir, dest)).select("table_name", "rows_written")
+
+
+# Reference SQL (DuckDB, over the raw inputs registered as views under their names)
+# stating what each load writes.  Tests compare the loads with these.
+LOAD_USERS_SQL = """
+SELECT user_id, name AS user_name, average_stars, review_count, member_since FROM members
+"""
+LOAD_TIPS_SQL = """
+SELECT business_id, user_id, text AS tip_text, date AS tip_date, likes AS likes_count
+FROM tips WHERE length(text) <= 1024
+"""
+LOAD_BUSINESSES_SQL = """
+SELECT * FROM venues
+"""
+LOAD_CHECKINS_SQL = """
+SELECT business_id, week AS week_number, day AS day_name, checkins AS checkin_count FROM checkins
+"""
+LOAD_REVIEWS_SQL = """
+SELECT business_id, user_id, review_id, date AS review_date, text AS review_text, stars AS star_rating
+FROM reviews WHERE length(text) <= 2048
+"""
+LOAD_REVIEW_WORDS_SQL = """
+SELECT _c0 AS review_id, _c1 AS word FROM review_words WHERE length(_c1) <= 15
+"""
+LOAD_REVIEW_SENTIMENT_SQL = """
+SELECT i._c0 AS review_id, s.sentiment, s.positive, s.negative, s.neutral, s.mixed
+FROM review_lines i JOIN review_scores s ON i._c1 = s.line
+"""
+LOAD_ALL_SQL = f"""
+SELECT 'users' AS table_name, count(*) AS rows_written FROM ({LOAD_USERS_SQL})
+UNION ALL SELECT 'tips', count(*) FROM ({LOAD_TIPS_SQL})
+UNION ALL SELECT 'businesses', count(*) FROM ({LOAD_BUSINESSES_SQL})
+UNION ALL SELECT 'checkins', count(*) FROM ({LOAD_CHECKINS_SQL})
+UNION ALL SELECT 'reviews', count(*) FROM ({LOAD_REVIEWS_SQL})
+UNION ALL SELECT 'review_words', count(*) FROM ({LOAD_REVIEW_WORDS_SQL})
+UNION ALL SELECT 'review_sentiment', count(*) FROM ({LOAD_REVIEW_SENTIMENT_SQL})
+"""
