@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from reviewhouse.plans import analytics as A
+from reviewhouse.plans import audits as Q
+from reviewhouse.plans import exports as X
 from reviewhouse.plans import loads as L
 from tests.conftest import assert_same_rows, duck_query
 
@@ -33,6 +35,20 @@ CASES = [
     ("city_review_stats", A.city_review_stats, A.CITY_REVIEW_STATS_SQL),
     ("member_friend_edges", A.member_friend_edges, A.MEMBER_FRIEND_EDGES_SQL),
     ("member_elite_years", A.member_elite_years, A.MEMBER_ELITE_YEARS_SQL),
+    ("count_checkins_from_log", lambda s, d: A.count_checkins(A.tables(d).read(s, "checkin_log")),
+     A.COUNT_CHECKINS_FROM_LOG_SQL),
+    ("quarantine_overlong_text", Q.quarantine_overlong_text, Q.QUARANTINE_OVERLONG_TEXT_SQL),
+    ("width_bytes_audit", Q.width_bytes_audit, Q.WIDTH_BYTES_AUDIT_SQL),
+    ("categories_width_audit", Q.categories_width_audit, Q.CATEGORIES_WIDTH_AUDIT_SQL),
+    ("validate_reviews", Q.validate_reviews, Q.VALIDATE_REVIEWS_SQL),
+    ("validate_members", Q.validate_members, Q.VALIDATE_MEMBERS_SQL),
+    ("review_referential_audit", Q.review_referential_audit, Q.REVIEW_REFERENTIAL_AUDIT_SQL),
+    ("sentiment_join_audit", Q.sentiment_join_audit, Q.SENTIMENT_JOIN_AUDIT_SQL),
+    ("words_of_dropped_reviews", Q.words_of_dropped_reviews, Q.WORDS_OF_DROPPED_REVIEWS_SQL),
+    ("duplicate_row_audit", Q.duplicate_row_audit, Q.DUPLICATE_ROW_AUDIT_SQL),
+    ("malformed_record_audit", Q.malformed_record_audit, Q.MALFORMED_RECORD_AUDIT_SQL),
+    ("partitioned_review_export", X.partitioned_review_export, X.PARTITIONED_REVIEW_EXPORT_SQL),
+    ("stage_reviews_gzip_csv", X.stage_reviews_gzip_csv, X.STAGE_REVIEWS_GZIP_CSV_SQL),
 ]
 
 
