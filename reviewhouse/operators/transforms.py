@@ -10,12 +10,21 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
     StringType,
     StructType,
     TimestampNTZType,
     TimestampType,
 )
 
+# Text accepted as a number: optional sign, digits and, for fractional types, an
+# optional fraction.  Exponents, NaN, infinities and surrounding spaces are rejected.
+PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+
 from reviewhouse.functions.timefmt import strict_date, strict_timestamp
 
 
@@ -26,6 +35,8 @@ class SchemaMismatch(ValueError):
 def _convert(c: Column, source: DataType, target: DataType, strict: bool) -> Column:
     if source == target:
         return c
+    if strict and isinstance(source, StringType) and isinstance(target, (TimestampNTZType, TimestampType, DateType)):
+        return c.cast(target)
     if isinstance(source, StringType) and isinstance(target, (TimestampNTZType, TimestampType)):
         parsed = strict_timestamp(c)
         return parsed if isinstance(target, TimestampNTZType) else parsed.cast(target)
@@ -33,7 +44,13 @@ def _convert(c: Column, source: DataType, target: DataType, strict: bool) -> Col
         return strict_date(c)
     if isinstance(source, StringType) and isinstance(target, BooleanType):
         return F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
-    return c.cast(target) if strict else c.try_cast(target)
+    if strict:
+        return c.cast(target)
+    if isinstance(source, StringType) and isinstance(target, IntegralType):
+        return F.when(c.rlike(PLAIN_INTEGER), c.try_cast(target))
+    if isinstance(source, StringType) and isinstance(target, (DoubleType, FloatType, DecimalType)):
+        return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(target))
+    return c.try_cast(target)
 
 
 def schema_transform(df: DataFrame, output: StructType, strict: bool = False) -> DataFrame:
@@ -41,7 +58,8 @@ def schema_transform(df: DataFrame, output: StructType, strict: bool = False) ->
 
     Input columns not in ``output`` are dropped.  An output field missing from the input
     is filled with NULL when nullable and is an error when not.  With ``strict=False``
-    a value that cannot be converted becomes NULL; with ``strict=True`` it raises.
+    a value that cannot be converted becomes NULL (text becomes a number only in plain
+    decimal form); with ``strict=True`` Spark's cast applies and a bad value raises.
     Text becomes a timestamp or date only when it is exactly ``yyyy-MM-dd HH:mm:ss``
     (or ``yyyy-MM-dd``) and valid, and a boolean only from ``1`` or ``0``.
     """

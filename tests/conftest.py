@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -77,12 +78,14 @@ def duck_query(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return (0, "")
+    if isinstance(v, (datetime.date, datetime.datetime, pd.Timestamp)):
+        return (1, str(pd.Timestamp(v)))
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, round(v, 9))
+        return (1, int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 9))
     try:
         if pd.isna(v):
             return (0, "")
@@ -91,7 +94,7 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
-        return (1, round(v, 9))
+        return (1, int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 9))
     return (1, v if isinstance(v, (int, bool)) else str(v))
 
 

@@ -7,6 +7,8 @@ import pytest
 from reviewhouse.plans import analytics as A
 from reviewhouse.plans import audits as Q
 from reviewhouse.plans import exports as X
+from reviewhouse.plans import prep as P
+from reviewhouse.plans import transforms as T
 from reviewhouse.plans import loads as L
 from tests.conftest import assert_same_rows, duck_query
 
@@ -49,6 +51,14 @@ CASES = [
     ("malformed_record_audit", Q.malformed_record_audit, Q.MALFORMED_RECORD_AUDIT_SQL),
     ("partitioned_review_export", X.partitioned_review_export, X.PARTITIONED_REVIEW_EXPORT_SQL),
     ("stage_reviews_gzip_csv", X.stage_reviews_gzip_csv, X.STAGE_REVIEWS_GZIP_CSV_SQL),
+    ("create_if_absent_load", X.create_if_absent_load, L.LOAD_REVIEWS_SQL),
+    ("fail_if_exists_load", X.fail_if_exists_load, L.LOAD_REVIEWS_SQL),
+    ("tokenize_review_words", P.tokenize_review_words, P.TOKENIZE_REVIEW_WORDS_SQL),
+    ("count_checkins_from_log_job", P.count_checkins_from_log, P.COUNT_CHECKINS_FROM_LOG_SQL),
+    ("declared_schema_scan", T.declared_schema_scan, T.DECLARED_SCHEMA_SCAN_SQL),
+    ("schema_transform_reviews", T.schema_transform_reviews, T.SCHEMA_TRANSFORM_REVIEWS_SQL),
+    ("schema_transform_businesses", T.schema_transform_businesses, T.SCHEMA_TRANSFORM_BUSINESSES_SQL),
+    ("sql_transform", T.sql_transform_reviews, T.SQL_TRANSFORM_SQL),
 ]
 
 
