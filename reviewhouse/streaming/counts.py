@@ -78,3 +78,19 @@ def stream_checkin_counts(
         F.count(F.lit(1)).alias("checkins")
     )
     return _start_counts(agg, output_dir, checkpoint_dir, available_now)
+
+
+def _strict_ts_sql(column: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({column}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+        f"THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') END)"
+    )
+
+
+# Reference SQL (DuckDB) for the totals the daily review count stream converges to.
+DAILY_REVIEW_COUNTS_SQL = f"""
+SELECT business_id, CAST(ts AS DATE) AS day, count(*) AS review_rows,
+       coalesce(sum(stars) FILTER (WHERE stars BETWEEN 1 AND 5), 0) AS stars_sum
+FROM (SELECT *, {_strict_ts_sql('date')} AS ts FROM reviews WHERE length(text) <= 2048 AND business_id IS NOT NULL)
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
