@@ -14,26 +14,28 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions.text import ColumnOrName, _col
 
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-DATE_OR_TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})( \d{2}:\d{2}:\d{2})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATE_OR_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 # English three-letter day names, Monday first (ISO-8601 order).
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
-def _part(c: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(c, pattern, index).try_cast("int")
+def _digits(c: Column, start: int, length: int) -> Column:
+    return F.substring(c, start, length).try_cast("int")
 
 
 def strict_timestamp(c: ColumnOrName) -> Column:
-    """TIMESTAMP_NTZ for text that is exactly ``yyyy-MM-dd HH:mm:ss`` and valid, else NULL."""
+    """TIMESTAMP_NTZ for text that is exactly ``yyyy-MM-dd HH:mm:ss`` and valid, else NULL.
+
+    One anchored pattern match fixes every field's position, so the fields are then
+    cut out by position rather than by further pattern matches.
+    """
     c = _col(c)
-    p = [_part(c, TIMESTAMP_TEXT, i) for i in range(1, 7)]
+    y, mo, d = _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2)
+    h, mi, sec = _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2)
     # make_timestamp rolls a seconds value of 60 into the next minute; reject it instead.
-    return F.when(
-        c.rlike(TIMESTAMP_TEXT) & (p[5] < 60),
-        F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], p[5]),
-    )
+    return F.when(c.rlike(TIMESTAMP_TEXT) & (sec < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
 
 
 def strict_date(c: ColumnOrName) -> Column:
@@ -42,7 +44,7 @@ def strict_date(c: ColumnOrName) -> Column:
     The time part, when present, must have the right shape but is otherwise ignored.
     """
     c = _col(c)
-    y, m, d = (_part(c, DATE_OR_TIMESTAMP_TEXT, i) for i in (1, 2, 3))
+    y, m, d = _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2)
     midnight = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
     return F.when(c.rlike(DATE_OR_TIMESTAMP_TEXT), F.to_date(midnight))
 

@@ -40,8 +40,12 @@ def _per_business_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def business_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business: review rows, rated rows, mean rating and first and last review time."""
-    reviews = loaded(spark, tables_dir, "reviews").where(F.col("business_id").isNotNull())
-    ts = strict_timestamp("review_date")
+    reviews = (
+        loaded(spark, tables_dir, "reviews")
+        .where(F.col("business_id").isNotNull())
+        .withColumn("ts", strict_timestamp("review_date"))
+    )
+    ts = F.col("ts")
     return reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("review_rows"),
         F.count_if(_rated()).alias("rated_rows"),
