@@ -68,8 +68,5 @@ def day_abbrev(ts: ColumnOrName) -> Column:
 
 def normalize_day_name(c: ColumnOrName) -> Column:
     """Map a day name given in any case with surrounding spaces to Mon..Sun, else NULL."""
-    key = F.lower(F.trim(_col(c)))
-    expr = F.lit(None).cast("string")
-    for name in DAY_NAMES:
-        expr = F.when(key == F.lit(name.lower()), F.lit(name)).otherwise(expr)
-    return expr
+    names = F.create_map(*[x for name in DAY_NAMES for x in (F.lit(name.lower()), F.lit(name))])
+    return F.try_element_at(names, F.lower(F.trim(_col(c))))

@@ -1,10 +1,10 @@
 """Record rules: one output row per (input row, broken rule).
 
 Rules are boolean column expressions; the broken ones of a row are collected into an
-array and exploded, so checking costs one pass plus, for the conflicting-id rule, one
-aggregation per id.  That aggregation compares whole rows through the minimum and
-maximum of a struct of every column: an id conflicts when they differ.  It is partial
-before the shuffle, so a hot id never gathers its rows into one task.
+array and exploded, so checking costs one pass plus, for the conflicting-id rule, a
+count of distinct whole rows per id.  Spark plans that count in two steps: rows are
+first de-duplicated on (id, row), hashed on the whole row so a hot id's rows spread
+over many tasks, and only the per-task counts are then combined per id.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ def conflicting_ids(df: DataFrame, key: str) -> DataFrame:
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-        .where(~F.col("lo").eqNullSafe(F.col("hi")))
+        .agg(F.countDistinct(row).alias("versions"))
+        .where(F.col("versions") > 1)
         .select(F.col(key).alias("__conflict_key"), F.lit(True).alias("__conflicting"))
     )
 

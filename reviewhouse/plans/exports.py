@@ -121,3 +121,22 @@ def merge_reviews(
 def create_review_table(reviews: DataFrame, table_path: str, buckets: int = 64) -> None:
     """Create the keyed review table that :func:`merge_reviews` updates."""
     write_keyed_table(reviews, table_path, "review_id", buckets)
+
+
+def warehouse_load(spark: SparkSession, tables_dir: str, dest: Destination, table: str = "reviews") -> DataFrame:
+    """Replace ``table`` in a warehouse or database destination and read it back.
+
+    Settings are validated before any data is read.  For ``redshift`` the connector
+    stages rows as gzip CSV under ``tempdir`` and bulk-copies them into
+    ``schema.table``, forwarding storage credentials; for ``snowflake`` the table is
+    written in the configured database, schema and compute warehouse; for ``jdbc``
+    width tags become declared ``VARCHAR(n)`` columns.
+    """
+    dest.validate()
+    run_load(spark, table, tables_dir, dest, "overwrite")
+    return read_table(spark, table, dest)
+
+
+def sized_column_load(spark: SparkSession, tables_dir: str, dest: Destination) -> DataFrame:
+    """Write the tip table to a JDBC database with ``tip_text`` declared ``VARCHAR(1024)``."""
+    return warehouse_load(spark, tables_dir, dest, "tips")

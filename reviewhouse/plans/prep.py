@@ -43,6 +43,14 @@ def clean_reviews(spark: SparkSession, tables_dir: str, folder: str | None = Non
     return read_json(spark, folder, schema=raw.schema)
 
 
+_REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date")
+CLEAN_REVIEWS_SQL = (
+    "SELECT DISTINCT * FROM reviews WHERE NOT ("
+    + " AND ".join(f"{c} IS NULL" for c in _REVIEW_COLUMNS)
+    + ")"
+)
+
+
 def tokenize_review_words(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Split review text into words (one row per occurrence, in order) and write the word CSV.
 

@@ -54,6 +54,7 @@ CASES = [
     ("create_if_absent_load", X.create_if_absent_load, L.LOAD_REVIEWS_SQL),
     ("fail_if_exists_load", X.fail_if_exists_load, L.LOAD_REVIEWS_SQL),
     ("tokenize_review_words", P.tokenize_review_words, P.TOKENIZE_REVIEW_WORDS_SQL),
+    ("clean_reviews", P.clean_reviews, P.CLEAN_REVIEWS_SQL),
     ("count_checkins_from_log_job", P.count_checkins_from_log, P.COUNT_CHECKINS_FROM_LOG_SQL),
     ("declared_schema_scan", T.declared_schema_scan, T.DECLARED_SCHEMA_SCAN_SQL),
     ("schema_transform_reviews", T.schema_transform_reviews, T.SCHEMA_TRANSFORM_REVIEWS_SQL),
