@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewhouse.sources.readers import Source, read_source
 
@@ -29,19 +31,22 @@ class TableSet:
     With ``layout="parquet"`` each input is ``<root>/<name>.parquet`` (exports already
     parsed, as the loads receive them).  With ``layout="raw"`` each input is the raw
     export ``<root>/<name>.json`` or ``<root>/<name>.csv`` in the format listed in
-    :data:`RAW_TABLES`.
+    :data:`RAW_TABLES`.  ``schemas`` declares the schema of some inputs, which then
+    skips inference (one pass less over JSON) and fixes the column list.
     """
 
     root: str
     layout: str = "parquet"
+    schemas: Mapping[str, StructType | str] = field(default_factory=dict)
 
     def source(self, name: str) -> Source:
         fmt, header = RAW_TABLES[name]
         base = self.root.rstrip("/")
+        schema = self.schemas.get(name)
         if self.layout == "parquet":
-            return Source(f"{base}/{name}.parquet", "parquet")
+            return Source(f"{base}/{name}.parquet", "parquet", schema=schema)
         if self.layout == "raw":
-            return Source(f"{base}/{name}.{fmt}", fmt, header=header)
+            return Source(f"{base}/{name}.{fmt}", fmt, header=header, schema=schema)
         raise ValueError(f"unknown layout {self.layout!r}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
