@@ -3,7 +3,9 @@
 The table is a Parquet folder partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
 A merge computes the new contents of just the buckets that hold incoming keys (old
 rows whose key is not incoming, plus the batch) and replaces those bucket folders with
-dynamic partition overwrite; rows in other buckets are never read or rewritten.
+dynamic partition overwrite; rows in other buckets are never read or rewritten.  Writes
+carry a rebalance hint on the bucket, so adaptive execution writes few, large files per
+bucket and splits a bucket that a hot key makes large.
 
 Every merged row carries the batch name in ``_batch``.  Rows an earlier merge of the
 same batch inserted are replaced too, so merging one batch twice changes nothing, even
@@ -28,7 +30,7 @@ def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64, batch: str | None = None) -> None:
     """Create (or replace whole) a keyed table at ``path`` from ``df``."""
     out = _with_bucket(df.withColumn(BATCH, F.lit(batch).cast("string")), key, buckets)
-    out.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    out.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +60,7 @@ def merge_batch(
     rewritten = kept.unionByName(incoming.select(*columns))
     # The new bucket contents are staged first: a job may not overwrite files it reads.
     staging = new_run_dir(spark, "merge-staging")
-    rewritten.write.partitionBy(BUCKET).parquet(staging)
+    rewritten.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging).select(*columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -172,20 +172,19 @@ def _review_business_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_per_business(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most used review words of each business (ties by word, code-point order)."""
-    # Count each word within a review first: the join then carries one row per
-    # (review, word) instead of one per occurrence.
-    per_review = (
-        loaded(spark, tables_dir, "review_words")
-        .where(F.col("review_id").isNotNull())
-        .groupBy("review_id", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """The ``k`` most used review words of each business (ties by word, code-point order).
+
+    Words join the (review, business) pairs directly and are counted per (business,
+    word) with a partial aggregation before the shuffle, so the raw words cross the
+    network at most once (for a sort-merge join) and a hot business is combined
+    map-side; the top-k then uses a per-task group limit.
+    """
+    words = loaded(spark, tables_dir, "review_words").where(F.col("review_id").isNotNull())
     pairs = _review_business_pairs(spark, tables_dir)
     counts = (
-        per_review.join(pairs, "review_id")
+        words.join(pairs, "review_id")
         .groupBy("business_id", "word")
-        .agg(F.sum("n").alias("occurrences"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
     )
     ranked = top_k_per_group(
         counts, ["business_id"], [F.col("occurrences").desc(), F.col("word").asc()], k, "word_rank"

@@ -54,14 +54,16 @@ CLEAN_REVIEWS_SQL = (
 def tokenize_review_words(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Split review text into words (one row per occurrence, in order) and write the word CSV.
 
-    The CSV is headerless ``review id, word``, the shape the word load reads.  The
-    returned rows carry the word positions.
+    The words are tokenized once and kept as Parquet (``<folder>/tokens``, with
+    positions); the headerless ``review id, word`` CSV the word load reads
+    (``<folder>/csv``) is written from that copy.  Returns the tokens read back.
     """
     folder = folder or new_run_dir(spark, "review-words")
     reviews = tables(tables_dir).read(spark, "reviews")
-    words = tokenize(reviews, "review_id", "text")
-    words.select("review_id", "word").write.mode("overwrite").csv(folder)
-    return words
+    tokenize(reviews, "review_id", "text").write.mode("overwrite").parquet(f"{folder}/tokens")
+    tokens = spark.read.parquet(f"{folder}/tokens")
+    tokens.select("review_id", "word").write.mode("overwrite").csv(f"{folder}/csv")
+    return tokens
 
 
 TOKENIZE_REVIEW_WORDS_SQL = """
