@@ -490,3 +490,52 @@ SELECT DISTINCT user_id, CAST(item AS INTEGER) AS year FROM (
   WHERE user_id IS NOT NULL AND elite IS NOT NULL)
 WHERE regexp_full_match(item, '\\d{4}')
 """
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member id seen in loaded reviews or tips: loaded reviews and tips, first and last
+    valid review time and mean rating (1 to 5), as the activity columns of the member dimension.
+
+    Reviews and tips are each aggregated per user before the full outer join, so the join
+    sees one row per user and side, whatever a single prolific member contributes.
+    """
+    reviews = (
+        loaded(spark, tables_dir, "reviews")
+        .where(F.col("user_id").isNotNull())
+        .withColumn("ts", strict_timestamp("review_date"))
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.min("ts").alias("first_review"),
+            F.max("ts").alias("last_review"),
+            F.avg(F.when(_rated(), F.col("star_rating"))).alias("avg_stars"),
+        )
+    )
+    tips_ = (
+        loaded(spark, tables_dir, "tips")
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("tips"))
+    )
+    joined = reviews.join(tips_, "user_id", "full")
+    return joined.select(
+        "user_id",
+        F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
+        F.coalesce("tips", F.lit(0)).cast("bigint").alias("tips"),
+        "first_review",
+        "last_review",
+        "avg_stars",
+    )
+
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH {LOADED},
+r AS (SELECT user_id, count(*) AS reviews, min({strict_ts('review_date')}) AS first_review,
+             max({strict_ts('review_date')}) AS last_review,
+             avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars
+      FROM loaded_reviews WHERE user_id IS NOT NULL GROUP BY user_id),
+t AS (SELECT user_id, count(*) AS tips FROM loaded_tips WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT coalesce(r.user_id, t.user_id) AS user_id, coalesce(r.reviews, 0) AS reviews, coalesce(t.tips, 0) AS tips,
+       r.first_review, r.last_review, r.avg_stars
+FROM r FULL OUTER JOIN t ON r.user_id = t.user_id
+"""

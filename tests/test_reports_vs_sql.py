@@ -37,6 +37,7 @@ CASES = [
     ("city_review_stats", A.city_review_stats, A.CITY_REVIEW_STATS_SQL),
     ("member_friend_edges", A.member_friend_edges, A.MEMBER_FRIEND_EDGES_SQL),
     ("member_elite_years", A.member_elite_years, A.MEMBER_ELITE_YEARS_SQL),
+    ("user_activity_summary", A.user_activity_summary, A.USER_ACTIVITY_SUMMARY_SQL),
     ("count_checkins_from_log", lambda s, d: A.count_checkins(A.tables(d).read(s, "checkin_log")),
      A.COUNT_CHECKINS_FROM_LOG_SQL),
     ("quarantine_overlong_text", Q.quarantine_overlong_text, Q.QUARANTINE_OVERLONG_TEXT_SQL),
