@@ -172,3 +172,16 @@ def predict_star_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn ratings from review text and predict one for every review with text."""
     model, _ = train_star_rating(spark, tables_dir)
     return predict_stars(model, review_texts(spark, tables_dir).select("review_id", "text"))
+
+
+def model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of both models, one row each: ids held out, the quality measure
+    (accuracy for sentiment, mean absolute error for ratings) and its simple baseline
+    (majority-label share; error of always predicting 4)."""
+    _, sentiment = train_sentiment(spark, tables_dir)
+    _, stars = train_star_rating(spark, tables_dir)
+    rows = [
+        ("sentiment", sentiment.metric, sentiment.held_out, sentiment.quality, sentiment.baseline),
+        ("star_rating", stars.metric, stars.held_out, stars.quality, stars.baseline),
+    ]
+    return spark.createDataFrame(rows, "model string, metric string, held_out bigint, quality double, baseline double")
