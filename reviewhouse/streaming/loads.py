@@ -36,14 +36,16 @@ class StreamSource:
         return reader.format(self.format).load(self.path)
 
 
-def _start(df: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def _start(
+    df: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, interval: str = "30 seconds"
+) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -54,16 +56,17 @@ def stream_load(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Run the load of ``table`` (reviews, tips, review_words, ...) over arriving records.
 
     Each record gets the load's rules (length rule, renames, columns, width tags) and is
     appended to ``output_dir`` exactly once across stops and restarts.  With
     ``available_now`` the query processes what has arrived and stops; otherwise it runs
-    until stopped.
+    until stopped, starting a micro-batch every ``interval``.
     """
     shaped = shape(source.read(spark), SPECS[table])
-    return _start(shaped, output_dir, checkpoint_dir, available_now)
+    return _start(shaped, output_dir, checkpoint_dir, available_now, interval)
 
 
 def stream_review_sentiment(

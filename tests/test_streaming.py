@@ -112,3 +112,30 @@ def test_sentiment_stream_against_static_scores(spark, scratch):
     stream_review_sentiment(spark, source, scores, out, ck).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("review_id", "sentiment").collect())
     assert got == [("r1", "POSITIVE"), ("r4", "A"), ("r4", "B")]
+
+
+def test_stop_mid_stream_then_resume_is_exact(spark, scratch):
+    """Stop a running query after some micro-batches, restart it, and lose or repeat nothing."""
+    import time
+
+    src, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    batches = [[_review(100 * n + i, stars=1 + i % 5) for i in range(5)] for n in range(12)]
+    for n, batch in enumerate(batches):
+        _arrive(src, n, batch)
+    schema = spark.createDataFrame([], REVIEW_SCHEMA).schema
+    source = StreamSource(src, schema, max_files_per_trigger=1)
+    running = stream_load(spark, "reviews", source, out, ck, available_now=False, interval="100 milliseconds")
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = running.recentProgress
+        if progress and max(p["batchId"] for p in progress) >= 2:
+            break
+        time.sleep(0.2)
+    running.stop()
+    partial = spark.read.parquet(out).count() if os.path.exists(os.path.join(out, "_spark_metadata")) else 0
+    assert partial < sum(len(b) for b in batches)
+    stream_load(spark, "reviews", source, out, ck).awaitTermination()
+    expected = shape(spark.createDataFrame([tuple(r.values()) for b in batches for r in b], REVIEW_SCHEMA), REVIEWS)
+    got = spark.read.parquet(out)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
