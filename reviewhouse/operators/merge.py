@@ -62,10 +62,6 @@ def merge_batch(
     staging = new_run_dir(spark, "merge-staging")
     rewritten.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging).select(*columns)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Dynamic overwrite replaces only the bucket folders present in ``staged``.
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     remove_own_dir(spark, staging)
