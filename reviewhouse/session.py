@@ -30,7 +30,10 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, as configured on the session."""
-    configured = spark.sparkContext.getCheckpointDir()
+    try:
+        configured = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        configured = None
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
