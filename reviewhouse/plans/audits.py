@@ -17,7 +17,7 @@ from reviewhouse.functions.text import byte_length, char_length, fits_length
 from reviewhouse.functions.timefmt import strict_date, strict_timestamp
 from reviewhouse.operators.validation import broken_rules, clean_rows, violations
 from reviewhouse.plans.duck import LOADED, strict_ts
-from reviewhouse.plans.loads import default_destination, loaded
+from reviewhouse.plans.loads import REVIEWS, default_destination, loaded, shape
 from reviewhouse.settings import Destination
 from reviewhouse.sinks.writers import read_table, write_table
 from reviewhouse.sources.tables import RAW_TABLES, tables
@@ -167,8 +167,6 @@ def validate_reviews(
     The rule rows go to the ``review_quarantine`` table.  With ``load_clean``, the
     reviews breaking no rule are written through the review load's shape as ``reviews``.
     """
-    from reviewhouse.plans.loads import REVIEWS, shape
-
     dest = dest or default_destination(spark)
     checked = checked_reviews(spark, tables_dir)
     out = _write_and_read(spark, violations(checked, "review_id", "business_id", "user_id"), "review_quarantine", dest)

@@ -70,3 +70,19 @@ def test_categories_split_trim_and_dedupe(spark, scratch):
     assert got == [("b1", "Bars"), ("b1", "Food"), ("b2", "food"), ("b4", "x" * 601)]
     wide = [tuple(r) for r in audits.categories_width_audit(spark, scratch).collect()]
     assert wide == [("b4", 601, 601)]
+
+
+def test_clean_only_load_keeps_rows_breaking_no_rule(spark, scratch):
+    from reviewhouse.settings import parquet_destination
+
+    good = ("r1", "u", "b", 5, 0, 0, 0, "great", "2020-01-01 10:00:00")
+    rows = [good, good, ("r2", "u", "b", 7, 0, 0, 0, "odd", "2020-01-01 10:00:00"),
+            ("r3", "u", "b", 3, 0, 0, 0, "x" * 2049, "2020-01-01 10:00:00")]
+    src = os.path.join(scratch, "in")
+    _save(spark, src, "reviews", rows, REVIEW_SCHEMA)
+    dest = parquet_destination(os.path.join(scratch, "dw"))
+    quarantine = audits.validate_reviews(spark, src, dest, load_clean=True)
+    assert sorted((r.review_id, r.rule) for r in quarantine.collect()) == [("r2", "bad_stars"), ("r3", "bad_text")]
+    loaded = spark.read.parquet(dest.table_location("reviews"))
+    assert [r.review_id for r in loaded.collect()] == ["r1", "r1"]
+    assert loaded.columns == ["business_id", "user_id", "review_id", "review_date", "review_text", "star_rating"]
