@@ -47,9 +47,12 @@ def _held_out(id_column: str = "review_id"):
     return F.pmod(F.xxhash64(F.col(id_column), F.lit(SPLIT_SEED)), F.lit(100)) < HOLD_OUT_PERCENT
 
 
-def review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One text per distinct non-NULL review id: the first non-NULL text in scan order."""
+def review_texts(spark: SparkSession, tables_dir: str, rated_only: bool = False) -> DataFrame:
+    """One row per distinct non-NULL review id: its first row in scan order with a
+    non-NULL text (and, with ``rated_only``, a rating from 1 to 5)."""
     reviews = tables(tables_dir).read(spark, "reviews").withColumn("__order", F.monotonically_increasing_id())
+    if rated_only:
+        reviews = reviews.where(F.col("stars").between(1, 5))
     return (
         reviews.where(F.col("review_id").isNotNull() & F.col("text").isNotNull())
         .groupBy("review_id")
@@ -142,7 +145,7 @@ def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_star_rating(spark: SparkSession, tables_dir: str, reg: float = 0.01) -> tuple[PipelineModel, ModelReport]:
     """Fit the star-rating model on rated reviews outside the held-out ids."""
-    texts = review_texts(spark, tables_dir).where(F.col("stars").between(1, 5))
+    texts = review_texts(spark, tables_dir, rated_only=True)
     data = texts.withColumn("label", (F.col("stars") - 1).cast("double")).withColumn("held", _held_out())
     model = _fit(data.where(~F.col("held")), reg)
     scored = predict_stars(model, data.where(F.col("held")).select("review_id", "text", "stars"))
