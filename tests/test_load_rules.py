@@ -125,3 +125,21 @@ def test_report_counts_rows_during_the_write(spark, sf001, scratch):
     assert m.bytes and m.bytes > 0
     s = run_load(spark, "review_sentiment", sf001, dest)
     assert spark.read.parquet(dest.table_location("review_sentiment")).count() == s.rows_written
+
+
+def test_report_drops_equal_quarantine_and_join_audit(spark, odd):
+    from reviewhouse.plans import audits
+    from reviewhouse.plans.loads import load_report
+    from reviewhouse.sources.tables import TableSet
+
+    report = {r.table_name: r for r in load_report(spark, odd).collect()}
+    quarantined = {r.source: r["count"] for r in audits.quarantined_rows(spark, odd).groupBy("source").count().collect()}
+    assert report["tips"].rows_dropped == quarantined.get("tips", 0)
+    assert report["reviews"].rows_dropped == quarantined.get("reviews", 0)
+    assert report["review_words"].rows_dropped == quarantined.get("review_words", 0)
+    joined = audits.sentiment_join_audit(spark, odd).agg({"joined_rows": "sum"}).collect()[0][0]
+    assert report["review_sentiment"].rows_written == joined
+    ts = TableSet(odd)
+    for table, source in (("users", "members"), ("businesses", "venues"), ("checkins", "checkins")):
+        assert report[table].rows_read == report[table].rows_written == ts.read(spark, source).count()
+    assert report["review_sentiment"].rows_read == ts.read(spark, "review_lines").count()
