@@ -22,13 +22,20 @@ def byte_length(c: ColumnOrName) -> Column:
     return F.octet_length(_col(c)).cast("bigint")
 
 
-def fits_length(c: ColumnOrName, limit: int) -> Column:
-    """True when the text has at most ``limit`` code points.
+LENGTH_UNITS = ("chars", "bytes")
+
+
+def fits_length(c: ColumnOrName, limit: int, unit: str = "chars") -> Column:
+    """True when the text has at most ``limit`` code points (or UTF-8 bytes with ``unit="bytes"``).
 
     NULL text gives NULL, which a ``where`` treats as false: NULL rows drop while the
-    empty string is kept.  The bound is inclusive and nothing is truncated.
+    empty string is kept.  The bound is inclusive and nothing is truncated.  Count
+    bytes when the destination sizes text columns in bytes.
     """
-    return F.length(_col(c)) <= F.lit(limit)
+    if unit not in LENGTH_UNITS:
+        raise ValueError(f"unknown length unit {unit!r}; expected one of {LENGTH_UNITS}")
+    measure = F.length if unit == "chars" else F.octet_length
+    return measure(_col(c)) <= F.lit(limit)
 
 
 def strip_space(c: ColumnOrName) -> Column:

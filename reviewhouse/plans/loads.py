@@ -86,12 +86,16 @@ SPECS = {s.table: s for s in (USERS, TIPS, BUSINESSES, CHECKINS, REVIEWS, REVIEW
 LOAD_ORDER = ("users", "tips", "businesses", "checkins", "reviews", "review_words", "review_sentiment")
 
 
-def shape(df: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Rename, apply the length rule, keep the listed columns, then tag widths."""
+def shape(df: DataFrame, spec: LoadSpec, length_unit: str = "chars") -> DataFrame:
+    """Rename, apply the length rule, keep the listed columns, then tag widths.
+
+    ``length_unit="bytes"`` counts the length rule in UTF-8 bytes, for destinations
+    that size text columns in bytes; the default counts code points.
+    """
     out = rename_columns(df, dict(spec.renames))
     if spec.length_rule is not None:
         column, limit = spec.length_rule
-        out = out.where(fits_length(column, limit))
+        out = out.where(fits_length(column, limit, length_unit))
     if spec.columns is not None:
         out = select_columns(out, spec.columns)
     for column, width in spec.widths:
@@ -130,16 +134,17 @@ class LoadMetrics:
     bytes: int | None
 
 
-def _observed_single(df: DataFrame, spec: LoadSpec) -> tuple[DataFrame, Observation]:
+def _observed_single(df: DataFrame, spec: LoadSpec, length_unit: str) -> tuple[DataFrame, Observation]:
     obs = Observation(f"load_{spec.table}")
     renamed = rename_columns(df, dict(spec.renames))
     if spec.length_rule is not None:
         column, limit = spec.length_rule
-        keep = F.coalesce(fits_length(column, limit), F.lit(False))
+        keep = F.coalesce(fits_length(column, limit, length_unit), F.lit(False))
         renamed = renamed.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(~keep).alias("dropped"))
     else:
         renamed = renamed.observe(obs, F.count(F.lit(1)).alias("read"), F.lit(0).cast("bigint").alias("dropped"))
-    return shape(renamed, LoadSpec(spec.table, spec.source, (), spec.length_rule, spec.widths, spec.columns)), obs
+    unrenamed = LoadSpec(spec.table, spec.source, (), spec.length_rule, spec.widths, spec.columns)
+    return shape(renamed, unrenamed, length_unit), obs
 
 
 def _observed_sentiment(index: DataFrame, scores: DataFrame) -> tuple[DataFrame, Observation, Observation]:
@@ -164,6 +169,7 @@ def run_load(
     root: str | TableSet,
     dest: Destination,
     mode: str = "overwrite",
+    length_unit: str = "chars",
 ) -> LoadMetrics:
     """Read, shape and write one table; count rows during the write."""
     ts = tables(root)
@@ -177,7 +183,7 @@ def run_load(
         written, dropped = join_obs.get["written"], join_obs.get["dropped"]
     else:
         spec = SPECS[table]
-        out, obs = _observed_single(ts.read(spark, spec.source), spec)
+        out, obs = _observed_single(ts.read(spark, spec.source), spec, length_unit)
         location = write_table(out, table, dest, mode)
         read, dropped = obs.get["read"], obs.get["dropped"]
         written = read - dropped
@@ -187,7 +193,11 @@ def run_load(
 
 
 def load_all(
-    spark: SparkSession, root: str | TableSet, dest: Destination, order: tuple[str, ...] = LOAD_ORDER
+    spark: SparkSession,
+    root: str | TableSet,
+    dest: Destination,
+    order: tuple[str, ...] = LOAD_ORDER,
+    length_unit: str = "chars",
 ) -> list[LoadMetrics]:
     """Refresh every table in ``order``, replacing each whole; stop at the first failure.
 
@@ -197,7 +207,7 @@ def load_all(
     state equals one clean run (the refresh is idempotent).
     """
     dest.validate()
-    return [run_load(spark, table, root, dest, "overwrite") for table in order]
+    return [run_load(spark, table, root, dest, "overwrite", length_unit) for table in order]
 
 
 REPORT_SCHEMA = (

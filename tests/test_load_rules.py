@@ -143,3 +143,12 @@ def test_report_drops_equal_quarantine_and_join_audit(spark, odd):
     for table, source in (("users", "members"), ("businesses", "venues"), ("checkins", "checkins")):
         assert report[table].rows_read == report[table].rows_written == ts.read(spark, source).count()
     assert report["review_sentiment"].rows_read == ts.read(spark, "review_lines").count()
+
+
+def test_byte_length_rule_for_byte_sized_destinations(spark):
+    texts = ["é" * 1024, "a" * 1024, "é" * 512]
+    by_chars = sorted(len(r.tip_text) for r in shape(_tips(spark, texts), TIPS).collect())
+    by_bytes = sorted(len(r.tip_text) for r in shape(_tips(spark, texts), TIPS, "bytes").collect())
+    assert by_chars == [512, 1024, 1024] and by_bytes == [512, 1024]
+    with pytest.raises(ValueError):
+        shape(_tips(spark, texts), TIPS, "words")
