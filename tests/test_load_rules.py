@@ -152,3 +152,15 @@ def test_byte_length_rule_for_byte_sized_destinations(spark):
     assert by_chars == [512, 1024, 1024] and by_bytes == [512, 1024]
     with pytest.raises(ValueError):
         shape(_tips(spark, texts), TIPS, "words")
+
+
+def test_csv_loads_pass_extra_columns_through(spark):
+    venues = spark.createDataFrame([("b1", "x" * 5, "extra")], "business_id string, categories string, added string")
+    out = shape(venues, BUSINESSES)
+    assert out.columns == ["business_id", "categories", "added"]
+    words = spark.createDataFrame([("r1", "word", "3", "pos")], "_c0 string, _c1 string, _c2 string, _c3 string")
+    out = shape(words, REVIEW_WORDS)
+    assert out.columns == ["review_id", "word", "_c2", "_c3"]
+    index = spark.createDataFrame([("r1", "1", "batch-7")], "_c0 string, _c1 string, _c2 string")
+    scores = spark.createDataFrame([("1", "POSITIVE", "0.9")], "line string, sentiment string, positive string")
+    assert shape_review_sentiment(index, scores).columns == ["review_id", "_c2", "sentiment", "positive"]
