@@ -23,6 +23,7 @@ from reviewhouse.sources.tables import TableSet
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Parse the command line (sub-command ``load-all``)."""
     parser = argparse.ArgumentParser(prog="reviewhouse", description="Refresh the review warehouse tables.")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("load-all", help="refresh the warehouse tables in their fixed order")
@@ -33,6 +34,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the refresh and print the per-table report; returns the exit status."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = spark or SparkSession.builder.appName("reviewhouse-refresh").getOrCreate()
     dest = Destination.from_conf(spark).validate()

@@ -126,6 +126,8 @@ def loaded(spark: SparkSession, root: str | TableSet, table: str) -> DataFrame:
 
 @dataclass
 class LoadMetrics:
+    """What one load read, dropped and wrote, how long it took and what it stored."""
+
     table_name: str
     rows_read: int
     rows_dropped: int

@@ -37,6 +37,8 @@ SPLIT_SEED = 17
 
 @dataclass(frozen=True)
 class ModelReport:
+    """Held-out quality of a model and the simple baseline it is compared with."""
+
     held_out: int
     quality: float
     baseline: float

@@ -16,6 +16,7 @@ from reviewhouse.sources.schemas import schema_from_text
 
 
 def packaged_text(name: str) -> str:
+    """The text of a file shipped in this folder."""
     return resources.files(__name__).joinpath(name).read_text(encoding="utf-8")
 
 
