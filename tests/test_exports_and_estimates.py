@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import collections
 import math
 import os
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.numbering import number_rows
@@ -140,3 +145,25 @@ def test_sample_fraction_and_subset(spark, sf01):
     assert abs(k - 0.01 * n) <= 5 * math.sqrt(0.0099 * n)
     assert s1.exceptAll(reviews).count() == 0
     assert s1.exceptAll(estimates.sample_reviews_for_scoring(spark, sf01)).count() == 0
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.integers(0, 30), min_size=1, max_size=400),
+    st.integers(1, 6),
+    st.integers(2, 20),
+)
+def test_misra_gries_bounds_hold_for_any_split(spark, values, parts, counters):
+    items = [(f"w{v % 7 if v < 20 else v}",) for v in values]
+    df = spark.createDataFrame(items, "w string").repartition(parts)
+    exact = collections.Counter(w for (w,) in items)
+    est = {r.w: r.estimate for r in frequent_items(df, "w", counters=counters).collect()}
+    bound = len(items) / (counters + 1)
+    assert all(0 <= exact[w] - e <= bound for w, e in est.items())
+    assert all(w in est for w, c in exact.items() if c > bound)
+
+
+@pytest.mark.parametrize("n,parts", [(0, 3), (1, 4), (17, 9)])
+def test_numbering_with_empty_partitions(spark, n, parts):
+    df = spark.range(0, n, 1, parts)
+    assert sorted(r.n for r in number_rows(df, "n").collect()) == list(range(1, n + 1))
