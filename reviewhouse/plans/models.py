@@ -72,7 +72,7 @@ def _features(num_features: int = 1 << 18) -> list:
 
 def _fit(train: DataFrame, reg: float) -> PipelineModel:
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", family="multinomial", maxIter=60, regParam=reg, elasticNetParam=0.0
+        featuresCol="features", labelCol="label", family="multinomial", maxIter=30, regParam=reg, elasticNetParam=0.0
     )
     return Pipeline(stages=[*_features(), lr]).fit(train)
 
