@@ -9,6 +9,7 @@ each micro-batch's updated keys to a changelog that :func:`current_counts` folds
 
 from reviewhouse.streaming.counts import (
     current_counts,
+    snapshot_counts,
     stream_checkin_counts,
     stream_daily_review_counts,
 )
@@ -17,6 +18,7 @@ from reviewhouse.streaming.loads import StreamSource, stream_load, stream_review
 __all__ = [
     "StreamSource",
     "current_counts",
+    "snapshot_counts",
     "stream_checkin_counts",
     "stream_daily_review_counts",
     "stream_load",

@@ -5,6 +5,8 @@ every key.  Use the RocksDB state store provider for large key counts
 (``spark.sql.streaming.stateStore.providerClass``).  Each micro-batch writes the keys
 it changed, with their new totals, to ``<output>/batch_id=<n>``; rewriting a batch
 after a restart replaces that folder, so the changelog holds every batch once.
+:func:`snapshot_counts` folds the changelog into a snapshot so later reads only scan
+the batches that came after it.
 """
 
 from __future__ import annotations
@@ -40,14 +42,41 @@ def _start_counts(agg: DataFrame, output_dir: str, checkpoint_dir: str, availabl
     return writer.start()
 
 
-def current_counts(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The latest totals per key from a changelog folder."""
+def current_counts(
+    spark: SparkSession, output_dir: str, keys: Sequence[str], snapshot_dir: str | None = None
+) -> DataFrame:
+    """The latest totals per key from a changelog folder.
+
+    With ``snapshot_dir`` (written by :func:`snapshot_counts`), only micro-batches newer
+    than the snapshot are read (partition pruning on ``batch_id``) and combined with it,
+    so the read does not grow with the age of the stream.
+    """
     log = spark.read.parquet(output_dir)
+    if snapshot_dir is not None:
+        snapshot = spark.read.parquet(snapshot_dir)
+        through = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+        if through is not None:
+            log = log.where(F.col(BATCH_COLUMN) > F.lit(through)).unionByName(snapshot)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def snapshot_counts(
+    spark: SparkSession, output_dir: str, keys: Sequence[str], snapshot_dir: str, previous: str | None = None
+) -> str:
+    """Write the current totals, tagged with the last batch they include, to ``snapshot_dir``.
+
+    ``previous`` is the snapshot the fold starts from, if any; each snapshot goes to a new
+    folder so a reader of the previous one is never disturbed.
+    """
+    totals = current_counts(spark, output_dir, keys, previous)
+    log = spark.read.parquet(output_dir)
+    through = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    totals.withColumn(BATCH_COLUMN, F.lit(through).cast("int")).write.mode("errorifexists").parquet(snapshot_dir)
+    return snapshot_dir
+
+
 def stream_daily_review_counts(
     spark: SparkSession, reviews: StreamSource, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:

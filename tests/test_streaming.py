@@ -139,3 +139,20 @@ def test_stop_mid_stream_then_resume_is_exact(spark, scratch):
     got = spark.read.parquet(out)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_snapshot_fold_gives_the_same_totals(spark, scratch):
+    from reviewhouse.streaming import snapshot_counts
+
+    src, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    source = StreamSource(src, spark.createDataFrame([], REVIEW_SCHEMA).schema)
+    keys = ["business_id", "day"]
+    snapshot = None
+    for n, batch in enumerate([*BATCHES, [_review(9, date="2020-01-01 23:00:00", stars=2)]]):
+        _arrive(src, n, batch)
+        stream_daily_review_counts(spark, source, out, ck).awaitTermination()
+        if n in (0, 1):
+            snapshot = snapshot_counts(spark, out, keys, os.path.join(scratch, f"snap-{n}"), snapshot)
+    full = sorted(tuple(r) for r in current_counts(spark, out, keys).collect())
+    folded = sorted(tuple(r) for r in current_counts(spark, out, keys, snapshot).collect())
+    assert folded == full and len(full) == 5
