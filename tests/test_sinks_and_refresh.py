@@ -154,3 +154,24 @@ def test_resume_after_stop_equals_one_clean_run(spark, sf001, scratch):
             a = spark.read.parquet(dest.table_location(table))
             b = spark.read.parquet(clean.table_location(table))
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_table_naming_per_destination_type():
+    assert parquet_destination("/dw").table_location("reviews") == "/dw/reviews"
+    assert parquet_destination("/dw", schema="public").table_location("reviews") == "/dw/public/reviews"
+    jdbc = Destination(type="jdbc", url="jdbc:postgresql://h/db", schema="public").validate()
+    assert jdbc.table_location("tips") == "public.tips"
+    rs = Destination(type="redshift", url="u", user="x", password=SECRET, name="db", schema="s", tempdir="t")
+    assert rs.validate().table_location("reviews") == "s.reviews"
+    sf = Destination(type="snowflake", url="u", user="x", password=SECRET, name="db", schema="s", warehouse="w")
+    assert sf.validate().table_location("reviews") == "reviews"
+
+
+def test_warehouse_loads_check_settings_before_reading(spark):
+    from reviewhouse.plans.exports import sized_column_load, warehouse_load
+
+    missing_warehouse = Destination(type="snowflake", url="u", user="x", password=SECRET, name="db", schema="s")
+    with pytest.raises(SettingsError, match="warehouse"):
+        warehouse_load(spark, "/nonexistent/folder", missing_warehouse)
+    with pytest.raises(SettingsError):
+        sized_column_load(spark, "/nonexistent/folder", Destination(type="jdbc"))
