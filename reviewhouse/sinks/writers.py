@@ -7,6 +7,8 @@ fails, writing nothing, when it exists.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
@@ -42,8 +44,11 @@ def jdbc_column_types(df: DataFrame) -> str | None:
     Spark's JDBC writer ignores column metadata; this option makes the database declare
     tagged text columns with their width.  Untagged columns keep the default type.
     """
+    def name(n: str) -> str:
+        return n if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", n) else "`" + n.replace("`", "``") + "`"
+
     sized = [
-        f"{f.name} VARCHAR({int(f.metadata[MAX_LENGTH_KEY])})"
+        f"{name(f.name)} VARCHAR({int(f.metadata[MAX_LENGTH_KEY])})"
         for f in df.schema.fields
         if isinstance(f.dataType, StringType) and MAX_LENGTH_KEY in f.metadata
     ]

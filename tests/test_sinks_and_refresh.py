@@ -82,6 +82,8 @@ def test_missing_connector_is_reported(spark):
 def test_width_tags_become_declared_jdbc_types(spark):
     df = tag_width(spark.createDataFrame([("a", "b", 1)], "tip_text string, other string, n bigint"), "tip_text", 1024)
     assert jdbc_column_types(df) == "tip_text VARCHAR(1024)"
+    odd = tag_width(spark.createDataFrame([("a",)], "`tip text` string"), "tip text", 80)
+    assert jdbc_column_types(odd) == "`tip text` VARCHAR(80)"
 
 
 def test_save_modes(spark, sf001, scratch):
