@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import bpe, packing, secret_scan
+from reviewhouse.llm import bpe, exact_search, language, onebit_search, packing, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -39,15 +39,57 @@ def scan_documents_for_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = secret_scan.find_secrets(_documents(spark, sf_dir, "doc_id", "text"))
     base = ("assign", "access", "hex")
 
+    def of_kind(kind):
+        return F.filter("secrets", lambda s: s.kind == kind)
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("secrets", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-            for kind in base
-        ),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(F.filter("secrets", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )
+
+
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the ids."""
+    documents = _documents(spark, sf_dir, "doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(documents.filter(~held_out))
+    return language.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in one of 40 shards of equal row counts, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    sized = _documents(spark, sf_dir, "doc_id", "text").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("same_text"),
+    )
+    return sharding.shard_linked(sized, 40, link="same_text").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth vector with all others."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    found = exact_search.search(vectors, vectors.filter("vec_id % 50 = 0"), k=5, scale=256)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("vec").alias("vec_id"), "score")
+
+
+def nearest_approximate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About the twenty largest inner products of every twentieth vector with all others."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    found = onebit_search.search(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("vec").alias("vec_id"), "score")

@@ -65,7 +65,8 @@ def _all(queries: list[Query]) -> Query:
 
 
 def _any(queries: list[Query]) -> Query:
-    return True if True in queries or not queries else ("any", *dict.fromkeys(queries))
+    queries = list(dict.fromkeys(queries))
+    return True if True in queries or not queries else ("any", *queries) if len(queries) > 1 else queries[0]
 
 
 def _of_strings(strings: set[str]) -> Query:
