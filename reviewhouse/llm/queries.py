@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import bpe, exact_search, language, onebit_search, packing, secret_scan, sharding
+from reviewhouse.llm import bpe, exact_search, language, onebit_search, packing, secret_scan, sharding, shingle_join
 
 
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -93,3 +93,8 @@ def nearest_approximate(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
     found = onebit_search.search(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("vec").alias("vec_id"), "score")
+
+
+def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return shingle_join.near_duplicates(_documents(spark, sf_dir, "doc_id", "text"), percent=75, width=5)
