@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
-from reviewhouse.llm.arrowtext import add_columns, text_bytes
+from reviewhouse.llm.arrowtext import add_columns, slices, text_bytes
 
 UNKNOWN = "und"
 _SLOTS = 16  # bits of a trigram's slot
@@ -90,7 +90,7 @@ class LanguageModel:
         return share / share.sum(axis=1, keepdims=True)
 
 
-def fit(df: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500) -> LanguageModel:
+def fit(df: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000) -> LanguageModel:
     """Learn from a fixed random sample of about ``per_language`` labelled texts of each language."""
     labelled = df.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
@@ -99,25 +99,25 @@ def fit(df: DataFrame, text: str = "text", lang: str = "lang", per_language: int
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
     drawn = F.pmod(F.xxhash64(text), F.lit(_GRAIN)) / F.lit(float(_GRAIN))
     sample = labelled.filter(drawn < F.element_at(share, F.col(lang))).select(lang, text).toArrow()
-    keep = [bool(_LETTER.search(t)) for t in sample.column(1).to_pylist()]
-    sample = sample.filter(pa.array(keep, pa.bool_())).combine_chunks()
-    labels = np.array(sample.column(0).to_pylist(), object)
-    languages = sorted(set(labels))
+    parts = [part for batch in sample.to_batches() for part in slices(batch, 1)]
+    parts = [p.filter(pa.array([bool(_LETTER.search(t)) for t in p.column(1).to_pylist()], pa.bool_())) for p in parts]
+    languages = sorted({name for p in parts for name in p.column(0).to_pylist()})
     code = codewords(max(1, len(languages)))
     if not languages:
         return LanguageModel([], code, np.zeros((1 << _SLOTS, 0), np.float32), np.zeros(0))
-    offsets, data = text_bytes(sample.column(1).combine_chunks() if len(sample) else pa.array([], pa.string()))
-    slots = trigram_slots(data)
     tallies = np.zeros((len(languages), 1 << _SLOTS))
-    which = np.searchsorted(languages, labels.astype(str))
-    for row, k in enumerate(which):
-        tallies[k] += np.bincount(slots[offsets[row] : offsets[row + 1]], minlength=1 << _SLOTS)
+    which = [np.array([languages.index(name) for name in p.column(0).to_pylist()], int) for p in parts]
+    for part, labels in zip(parts, which):
+        offsets, data = text_bytes(part.column(1))
+        slots = trigram_slots(data)
+        for row, k in enumerate(labels):
+            tallies[k] += np.bincount(slots[offsets[row] : offsets[row + 1]], minlength=1 << _SLOTS)
     share_of = tallies / np.maximum(1, tallies.sum(axis=1, keepdims=True))
     smooth = 0.1 / (1 << _SLOTS)
     side = lambda sign: (code == sign).T.astype(float) @ share_of / (code == sign).sum(axis=0)[:, None] + smooth
     odds = np.log(side(1) / side(-1)).T.astype(np.float32) if code.shape[1] else np.zeros((1 << _SLOTS, 0), np.float32)
     model = LanguageModel(languages, code, odds, np.ones(code.shape[1]))
-    right = (model.margins(offsets, data) * code[which] > 0).mean(axis=0)
+    right = np.concatenate([model.margins(*text_bytes(p.column(1))) * code[k] > 0 for p, k in zip(parts, which)]).mean(axis=0)
     model.weight = np.log((right + 0.01) / (1.01 - right)).clip(0.1)
     return model
 
