@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import bpe, exact_search, language, onebit_search, packing, secret_scan, sharding, shingle_join
+from reviewhouse.llm import bpe, exact_search, language, onebit_search, packing, repeats, scoring, secret_scan, sharding, shingle_join
 
 
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -98,3 +98,18 @@ def nearest_approximate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
     return shingle_join.near_duplicates(_documents(spark, sf_dir, "doc_id", "text"), percent=75, width=5)
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 100-byte strings that started earlier in the corpus, as digests."""
+    cut = repeats.remove_repeats(_documents(spark, sf_dir, "doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from four fifths of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    documents = _documents(spark, sf_dir, "doc_id", "text").withColumn("train", ~held_out)
+    return scoring.score(documents, "train").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
