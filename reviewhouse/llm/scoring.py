@@ -57,7 +57,8 @@ def _inventory(texts: DataFrame) -> DataFrame:
                 pairs, times = np.unique(row * (len(own) + 1) + which, return_counts=True)
                 raw = data.tobytes()
                 spelled += [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())]
-                tallies.append((pairs // (len(own) + 1) + before, pairs % (len(own) + 1) + sum(map(len, prints)), times))
+                tally = (pairs // (len(own) + 1) + before, pairs % (len(own) + 1) + sum(map(len, prints)), times)
+                tallies.append([x.astype(np.int32) for x in tally])
                 prints.append(own)
                 before += len(part)
             _, at, merged = np.unique(np.concatenate(prints), return_index=True, return_inverse=True)
