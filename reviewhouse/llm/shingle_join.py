@@ -9,8 +9,10 @@ segment that may differ by one shingle then counts for two.  Which segments a se
 is chosen by cost: those with rare shingles first, from counts over the whole corpus.
 
 A first pass compares the members of a tenth of the segments with one of them each, which
-gathers large groups of near copies.  The second pass uses all segments, but only compares
-sets that are not yet known to be connected.  Every candidate is verified on whole texts.
+gathers large groups of near copies.  The second pass uses all segments and names pairs of
+groups, not of documents, so a large group costs no more than a single document.  Members of
+two such groups are compared by sketches first: counts of shingles in ``SKETCH`` buckets, which
+differ by no more than the sets do.  Every pair left is verified on whole texts.
 
 A null or empty text has no shingles and no links.
 """
@@ -23,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField
 
-from reviewhouse.llm.arrowtext import slices, text_bytes
+from reviewhouse.llm.arrowtext import add_columns, slices, text_bytes
 from reviewhouse.llm.components import components
 from reviewhouse.llm.shingles import mix, shingle_sets
 from reviewhouse.llm.stored import stored
@@ -33,6 +36,8 @@ from reviewhouse.llm.stored import stored
 SMALL = 48
 #: Shingles counted as common at most; any number gives the same links.
 COMMON = 1 << 16
+#: Buckets of a sketch, and members of a group compared in one row.
+SKETCH, BLOCK = 256, 256
 _NEVER = 1 << 20
 
 
@@ -162,17 +167,18 @@ def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather
                 if gather:
                     keep = mix(signs) % np.uint64(10) == 0
                     who, signs, relied = who[keep], signs[keep], relied[keep]
-                place = ((signs & np.uint64((1 << 26) - 1)) % np.uint64(places)).astype(np.int64)
+                place = ((signs & np.uint64((1 << 32) - 1)) % np.uint64(places)).astype(np.int64)
                 order = np.lexsort((who, place)) if len(who) else np.zeros(0, int)
                 who, signs, relied, place = who[order], signs[order], relied[order], place[order]
                 ids, groups, sizes = (part.column(i).to_numpy() for i in (0, 3, 2))
                 for cut in np.split(np.arange(len(who)), np.flatnonzero(np.diff(place)) + 1):
                     if len(cut):
                         present, local = np.unique(who[cut], return_inverse=True)
-                        packed = (signs[cut] & ~np.uint64((1 << 26) - 1)) | (local.astype(np.uint64) << np.uint64(1)) | relied[cut]
-                        blobs = [ids[present], groups[present], sizes[present].astype(np.int32), packed]
+                        entry = local.astype(np.uint32) << np.uint32(1) | relied[cut]
+                        short = (signs[cut] >> np.uint64(32)).astype(np.uint32)
+                        blobs = [ids[present], groups[present], sizes[present].astype(np.int32), short, _narrow(entry)]
                         arrays = [pa.array([int(place[cut[0]])], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)]
-                        yield pa.RecordBatch.from_arrays(arrays, names=["place", "ids", "groups", "sizes", "signs"])
+                        yield pa.RecordBatch.from_arrays(arrays, names=["place", "ids", "groups", "sizes", "signs", "entries"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_place: dict[int, list] = {}
@@ -182,17 +188,28 @@ def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather
         for blobs in by_place.values():
             yield from _compare(blobs, gather, segments.percent)
 
-    filed = texts.mapInArrow(file, "place int, ids binary, groups binary, sizes binary, signs binary")
+    filed = texts.mapInArrow(file, "place int, ids binary, groups binary, sizes binary, signs binary, entries binary")
     return filed.repartition(places, "place").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _narrow(entry: np.ndarray) -> np.ndarray:
+    """Two bytes an entry where they do; the reader tells by the length."""
+    return entry.astype(np.uint16) if entry.max(initial=0) < 1 << 16 else entry
+
+
 def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents that share a signature on which one of them relies."""
+    """Pairs of groups whose members share a signature on which one of them relies."""
     ids, groups, sizes = (np.concatenate([np.frombuffer(b[i], t) for b in blobs]) for i, t in ((0, np.int64), (1, np.int64), (2, np.int32)))
     starts = np.cumsum([0, *(len(b[0]) // 8 for b in blobs)])
-    signs = np.concatenate([np.frombuffer(b[3], np.uint64) + (np.uint64(s) << np.uint64(1)) for b, s in zip(blobs, starts)])
+    signs = []
+    for blob, start in zip(blobs, starts):
+        sign = np.frombuffer(blob[3], np.uint32).astype(np.uint64)
+        entry = np.frombuffer(blob[4], np.uint16 if len(blob[4]) == 2 * len(sign) else np.uint32)
+        signs.append((sign << np.uint64(32)) | (entry.astype(np.uint64) + (np.uint64(start) << np.uint64(1))))
+    signs = np.concatenate(signs)
     signs.sort()
-    key, who, relied = signs >> np.uint64(26), ((signs >> np.uint64(1)) & np.uint64((1 << 25) - 1)).astype(np.int64), (signs & np.uint64(1)) > 0
+    key, relied = signs >> np.uint64(32), (signs & np.uint64(1)) > 0
+    who = ((signs & np.uint64((1 << 32) - 1)) >> np.uint64(1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     count = np.diff(np.append(first, len(key)))
     mixed = np.logical_or.reduceat(relied, first) & (np.minimum.reduceat(groups[who], first) != np.maximum.reduceat(groups[who], first))
@@ -203,8 +220,8 @@ def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch
         fits = (ids[x] != ids[y]) & (groups[x] != groups[y])
         small, large = np.minimum(sizes[x], sizes[y]).astype(np.int64), np.maximum(sizes[x], sizes[y])
         fits &= 100 * small >= percent * large
-        a.append(np.minimum(ids[x], ids[y])[fits])
-        b.append(np.maximum(ids[x], ids[y])[fits])
+        a.append(np.minimum(groups[x], groups[y])[fits])
+        b.append(np.maximum(groups[x], groups[y])[fits])
 
     two = first[mixed & (count == 2)]
     pair(who[two], who[two + 1])
@@ -213,12 +230,62 @@ def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch
         if gather:
             pair(np.full(n, members[priority[members].argmin()]), members)
         else:
-            for x in members[relied[at : at + n]]:
-                pair(np.full(n, x), members)
+            every, sure = np.unique(groups[members]), np.unique(groups[members[relied[at : at + n]]])
+            x, y = np.repeat(sure, len(every)), np.tile(every, len(sure))
+            a.append(np.minimum(x, y)[x != y])
+            b.append(np.maximum(x, y)[x != y])
     found = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
+def _close_members(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of documents from pairs of groups that their sketches do not rule out.
+
+    ``texts`` has doc, text, group and members (the size of the group).
+    """
+
+    def sketch(column: pa.Array) -> list[pa.Array]:
+        rows, sets = shingle_sets(*text_bytes(column), width)
+        row = np.repeat(np.arange(len(column)), np.diff(rows))
+        counts = np.bincount(row * SKETCH + (sets >> np.uint64(40)).astype(np.int64) % SKETCH, minlength=len(column) * SKETCH)
+        counts = np.minimum(counts, 255).astype(np.uint8).reshape(len(column), SKETCH)
+        return [pa.array(np.diff(rows)), pa.array([c.tobytes() for c in counts], pa.binary())]
+
+    fields = [StructField("size", LongType()), StructField("sketch", BinaryType())]
+    salt = F.pmod(F.xxhash64("doc"), F.ceil(F.col("members") / BLOCK))
+    members = add_columns(texts.select("doc", "group", salt.alias("salt"), "text"), "text", fields, sketch).drop("text")
+    blocks = members.groupBy("group", "salt").agg(F.collect_list(F.struct("doc", "size", "sketch")).alias("members"))
+    blocks = stored(blocks.drop("salt"), "blocks")
+    joined = groups.join(blocks.toDF("a", "one"), "a").join(blocks.toDF("b", "two"), "b").select("one", "two")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sides = []
+            for column in batch.columns:
+                inner = column.flatten()
+                doc, size, packed = (inner.field(i) for i in range(3))
+                sketches = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, SKETCH)
+                ends = np.cumsum(column.value_lengths().to_numpy())
+                sides.append((doc.to_numpy(), size.to_numpy(), sketches, np.diff(ends, prepend=0), ends))
+            (doc, size, sketches, n, ends), (doc2, size2, sketches2, n2, ends2) = sides
+            done, row, total = np.cumsum(n * n2), 0, 0
+            while row < len(batch):
+                to = max(row + 1, int(np.searchsorted(done, total + (1 << 16), side="right")))
+                each = (n * n2)[row:to]
+                which = np.repeat(np.arange(row, to), each)
+                k = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+                x, y = (ends - n)[which] + k // n2[which], (ends2 - n2)[which] + k % n2[which]
+                fits = 100 * np.minimum(size[x], size2[y]) >= percent * np.maximum(size[x], size2[y])
+                x, y = x[fits], y[fits]
+                apart = np.abs(sketches[x].astype(np.int16) - sketches2[y]).sum(axis=1)
+                near = apart <= allowed(size[x] + size2[y], percent)
+                x, y = doc[x[near]], doc2[y[near]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+                row, total = to, int(done[to - 1])
+
+    return stored(joined.mapInArrow(run, "a long, b long"), "candidates")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole texts reach the threshold."""
     left = texts.select(F.col("doc").alias("a"), F.col("text").alias("one"))
@@ -265,9 +332,13 @@ def near_duplicates(
 
     links = _verified(_pairs(kept.withColumn("group", F.col("doc")), segments, width, places, True), kept, width, percent)
     groups = components(links)
-    grouped = kept.join(groups, F.col("doc") == F.col("node"), "left")
-    grouped = grouped.select("doc", "text", "n", F.coalesce("component", "doc").alias("group"))
-    more = _verified(_pairs(grouped, segments, width, places, False), kept, width, percent)
+    members = groups.groupBy("component").agg(F.count("*").alias("members"))
+    grouped = kept.join(groups.join(members, "component"), F.col("doc") == F.col("node"), "left")
+    grouped = grouped.select(
+        "doc", "text", "n", F.coalesce("component", "doc").alias("group"), F.coalesce("members", F.lit(1)).alias("members")
+    )
+    near = stored(_pairs(grouped.drop("members"), segments, width, places, False), "group_pairs")
+    more = _verified(_close_members(near, grouped, width, percent), kept, width, percent)
     whole = components(links.union(more)).withColumnRenamed("node", "first")
     named = classes.join(whole, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = sets.join(named, same, "left")
