@@ -35,7 +35,7 @@ from reviewhouse.llm.stored import stored
 #: Largest sets whose segments are also filed with one shingle left out.
 SMALL = 48
 #: Shingles counted as common at most; any number gives the same links.
-COMMON = 1 << 16
+COMMON = 1 << 18
 #: Buckets of a sketch, and members of a group compared in one row.
 SKETCH, BLOCK = 256, 256
 _NEVER = 1 << 20
@@ -73,7 +73,7 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
             shingles = np.sort(np.concatenate(every))
             first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])[: len(shingles)])
             times = np.diff(np.append(first, len(shingles)))
-            often = times >= max(4, len(batch) // 500)
+            often = times >= 4
             none = pa.nulls(int(often.sum()), pa.int64())
             found = [pa.array(shingles[first[often]].view(np.int64)), pa.array(times[often])]
             yield pa.RecordBatch.from_arrays([none, none, none, none, *found], names=names)
@@ -108,7 +108,7 @@ class Segments:
             return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool)
         band, top = band[used], edges[band[used] + 1] - 1
         widest = edges[band + 2] - 1
-        segments = allowed(top + widest, self.percent) + 1 + top // 16
+        segments = allowed(top + widest, self.percent) + 1 + top // 6
         needed = allowed(size[used] + (top if lower else size[used]), self.percent) + 1
         base = np.concatenate([[0], np.cumsum(segments)])
         item = np.repeat(np.arange(len(used)), size[used])
