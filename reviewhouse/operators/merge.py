@@ -7,9 +7,9 @@ dynamic partition overwrite; rows in other buckets are never read or rewritten.
 carry a rebalance hint on the bucket, so adaptive execution writes few, large files per
 bucket and splits a bucket that a hot key makes large.
 
-Every merged row carries the batch name in ``_batch``.  Rows an earlier merge of the
-same batch inserted are replaced too, so merging one batch twice changes nothing, even
-for rows whose key is NULL.
+Every merged row carries the batch name in ``_batch``.  Rows with a NULL key that an
+earlier merge of the same batch inserted are replaced, so merging one batch twice changes
+nothing.  Rows with a key are replaced by key alone, whatever their batch is called.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def merge_batch(
     incoming_keys = incoming.where(F.col(key).isNotNull()).select(key).distinct()
     current = table.where(F.col(BUCKET).isin(touched))
     kept = current.join(incoming_keys, key, "left_anti").where(
-        F.col(BATCH).isNull() | (F.col(BATCH) != F.lit(batch))
+        F.col(key).isNotNull() | F.col(BATCH).isNull() | (F.col(BATCH) != F.lit(batch))
     )
     rewritten = kept.unionByName(incoming.select(*columns))
     # The new bucket contents are staged first: a job may not overwrite files it reads.

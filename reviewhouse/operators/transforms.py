@@ -22,8 +22,8 @@ from pyspark.sql.types import (
 
 # Text accepted as a number: optional sign, digits and, for fractional types, an
 # optional fraction.  Exponents, NaN, infinities and surrounding spaces are rejected.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 from reviewhouse.functions.timefmt import strict_date, strict_timestamp
 
@@ -43,7 +43,9 @@ def _convert(c: Column, source: DataType, target: DataType, strict: bool) -> Col
     if isinstance(source, StringType) and isinstance(target, DateType):
         return strict_date(c)
     if isinstance(source, StringType) and isinstance(target, BooleanType):
-        return F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
+        known = F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
+        bad = F.raise_error(F.concat(F.lit("not a boolean: "), c)).cast("boolean")
+        return known.when(c.isNotNull(), bad) if strict else known
     if strict:
         return c.cast(target)
     if isinstance(source, StringType) and isinstance(target, IntegralType):
@@ -59,7 +61,8 @@ def schema_transform(df: DataFrame, output: StructType, strict: bool = False) ->
     Input columns not in ``output`` are dropped.  An output field missing from the input
     is filled with NULL when nullable and is an error when not.  With ``strict=False``
     a value that cannot be converted becomes NULL (text becomes a number only in plain
-    decimal form); with ``strict=True`` Spark's cast applies and a bad value raises.
+    decimal form); with ``strict=True`` Spark's cast applies and a bad value, or
+    NULL in a required field, raises.
     Text becomes a timestamp or date only when it is exactly ``yyyy-MM-dd HH:mm:ss``
     (or ``yyyy-MM-dd``) and valid, and a boolean only from ``1`` or ``0``.
     """
@@ -72,6 +75,9 @@ def schema_transform(df: DataFrame, output: StructType, strict: bool = False) ->
             value = F.lit(None).cast(field.dataType)
         else:
             raise SchemaMismatch(f"required output field {field.name!r} is absent from the input")
+        if strict and not field.nullable:
+            missing = F.raise_error(F.lit(f"required field {field.name} is NULL")).cast(field.dataType)
+            value = F.coalesce(value, missing)
         cols.append(value.alias(field.name, metadata=field.metadata))
     return df.select(*cols)
 

@@ -478,7 +478,7 @@ def member_elite_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         members.where(F.col("user_id").isNotNull() & F.col("elite").isNotNull())
         .select("user_id", F.explode(split_items("elite", ",")).alias("item"))
-        .where(F.col("item").rlike(r"^\d{4}$"))
+        .where(F.col("item").rlike(r"^\d{4}\z"))
         .select("user_id", F.col("item").cast("int").alias("year"))
         .distinct()
     )

@@ -106,7 +106,8 @@ def train_sentiment(spark: SparkSession, tables_dir: str, reg: float = 0.05) ->
     """Fit the sentiment model on the labelled reviews outside the held-out ids."""
     labelled = sentiment_labels(spark, tables_dir).join(review_texts(spark, tables_dir), "review_id")
     idx = F.array_position(_label_index(), F.col("sentiment")) - 1
-    data = labelled.withColumn("label", idx.cast("double")).withColumn("held", _held_out())
+    known = labelled.where(F.col("sentiment").isin(*SENTIMENT_LABELS))  # other labels teach nothing
+    data = known.withColumn("label", idx.cast("double")).withColumn("held", _held_out()).persist()
     train = data.where(~F.col("held"))
     model = _fit(train, reg)
     scored = model.transform(data.where(F.col("held")))
@@ -118,6 +119,7 @@ def train_sentiment(spark: SparkSession, tables_dir: str, reg: float = 0.05) ->
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
         F.avg((F.col("label") == F.lit(majority[0] if majority else -1.0)).cast("double")).alias("base"),
     ).first()
+    data.unpersist()
     report = ModelReport(int(stats["n"]), float(stats["acc"] or 0.0), float(stats["base"] or 0.0), "accuracy")
     log.info("sentiment model: held-out %d ids, accuracy %.3f, majority-label share %.3f",
              report.held_out, report.quality, report.baseline)

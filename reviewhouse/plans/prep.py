@@ -18,12 +18,16 @@ from reviewhouse.operators.tokenize import tokenize
 from reviewhouse.plans.analytics import COUNT_CHECKINS_FROM_LOG_SQL
 from reviewhouse.session import new_run_dir
 from reviewhouse.sinks.staging import read_staged_csv, stage_csv_gzip
-from reviewhouse.sources.readers import read_csv, read_json
+from reviewhouse.sources.readers import read_json
 from reviewhouse.sources.tables import tables
 
 __all__ = ["COUNT_CHECKINS_FROM_LOG_SQL"]
 
 
+# Spaces around ids and words are part of them.
+_EXACT_CSV = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def cleaned_reviews(raw: DataFrame) -> DataFrame:
     """Drop malformed records (rows of all NULLs) and exact repeated rows.
 
@@ -62,7 +66,7 @@ def tokenize_review_words(spark: SparkSession, tables_dir: str, folder: str | No
     reviews = tables(tables_dir).read(spark, "reviews")
     tokenize(reviews, "review_id", "text").write.mode("overwrite").parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
-    tokens.select("review_id", "word").write.mode("overwrite").csv(f"{folder}/csv")
+    tokens.select("review_id", "word").write.mode("overwrite").csv(f"{folder}/csv", **_EXACT_CSV)
     return tokens
 
 
@@ -90,8 +94,8 @@ def number_review_lines(spark: SparkSession, tables_dir: str, folder: str | None
 
     Reviews sent: distinct non-NULL ids with at least one non-NULL text.  Writes
     ``<folder>/index`` (headerless CSV ``review id, line``) and ``<folder>/text``
-    (gzip CSV ``line, text``, the latest-dated text of each id); returns the index read
-    back.
+    (gzip CSV ``line, text``, the latest-dated text of each id); returns the index,
+    with ids exactly as they are.
     """
     folder = folder or new_run_dir(spark, "review-lines")
     reviews = tables(tables_dir).read(spark, "reviews")
@@ -101,10 +105,9 @@ def number_review_lines(spark: SparkSession, tables_dir: str, folder: str | None
         .agg(F.max(F.struct("date", "text")).getField("text").alias("text"))
     )
     numbered = number_rows(sent, "n").withColumn("line", F.col("n").cast("string")).drop("n")
-    numbered.select("review_id", "line").write.mode("overwrite").csv(f"{folder}/index")
+    numbered.select("review_id", "line").write.mode("overwrite").csv(f"{folder}/index", **_EXACT_CSV)
     stage_csv_gzip(numbered.select("line", "text"), f"{folder}/text")
-    index = read_csv(spark, f"{folder}/index", header=False, schema="_c0 string, _c1 string")
-    return index.select(F.col("_c0").alias("review_id"), F.col("_c1").alias("line"))
+    return numbered.select("review_id", "line")
 
 
 def scorer_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,15 +43,17 @@ def _start_counts(agg: DataFrame, output_dir: str, checkpoint_dir: str, availabl
 
 
 def current_counts(
-    spark: SparkSession, output_dir: str, keys: Sequence[str], snapshot_dir: str | None = None
+    spark: SparkSession, output_dir: str, keys: Sequence[str], snapshot_dir: str | None = None, up_to: int | None = None
 ) -> DataFrame:
     """The latest totals per key from a changelog folder.
 
     With ``snapshot_dir`` (written by :func:`snapshot_counts`), only micro-batches newer
     than the snapshot are read (partition pruning on ``batch_id``) and combined with it,
-    so the read does not grow with the age of the stream.
+    so the read does not grow with the age of the stream.  ``up_to`` leaves out newer batches.
     """
     log = spark.read.parquet(output_dir)
+    if up_to is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= F.lit(up_to))
     if snapshot_dir is not None:
         snapshot = spark.read.parquet(snapshot_dir)
         through = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
@@ -70,9 +72,9 @@ def snapshot_counts(
     ``previous`` is the snapshot the fold starts from, if any; each snapshot goes to a new
     folder so a reader of the previous one is never disturbed.
     """
-    totals = current_counts(spark, output_dir, keys, previous)
-    log = spark.read.parquet(output_dir)
-    through = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    # Batches that land from here on are left to the next snapshot.
+    through = spark.read.parquet(output_dir).agg(F.max(BATCH_COLUMN)).first()[0]
+    totals = current_counts(spark, output_dir, keys, previous, through)
     totals.withColumn(BATCH_COLUMN, F.lit(through).cast("int")).write.mode("errorifexists").parquet(snapshot_dir)
     return snapshot_dir
 

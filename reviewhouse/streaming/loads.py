@@ -17,7 +17,8 @@ class StreamSource:
     """A folder or glob that files of one raw input arrive in.
 
     File streams need the schema up front; ``max_files_per_trigger`` bounds the size of
-    each micro-batch.
+    each micro-batch.  Files count however old they are when they arrive, unless ``options``
+    sets another ``maxFileAge``.
     """
 
     path: str
@@ -28,7 +29,8 @@ class StreamSource:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).options(**self.options)
+        # By default Spark skips files that are a week older than the newest one seen.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d").options(**self.options)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         if self.format == "csv":

@@ -124,12 +124,14 @@ def _counts(spark, dest):
 
 def test_failure_keeps_earlier_tables_new_and_later_ones_old(spark, sf001, sf01, scratch):
     src = os.path.join(scratch, "src")
-    shutil.copytree(sf001, src)
+    os.makedirs(src)  # copying contents only: the source may be read-only
+    for name in os.listdir(sf001):
+        shutil.copyfile(os.path.join(sf001, name), os.path.join(src, name))
     dest = parquet_destination(os.path.join(scratch, "dw"))
     first = {m.table_name: m.rows_written for m in load_all(spark, src, dest)}
     # New member and tip exports arrive, and the business file goes missing.
     for name in ("members", "tips", "checkins"):
-        shutil.copy(os.path.join(sf01, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(sf01, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
     os.remove(os.path.join(src, "venues.parquet"))
     with pytest.raises(AnalysisException):
         load_all(spark, src, dest)
