@@ -36,9 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = repeats.remove_repeats(docs).filter("n_removed < n_bytes or n_bytes = 0")
     # Characters cut in two become U+FFFD, which is dropped.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    new = cut.select("doc_id", F.when(F.col("n_removed") > 0, text).alias("cut_text"))
-    text = F.coalesce("cut_text", "text")
-    return docs.join(new, "doc_id").withColumns({"text": text, "n_chars": F.length(text)}).select(*docs.columns)
+    new = cut.select("doc_id", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")).alias("text"))
+    return docs.drop("text").join(new, "doc_id").withColumn("n_chars", F.length("text")).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from reviewhouse.llm.arrowtext import add_columns, slices, text_bytes
 from reviewhouse.llm.components import components
 from reviewhouse.llm.shingles import mix, shingle_sets
-from reviewhouse.llm.stored import stored
+from reviewhouse.llm.stored import release, stored
 
 #: Largest sets whose segments are also filed with one shingle left out.
 SMALL = 48
@@ -338,7 +338,9 @@ def near_duplicates(
         "doc", "text", "n", F.coalesce("component", "doc").alias("group"), F.coalesce("members", F.lit(1)).alias("members")
     )
     near = stored(_pairs(grouped.drop("members"), segments, width, places, False), "group_pairs")
-    more = _verified(_close_members(near, grouped, width, percent), kept, width, percent)
+    close = _close_members(near, grouped, width, percent)
+    more = _verified(close, kept, width, percent)
+    release(kept, near, close)
     whole = components(links.union(more)).withColumnRenamed("node", "first")
     named = classes.join(whole, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = sets.join(named, same, "left")
