@@ -4,14 +4,17 @@ Documents with the same set become one candidate.  Sets are banded by size, so t
 ones lie in the same or in neighbouring bands.  Each band splits all possible shingles by
 hash into segments.  Two sets that reach the threshold differ in few shingles, so of any
 ``d + 1`` segments, where d is the largest allowed difference, at least one is the same in
-both.  In bands of small sets, segments are also filed with any one shingle left out; a
-segment that may differ by one shingle then counts for two.  Which segments a set relies on
-is chosen by cost: those with rare shingles first, from counts over the whole corpus.
+both.  Which segments a set relies on is chosen by cost: those with rare shingles first, from
+counts over the whole corpus.  All sets rank segments alike, so the cheapest segment that two
+similar sets share is among the first ``d + 1`` of each, and only those are filed.  In bands of
+small sets all segments are filed, also with any one shingle left out; a segment that may
+differ by one shingle then counts for two, and it suffices that one of the sets relies on it.
 
 A first pass compares the members of a tenth of the segments with one of them each, which
 gathers large groups of near copies.  The second pass uses all segments and names pairs of
-groups, not of documents, so a large group costs no more than a single document.  Members of
-two such groups are compared by sketches first: counts of shingles in ``SKETCH`` buckets, which
+groups, not of documents, so a large group costs no more than a single document.  Segments
+of frequent shingles are filed with a digest of the set, which rules out most texts that only
+have a common passage in common.  Members of two groups that remain are compared by sketches first: counts of shingles in ``SKETCH`` buckets, which
 differ by no more than the sets do.  Every pair left is verified on whole texts.
 
 A null or empty text has no shingles and no links.
@@ -39,6 +42,8 @@ COMMON = 1 << 18
 #: Buckets of a sketch, and members of a group compared in one row.
 SKETCH, BLOCK = 256, 256
 _NEVER = 1 << 20
+#: From this many occurrences a segment counts as frequent; bits of the digests filed with it.
+FREQUENT, BITS = 64, 1024
 
 
 def bands(percent: int, most: int) -> np.ndarray:
@@ -54,6 +59,19 @@ def allowed(total: np.ndarray, percent: int) -> np.ndarray:
     return (100 - percent) * total // (100 + percent)
 
 
+def parities(rows: np.ndarray, sets: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Digests of some sets: whether each of ``BITS`` buckets holds an odd number of shingles.
+
+    Two digests differ in no more bits than the sets differ in shingles.
+    """
+    size = (rows[1:] - rows[:-1])[which]
+    row = np.repeat(np.arange(len(which)), size)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(rows[which], size)
+    bucket = (mix(sets[at] ^ np.uint64(55)) % np.uint64(BITS)).astype(np.int64)
+    odd = np.bincount(row * BITS + bucket, minlength=len(which) * BITS) % 2
+    return np.packbits(odd.astype(np.uint8).reshape(len(which), BITS), axis=1)
+
+
 def _summaries(texts: DataFrame, width: int) -> DataFrame:
     """Size and digest of each set; in rows of their own, shingles that are common in a task."""
     names = ["doc", "n", "high", "low", "shingle", "times"]
@@ -93,8 +111,8 @@ class Segments:
         at = np.minimum(np.searchsorted(self.common, sets), len(self.common) - 1)
         return np.where(self.common[at] == sets, self.times[at], 1)
 
-    def signatures(self, rows: np.ndarray, sets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, signature and whether the row relies on it.
+    def signatures(self, rows: np.ndarray, sets: np.ndarray, lower: bool) -> tuple[np.ndarray, ...]:
+        """Row, signature, whether the row relies on it and whether it is frequent.
 
         With ``lower``, the signatures by which sets look into the band below their own.
         """
@@ -105,11 +123,14 @@ class Segments:
         if lower:  # only sets that can have a partner there
             used = used[self.percent * size[used] <= 100 * (edges[band[used] + 1] - 1)]
         if not len(used):
-            return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool)
+            return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, bool)
         band, top = band[used], edges[band[used] + 1] - 1
         widest = edges[band + 2] - 1
-        segments = allowed(top + widest, self.percent) + 1 + top // 6
-        needed = allowed(size[used] + (top if lower else size[used]), self.percent) + 1
+        small = top <= SMALL
+        segments = allowed(top + widest, self.percent) + 1 + np.where(small, top // 6, top)
+        # Where both sides rely on their cheapest segments, a set has to allow for its largest partner.
+        largest = np.where(small, size[used], 100 * size[used] // self.percent)
+        needed = allowed(size[used] + (top if lower else largest), self.percent) + 1
         base = np.concatenate([[0], np.cumsum(segments)])
         item = np.repeat(np.arange(len(used)), size[used])
         place = np.arange(len(item)) - np.concatenate([[0], np.cumsum(size[used])])[item] + rows[used][item]
@@ -121,12 +142,12 @@ class Segments:
         held = np.bincount(cell, minlength=base[-1])
         cost = np.full(base[-1], _NEVER)
         np.minimum.at(cost, cell, self.cost(shingle))
-        small = top <= SMALL
         # First unit: the segment as it is.  Second unit: also with one shingle left out.
         second = np.flatnonzero(small[owner] & (held >= 3))
         unit = np.concatenate([np.arange(base[-1]), second])
         price = np.concatenate([np.minimum(cost * 2, _NEVER) * 16 - np.minimum(held, 15), np.minimum(cost[second] * 8, _NEVER - 1) * 16])
-        order = np.argsort((owner[unit].astype(np.uint64) << np.uint64(32)) | price.astype(np.uint64))
+        # Ties go by segment, so that all sets put segments that they share in the same order.
+        order = np.argsort((owner[unit].astype(np.uint64) << np.uint64(32)) | price.astype(np.uint64), kind="stable")
         ranked = owner[unit[order]]
         rank = np.arange(len(order)) - np.searchsorted(ranked, np.arange(len(used)))[ranked]
         chosen = np.zeros(len(unit), bool)
@@ -134,13 +155,15 @@ class Segments:
         relied, loose = chosen[: base[-1]], np.zeros(base[-1], bool)
         loose[second] = chosen[base[-1] :]
         name = mix(((np.arange(base[-1]) - base[owner]) * 4096 + band[owner]).astype(np.uint64) + np.uint64(99))
-        out = [(owner, total, name, relied)]
+        filed = relied | small[owner]
+        frequent = (cost >= FREQUENT) & ~small[owner]
+        out = [(owner[filed], total[filed], name[filed], relied[filed], frequent[filed])]
         left = np.flatnonzero(small[item] & (held[cell] >= 2))
-        out.append((item[left], total[cell[left]] - shingle[left], name[cell[left]], loose[cell[left]]))
-        who, total, name, relied = (np.concatenate(x) for x in zip(*out))
+        out.append((item[left], total[cell[left]] - shingle[left], name[cell[left]], loose[cell[left]], np.zeros(len(left), bool)))
+        who, total, name, relied, frequent = (np.concatenate(x) for x in zip(*out))
         if lower:
-            who, total, name, relied = (x[relied] for x in (who, total, name, relied))
-        return used[who], mix(total ^ name), relied
+            who, total, name, relied, frequent = (x[relied] for x in (who, total, name, relied, frequent))
+        return used[who], mix(total ^ name), relied, frequent
 
 
 def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather: bool) -> DataFrame:
@@ -149,36 +172,39 @@ def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather
     With ``gather``, members of a tenth of the segments are paired with one of them only.
     """
 
+    names = ["place", "ids", "groups", "sizes", "signs", "entries", "known", "digests"]
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1, 8 << 20):
-                found = []
+                start, found, digests = 0, [], np.zeros((len(part), BITS // 8), np.uint8)
                 for piece in slices(part, 1):
                     rows, sets = shingle_sets(*text_bytes(piece.column(1)), width)
-                    found.append([segments.signatures(rows, sets, lower) for lower in ((False,) if gather else (False, True))])
-                start, who, signs, relied = 0, [], [], []
-                for piece, made in zip(slices(part, 1), found):
-                    for row, sign, rely in made:
-                        who.append(row + start)
-                        signs.append(sign)
-                        relied.append(rely)
+                    for lower in (False,) if gather else (False, True):
+                        row, *rest = segments.signatures(rows, sets, lower)
+                        found.append((row + start, *rest))
+                        some = np.unique(row[rest[-1]])
+                        if len(some) and not gather:
+                            digests[start + some] = parities(rows, sets, some)
                     start += len(piece)
-                who, signs, relied = np.concatenate(who), np.concatenate(signs), np.concatenate(relied)
+                who, signs, relied, frequent = (np.concatenate(x) for x in zip(*found))
                 if gather:
                     keep = mix(signs) % np.uint64(10) == 0
-                    who, signs, relied = who[keep], signs[keep], relied[keep]
+                    who, signs, relied, frequent = who[keep], signs[keep], relied[keep], np.zeros(keep.sum(), bool)
                 place = ((signs & np.uint64((1 << 32) - 1)) % np.uint64(places)).astype(np.int64)
                 order = np.lexsort((who, place)) if len(who) else np.zeros(0, int)
-                who, signs, relied, place = who[order], signs[order], relied[order], place[order]
+                who, signs, relied, place, frequent = (x[order] for x in (who, signs, relied, place, frequent))
                 ids, groups, sizes = (part.column(i).to_numpy() for i in (0, 3, 2))
                 for cut in np.split(np.arange(len(who)), np.flatnonzero(np.diff(place)) + 1):
                     if len(cut):
                         present, local = np.unique(who[cut], return_inverse=True)
                         entry = local.astype(np.uint32) << np.uint32(1) | relied[cut]
                         short = (signs[cut] >> np.uint64(32)).astype(np.uint32)
+                        known = np.unique(local[frequent[cut]]).astype(np.int32)
                         blobs = [ids[present], groups[present], sizes[present].astype(np.int32), short, _narrow(entry)]
+                        blobs += [known, digests[present[known]]]
                         arrays = [pa.array([int(place[cut[0]])], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)]
-                        yield pa.RecordBatch.from_arrays(arrays, names=["place", "ids", "groups", "sizes", "signs", "entries"])
+                        yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_place: dict[int, list] = {}
@@ -188,7 +214,7 @@ def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather
         for blobs in by_place.values():
             yield from _compare(blobs, gather, segments.percent)
 
-    filed = texts.mapInArrow(file, "place int, ids binary, groups binary, sizes binary, signs binary, entries binary")
+    filed = texts.mapInArrow(file, "place int, " + ", ".join(f"{n} binary" for n in names[1:]))
     return filed.repartition(places, "place").mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -214,6 +240,10 @@ def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch
     count = np.diff(np.append(first, len(key)))
     mixed = np.logical_or.reduceat(relied, first) & (np.minimum.reduceat(groups[who], first) != np.maximum.reduceat(groups[who], first))
     priority = mix(ids.view(np.uint64))
+    known = np.concatenate([np.frombuffer(b[5], np.int32) + start for b, start in zip(blobs, starts)])
+    digests = np.frombuffer(b"".join(b[6] for b in blobs), np.uint8).reshape(-1, BITS // 8)
+    digest_of = np.full(len(ids), -1)
+    digest_of[known] = np.arange(len(known))
     a, b = [], []
 
     def pair(x, y):
@@ -229,6 +259,10 @@ def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch
         members = who[at : at + n]
         if gather:
             pair(np.full(n, members[priority[members].argmin()]), members)
+        elif n > 8 and (digest_of[members] >= 0).all():
+            for x, y in _near_groups(groups[members], sizes[members], digests[digest_of[members]], percent):
+                a.append(x)
+                b.append(y)
         else:
             every, sure = np.unique(groups[members]), np.unique(groups[members[relied[at : at + n]]])
             x, y = np.repeat(sure, len(every)), np.tile(every, len(sure))
@@ -238,6 +272,25 @@ def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
+def _near_groups(groups: np.ndarray, sizes: np.ndarray, digests: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of groups, smaller first, of which some members may be similar by their digests."""
+    order = np.argsort(groups, kind="stable")
+    every, first = np.unique(groups[order], return_index=True)
+    bits = np.unpackbits(digests[order], axis=1)
+    low, high = (f.reduceat(sizes[order].astype(np.int64), first) for f in (np.minimum, np.maximum))
+    # Buckets that are odd, or even, in all members of a group: where two groups are certain to differ.
+    odd = np.minimum.reduceat(bits, first).astype(np.float32)
+    even = 1 - np.maximum.reduceat(bits, first).astype(np.float32)
+    step = max(1, (1 << 22) // len(every))
+    for at in range(0, len(every), step):
+        to = slice(at, at + step)
+        apart = odd[to] @ even[at:].T + even[to] @ odd[at:].T
+        near = apart <= allowed(high[to, None] + high[None, at:], percent)
+        near &= (100 * high[to, None] >= percent * low[None, at:]) & (100 * high[None, at:] >= percent * low[to, None])
+        x, y = np.nonzero(np.triu(near, 1))
+        yield every[at + x], every[at + y]
+
+
 def _close_members(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of documents from pairs of groups that their sketches do not rule out.
 

@@ -65,3 +65,17 @@ def test_empty_table_and_long_text(spark):
     df = spark.createDataFrame([(1, "x y z " * 200_000), (2, "x y z " * 150_000), (2, "x y z " * 150_000)], "doc_id long, text string")
     assert sorted(tuple(r) for r in shingle_join.near_duplicates(df).collect()) == [(1, 3, 1), (2, 3, 1), (2, 3, 1)]
     assert shingle_join.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_passage_that_many_texts_share(spark):
+    """Texts that consist mostly of one passage link only where the rest is similar too."""
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, rows = words(80), []
+    for i in range(130):
+        own = words(rng.choice([4, 8, 12, 20, 60]))
+        rows.append((3 * i, " ".join(passage + own)))
+        if i % 3 == 0:
+            rows.append((3 * i + 1, " ".join(passage + own[:-1] + words(rng.choice([1, 5])))))
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted(tuple(r) for r in shingle_join.near_duplicates(df).collect()) == brute(rows, 75)
