@@ -1,15 +1,14 @@
-"""Upsert of a batch into a table keyed by id, rewriting only the buckets it touches.
-
-The table is a Parquet folder partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-A merge computes the new contents of just the buckets that hold incoming keys (old
-rows whose key is not incoming, plus the batch) and replaces those bucket folders with
-dynamic partition overwrite; rows in other buckets are never read or rewritten.  Writes
-carry a rebalance hint on the bucket, so adaptive execution writes few, large files per
-bucket and splits a bucket that a hot key makes large.
-
-Every merged row carries the batch name in ``_batch``.  Rows with a NULL key that an
-earlier merge of the same batch inserted are replaced, so merging one batch twice changes
-nothing.  Rows with a key are replaced by key alone, whatever their batch is called.
+"""Upsert of batches into a table keyed by id, without rewriting rows that are there.
+
+The table is a Parquet folder with one sub-folder ``version=<n>`` per merge.  A merge only
+adds its own folder.  Readers leave out rows whose key a later version brings again, by an
+anti-join on the keys of the later versions.  A merge that stops halfway adds no rows, and
+running it again completes it.  :func:`compact_keyed_table` writes the current rows to a new
+table, which is due when so many versions have gathered that reading slows down.
+
+Rows with a NULL key have nothing to be replaced by.  They are left out only where a later
+version has the same batch name and the same NULL-key rows: the same batch, merged again.
+One merge runs at a time.
 """
 
 from __future__ import annotations
@@ -17,51 +16,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.session import new_run_dir, remove_own_dir
+from reviewhouse.functions.rows import row_hashes
+from reviewhouse.session import child_names
 
-BUCKET = "bucket"
+VERSION = "version"
 BATCH = "_batch"
 
 
-def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def _write_version(df: DataFrame, path: str, batch: str | None, version: int) -> None:
+    named = df.withColumn(BATCH, F.lit(batch).cast("string"))
+    named.write.mode("errorifexists").parquet(f"{path}/{VERSION}={version}")
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64, batch: str | None = None) -> None:
-    """Create (or replace whole) a keyed table at ``path`` from ``df``."""
-    out = _with_bucket(df.withColumn(BATCH, F.lit(batch).cast("string")), key, buckets)
-    out.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def write_keyed_table(df: DataFrame, path: str, batch: str | None = None) -> None:
+    """Create a keyed table at ``path``, which must not hold one yet."""
+    _write_version(df, path, batch, 0)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bookkeeping columns."""
-    return spark.read.parquet(path).drop(BUCKET, BATCH)
+def merge_batch(spark: SparkSession, path: str, batch_df: DataFrame, batch: str) -> None:
+    """Upsert ``batch_df``: its keys replace all earlier rows of these keys.
 
+    Batch rows are kept as they are, repeats and NULL keys included.
+    """
+    versions = [int(name.split("=")[1]) for name in child_names(spark, path) if name.startswith(f"{VERSION}=")]
+    _write_version(batch_df, path, batch, max(versions) + 1)
 
-def merge_batch(
-    spark: SparkSession, path: str, batch_df: DataFrame, key: str, batch: str, buckets: int = 64
-) -> None:
-    """Upsert ``batch_df`` into the keyed table at ``path`` by ``key``.
 
-    Afterwards the table holds every old row whose key is NULL or absent from the
-    batch's non-NULL keys, plus every batch row (repeats and NULL keys as they are).
-    """
-    incoming = _with_bucket(batch_df.withColumn(BATCH, F.lit(batch)), key, buckets)
+def read_keyed_table(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The table's current rows, without the bookkeeping columns."""
     table = spark.read.parquet(path)
-    columns = table.columns
-    # At most ``buckets`` small integers reach the driver; they prune the read to the
-    # touched bucket folders.
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    incoming_keys = incoming.where(F.col(key).isNotNull()).select(key).distinct()
-    current = table.where(F.col(BUCKET).isin(touched))
-    kept = current.join(incoming_keys, key, "left_anti").where(
-        F.col(key).isNotNull() | F.col(BATCH).isNull() | (F.col(BATCH) != F.lit(batch))
-    )
-    rewritten = kept.unionByName(incoming.select(*columns))
-    # The new bucket contents are staged first: a job may not overwrite files it reads.
-    staging = new_run_dir(spark, "merge-staging")
-    rewritten.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging).select(*columns)
-    # Dynamic overwrite replaces only the bucket folders present in ``staged``.
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    remove_own_dir(spark, staging)
+    later = table.where((F.col(VERSION) > 0) & F.col(key).isNotNull())
+    latest = later.groupBy(F.col(key).alias("__key")).agg(F.max(VERSION).alias("__latest"))
+    keyed = table.where(F.col(key).isNotNull())
+    keyed = keyed.join(latest, (F.col(key) == F.col("__key")) & (F.col(VERSION) < F.col("__latest")), "left_anti")
+
+    unkeyed = table.where(F.col(key).isNull())
+    sums = [F.sum(h.cast("decimal(38,0)")).alias(f"__sum{i}") for i, h in enumerate(row_hashes(table.drop(VERSION)))]
+    merged = unkeyed.groupBy(VERSION, BATCH).agg(F.count("*").alias("__rows"), *sums)
+    current = merged.groupBy(BATCH, "__rows", "__sum0", "__sum1").agg(F.max(VERSION).alias(VERSION))
+    unkeyed = unkeyed.join(current.select(VERSION), VERSION, "left_semi").select(*table.columns)
+    return keyed.unionByName(unkeyed).drop(VERSION, BATCH)
+
+
+def compact_keyed_table(spark: SparkSession, path: str, key: str, target: str) -> None:
+    """Write the current rows of the table at ``path`` as a new keyed table at ``target``."""
+    write_keyed_table(read_keyed_table(spark, path, key), target)

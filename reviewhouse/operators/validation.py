@@ -1,10 +1,9 @@
 """Record rules: one output row per (input row, broken rule).
 
 Rules are boolean column expressions; the broken ones of a row are collected into an
-array and exploded, so checking costs one pass plus, for the conflicting-id rule, a
-count of distinct whole rows per id.  Spark plans that count in two steps: rows are
-first de-duplicated on (id, row), hashed on the whole row so a hot id's rows spread
-over many tasks, and only the per-task counts are then combined per id.
+array and exploded, so checking costs one pass plus, for the conflicting-id rule, the
+smallest and largest row hash of each id.  These combine map-side, so neither a hot id nor
+long text is shuffled for them.
 """
 
 from __future__ import annotations
@@ -14,15 +13,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewhouse.functions.rows import row_hashes
+
 
 def conflicting_ids(df: DataFrame, key: str) -> DataFrame:
     """Non-NULL ``key`` values held by two or more rows that differ in some column."""
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    one, two = row_hashes(df)
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.countDistinct(row).alias("versions"))
-        .where(F.col("versions") > 1)
+        .agg(*[f(h).alias(f"{n}{i}") for i, h in enumerate((one, two)) for n, f in (("lo", F.min), ("hi", F.max))])
+        .where((F.col("lo0") != F.col("hi0")) | (F.col("lo1") != F.col("hi1")))
         .select(F.col(key).alias("__conflict_key"), F.lit(True).alias("__conflicting"))
     )
 
@@ -36,15 +37,15 @@ def broken_rules(
     (NULL counts as not broken).  With ``key``, rows whose key is shared by differing
     rows also break ``conflict_rule``.
     """
-    checked = df
-    conditions = dict(rules)
-    if key is not None:
-        flags = conflicting_ids(df, key)
-        checked = df.join(flags, df[key] == flags["__conflict_key"], "left").drop("__conflict_key")
-        conditions[conflict_rule] = F.col("__conflicting").isNotNull()
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in conditions.items()])
-    out = checked.withColumn("rules", F.array_compact(names))
-    return out.drop("__conflicting") if key is not None else out
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
+    # Before the join, so that columns only the rules read do not take part in it.
+    checked = df.withColumn("rules", F.array_compact(names))
+    if key is None:
+        return checked
+    flags = conflicting_ids(df, key)
+    joined = checked.join(flags, F.col(key) == F.col("__conflict_key"), "left")
+    conflict = F.array_compact(F.array(F.when(F.col("__conflicting"), F.lit(conflict_rule))))
+    return joined.withColumn("rules", F.concat("rules", conflict)).drop("__conflict_key", "__conflicting")
 
 
 def violations(checked: DataFrame, *keep: str) -> DataFrame:

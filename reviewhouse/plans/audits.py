@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewhouse.functions.rows import row_hashes
 from reviewhouse.functions.text import byte_length, char_length, fits_length
 from reviewhouse.functions.timefmt import strict_date, strict_timestamp
 from reviewhouse.operators.validation import broken_rules, clean_rows, violations
@@ -346,20 +347,22 @@ SELECT w.review_id, w.word FROM loaded_words w WHERE w.review_id IN (SELECT revi
 def duplicate_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw input: rows, distinct rows, exact repeats and distinct first-column values.
 
-    Rows are grouped on every column (NULL equals NULL), which is combined map-side;
-    the totals then come from the grouped rows.
+    Rows are grouped on their first column and two 64-bit hashes of all columns (NULL
+    equals NULL), so no long text is shuffled; the totals then come from the grouped rows.
     """
     ts = tables(tables_dir)
     frames = []
     for name in RAW_TABLES:
         df = ts.read(spark, name)
         first = df.columns[0]
-        grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+        one, two = row_hashes(df)
+        keys = F.col(f"`{first}`").alias("__first"), one.alias("__one"), two.alias("__two")
+        grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
         frames.append(
             grouped.agg(
                 F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("row_count"),
                 F.count(F.lit(1)).alias("distinct_rows"),
-                F.countDistinct(F.col(f"`{first}`")).alias("first_column_distinct"),
+                F.countDistinct("__first").alias("first_column_distinct"),
             ).select(
                 F.lit(name).alias("table_name"),
                 "row_count",

@@ -15,17 +15,20 @@ from reviewhouse.operators.sketches import top_frequent_items
 from reviewhouse.plans.loads import loaded
 from reviewhouse.sources.tables import tables
 
-# Relative standard deviation of the HyperLogLog++ sketch: 1% (16,384 registers).
-DISTINCT_RSD = 0.01
+# Registers of the HyperLogLog sketch, as a power of two: a relative standard error of 1%.
+DISTINCT_REGISTERS = 14
 # Accuracy of percentile_approx: rank error at most 1/10,000 of the values.
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per business, an estimate of the distinct members who wrote loaded reviews."""
+    """Per business, an estimate of the distinct members who wrote loaded reviews.
+
+    The sketch of a business with few reviewers stays small.
+    """
     reviews = loaded(spark, tables_dir, "reviews").where(F.col("business_id").isNotNull())
     return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("reviewers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_REGISTERS)).alias("reviewers")
     )
 
 

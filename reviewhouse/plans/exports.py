@@ -73,11 +73,16 @@ SELECT *, strftime({strict_ts('review_date')}, '%Y-%m') AS review_month FROM loa
 """
 
 
-def stage_reviews_gzip_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Stage the loaded reviews as gzip CSV parts for a bulk loader; return them read back."""
+def stage_reviews_gzip_csv(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, parts: int | None = None
+) -> DataFrame:
+    """Stage the loaded reviews as gzip CSV parts for a bulk loader; return them read back.
+
+    The parts follow the splits of the scan; ``parts`` spreads a small input over more files.
+    """
     folder = folder or new_run_dir(spark, "review-staging")
     reviews = loaded(spark, tables_dir, "reviews")
-    stage_csv_gzip(reviews, folder, parts=spark.sparkContext.defaultParallelism)
+    stage_csv_gzip(reviews, folder, parts=parts)
     return read_staged_csv(spark, folder, reviews.schema)
 
 
@@ -111,16 +116,16 @@ def fail_if_exists_load(spark: SparkSession, tables_dir: str, dest: Destination
 
 
 def merge_reviews(
-    spark: SparkSession, table_path: str, batch: DataFrame, batch_name: str, buckets: int = 64
+    spark: SparkSession, table_path: str, batch: DataFrame, batch_name: str
 ) -> DataFrame:
     """Upsert a batch of loaded reviews into the keyed review table by review_id."""
-    merge_batch(spark, table_path, batch, "review_id", batch_name, buckets)
-    return read_keyed_table(spark, table_path)
+    merge_batch(spark, table_path, batch, batch_name)
+    return read_keyed_table(spark, table_path, "review_id")
 
 
-def create_review_table(reviews: DataFrame, table_path: str, buckets: int = 64) -> None:
+def create_review_table(reviews: DataFrame, table_path: str) -> None:
     """Create the keyed review table that :func:`merge_reviews` updates."""
-    write_keyed_table(reviews, table_path, "review_id", buckets)
+    write_keyed_table(reviews, table_path)
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str, dest: Destination, table: str = "reviews") -> DataFrame:

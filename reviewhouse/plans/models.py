@@ -16,7 +16,7 @@ returned in a :class:`ModelReport` and logged.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -139,9 +139,13 @@ def score_sentiment(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn sentiment from the scored reviews and label every review with text."""
-    model, _ = train_sentiment(spark, tables_dir)
-    return score_sentiment(model, review_texts(spark, tables_dir).select("review_id", "text"))
+    """Learn sentiment from the scored reviews and label every review with text.
+
+    The metadata of column ``sentiment`` holds the model's held-out quality.
+    """
+    model, report = train_sentiment(spark, tables_dir)
+    scored = score_sentiment(model, review_texts(spark, tables_dir).select("review_id", "text"))
+    return scored.withMetadata("sentiment", asdict(report))
 
 
 # ---------------------------------------------------------------- star rating
@@ -176,9 +180,13 @@ def predict_stars(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def predict_star_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn ratings from review text and predict one for every review with text."""
-    model, _ = train_star_rating(spark, tables_dir)
-    return predict_stars(model, review_texts(spark, tables_dir).select("review_id", "text"))
+    """Learn ratings from review text and predict one for every review with text.
+
+    The metadata of column ``predicted_stars`` holds the model's held-out quality.
+    """
+    model, report = train_star_rating(spark, tables_dir)
+    predicted = predict_stars(model, review_texts(spark, tables_dir).select("review_id", "text"))
+    return predicted.withMetadata("predicted_stars", asdict(report))
 
 
 def model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under a folder, from file-system metadata."""
     fs, hpath = _hadoop_path(spark, path)

@@ -23,6 +23,17 @@ RAW_TABLES = {
     "review_scores": ("csv", True),
 }
 
+# Columns of the JSON-lines exports.
+JSON_SCHEMAS = {
+    "members": "user_id string, name string, average_stars double, review_count bigint, member_since string, "
+    "fans bigint, elite string, friends string",
+    "tips": "business_id string, user_id string, text string, date string, likes bigint, compliment_count bigint",
+    "checkins": "business_id string, week bigint, day string, checkins bigint",
+    "checkin_log": "business_id string, date string",
+    "reviews": "review_id string, user_id string, business_id string, stars bigint, useful bigint, funny bigint, "
+    "cool bigint, text string, date string",
+}
+
 
 @dataclass(frozen=True)
 class TableSet:
@@ -31,8 +42,8 @@ class TableSet:
     With ``layout="parquet"`` each input is ``<root>/<name>.parquet`` (exports already
     parsed, as the loads receive them).  With ``layout="raw"`` each input is the raw
     export ``<root>/<name>.json`` or ``<root>/<name>.csv`` in the format listed in
-    :data:`RAW_TABLES`.  ``schemas`` declares the schema of some inputs, which then
-    skips inference (one pass less over JSON) and fixes the column list.
+    :data:`RAW_TABLES`, JSON with the columns of :data:`JSON_SCHEMAS`: nothing is inferred,
+    and a malformed line is a row of NULLs.  ``schemas`` declares other schemas.
     """
 
     root: str
@@ -46,7 +57,7 @@ class TableSet:
         if self.layout == "parquet":
             return Source(f"{base}/{name}.parquet", "parquet", schema=schema)
         if self.layout == "raw":
-            return Source(f"{base}/{name}.{fmt}", fmt, header=header, schema=schema)
+            return Source(f"{base}/{name}.{fmt}", fmt, header=header, schema=schema or JSON_SCHEMAS.get(name))
         raise ValueError(f"unknown layout {self.layout!r}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:

@@ -36,11 +36,11 @@ def test_strict_transform_raises_on_bad_booleans_and_missing_values(spark):
 def test_reusing_a_batch_name_loses_no_rows(spark, scratch):
     path = os.path.join(scratch, "table")
     rows = lambda *ids: spark.createDataFrame([(i, 1) for i in ids], "id string, n int")
-    write_keyed_table(rows("a"), path, "id", buckets=2)
-    merge_batch(spark, path, rows(*"bcdefg", None), "id", "daily", buckets=2)
-    merge_batch(spark, path, rows("x", None), "id", "daily", buckets=2)
-    ids = [r.id for r in read_keyed_table(spark, path).orderBy(F.col("id").asc_nulls_first()).collect()]
-    assert [i for i in ids if i] == list("abcdefgx") and None in ids
+    write_keyed_table(rows("a"), path)
+    merge_batch(spark, path, rows(*"bcdefg", None), "daily")
+    merge_batch(spark, path, rows("x", None, None), "daily")
+    ids = [r.id for r in read_keyed_table(spark, path, "id").orderBy(F.col("id").asc_nulls_first()).collect()]
+    assert [i for i in ids if i] == list("abcdefgx") and ids.count(None) == 3
 
 
 def test_stream_reads_old_files_that_arrive_late(spark, sf001, scratch):

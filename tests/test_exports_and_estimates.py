@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from reviewhouse.operators.merge import compact_keyed_table, read_keyed_table
 from reviewhouse.operators.numbering import number_rows
 from reviewhouse.operators.sketches import frequent_items
 from reviewhouse.operators.tokenize import tokenize
@@ -25,22 +26,28 @@ def test_merge_replaces_every_version_and_is_idempotent(spark, scratch):
     a = [("r1", "b", "old"), ("r1", "b", "older"), ("r2", "b", "keep"), (None, "b", "null id a"), ("r3", "c", "x")]
     b = [("r1", "b", "new"), ("r4", "d", "added"), ("r4", "d", "added"), (None, "e", "null id b")]
     path = os.path.join(scratch, "reviews")
-    exports.create_review_table(spark.createDataFrame(a, COLS), path, buckets=4)
+    exports.create_review_table(spark.createDataFrame(a, COLS), path)
     expected = sorted([r for r in a if r[0] is None or r[0] not in {"r1", "r4"}] + b, key=repr)
     for _ in range(2):
-        got = exports.merge_reviews(spark, path, spark.createDataFrame(b, COLS), "B", buckets=4)
+        got = exports.merge_reviews(spark, path, spark.createDataFrame(b, COLS), "B")
         assert sorted(map(tuple, got.select("review_id", "business_id", "review_text").collect()), key=repr) == expected
 
 
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
-    rows = [(f"r{i}", "b", "t") for i in range(200)]
-    path = os.path.join(scratch, "reviews")
-    exports.create_review_table(spark.createDataFrame(rows, COLS), path, buckets=8)
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("bucket=")}
-    exports.merge_reviews(spark, path, spark.createDataFrame([("r1", "b", "new")], COLS), "B", buckets=8)
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("bucket=")}
-    changed = [d for d in before if before[d] != after[d]]
-    assert len(changed) == 1
+def _files(path):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names}
+
+
+def test_merge_leaves_existing_files_alone(spark, scratch):
+    path, compacted = (os.path.join(scratch, x) for x in ("reviews", "compacted"))
+    exports.create_review_table(spark.createDataFrame([(f"r{i}", "b", "t") for i in range(200)], COLS), path)
+    before = _files(path)
+    batch = spark.createDataFrame([(f"r{i}", "b", "new") for i in range(0, 200, 2)], COLS)
+    merged = exports.merge_reviews(spark, path, batch, "B")
+    assert before.items() <= _files(path).items()
+    assert merged.count() == 200 and merged.where("review_text = 'new'").count() == 100
+    compact_keyed_table(spark, path, "review_id", compacted)
+    assert read_keyed_table(spark, compacted, "review_id").exceptAll(merged).count() == 0
+    assert len(os.listdir(compacted)) == 1
 
 
 def test_month_export_reads_single_months(spark, sf001, scratch):

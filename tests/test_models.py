@@ -32,3 +32,11 @@ def test_star_model_error(spark, sf01):
     predicted = models.predict_stars(model, texts)
     assert predicted.count() == texts.count()
     assert predicted.where(~F.col("predicted_stars").between(1, 5)).count() == 0
+
+
+def test_quality_report_matches_the_models(spark, sf01):
+    rows = {r.model: r for r in models.model_quality(spark, sf01).collect()}
+    assert rows["sentiment"].quality >= rows["sentiment"].baseline + 0.05
+    assert rows["star_rating"].quality < rows["star_rating"].baseline
+    told = models.score_review_sentiment(spark, sf01).schema["sentiment"].metadata
+    assert told["held_out"] == rows["sentiment"].held_out and abs(told["quality"] - rows["sentiment"].quality) < 0.02
