@@ -33,11 +33,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred earlier; documents of which nothing is left go."""
-    cut = repeats.remove_repeats(docs).filter("n_removed < n_bytes or n_bytes = 0")
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    cut = repeats.remove_repeats(docs, carry=others).filter("n_removed < n_bytes or n_bytes = 0")
     # Characters cut in two become U+FFFD, which is dropped.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    new = cut.select("doc_id", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")).alias("text"))
-    return docs.drop("text").join(new, "doc_id").withColumn("n_chars", F.length("text")).select(*docs.columns)
+    text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
+    new = cut.select("doc_id", text.alias("text"), *(F.col("carried")[name].alias(name) for name in others))
+    return new.withColumn("n_chars", F.length("text")).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ and texts under 100 bytes lose nothing.  Ids are distinct whole numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewhouse.llm.arrowtext import slices, text_bytes
 from reviewhouse.llm.shingles import _BASE, _powers, mix
@@ -127,11 +128,16 @@ def _unpacked(batches: Iterator[pa.RecordBatch], kinds: list) -> Iterator[tuple[
 
 
 def _beside_texts(texts: DataFrame, placed: DataFrame, places: int, use, schema: str) -> DataFrame:
-    """Bring packed positions to their documents; ``use`` gets a batch of texts and its positions."""
-    slim = texts.select(F.pmod("doc", F.lit(places)).cast("int").alias("place"), F.lit(1).alias("kind"), "doc", "text")
+    """Bring packed positions to their documents; ``use`` gets a batch of texts and its positions.
+
+    Columns of ``texts`` after doc and text are added to what ``use`` returns, one row per text.
+    """
+    more = [texts.schema[name] for name in texts.columns[2:]]
+    slim = texts.select(F.pmod("doc", F.lit(places)).cast("int").alias("place"), F.lit(1).alias("kind"), *texts.columns)
     for name in ("docs", "starts", "counts"):
         slim = slim.withColumn(name, F.lit(None).cast("binary"))
-    other = placed.select("place", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc"), F.lit(None).cast("string").alias("text"), "docs", "starts", "counts")
+    slim = slim.select("place", "kind", "doc", "text", "docs", "starts", "counts", *(f.name for f in more))
+    other = placed.select("place", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc"), F.lit(None).cast("string").alias("text"), "docs", "starts", "counts", *(F.lit(None).cast(f.dataType).alias(f.name) for f in more))
     # Positions come before the texts of their place.
     together = slim.union(other).repartition(places, "place").sortWithinPartitions("place", "kind")
 
@@ -154,9 +160,11 @@ def _beside_texts(texts: DataFrame, placed: DataFrame, places: int, use, schema:
                     order = np.lexsort((starts, docs))
                     known, held = (docs[order], starts[order].astype(np.int64), counts[order].astype(np.int64)), []
                 for piece in slices(part, 3):
-                    yield from use(piece.column(2).to_numpy(), piece.column(3), *known)
+                    for out in use(piece.column(2).to_numpy(), piece.column(3), *known):
+                        names = [*out.schema.names, *piece.schema.names[7:]]
+                        yield pa.RecordBatch.from_arrays([*out.columns, *piece.columns[7:]], names=names)
 
-    return together.mapInArrow(run, schema)
+    return together.mapInArrow(run, StructType([*StructType.fromDDL(schema), *more]))
 
 
 def _find(texts: DataFrame, places: int) -> DataFrame:
@@ -225,10 +233,11 @@ def _windows(texts: DataFrame, open_runs: DataFrame, places: int) -> DataFrame:
     return filed.repartition(places, "place").mapInArrow(meet, _PLACED)
 
 
-def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """The bytes of each text without repeated strings.
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``.
+    Columns named in ``carry`` come along unchanged in a struct, ``carried``.
     """
     texts = df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     places = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -257,4 +266,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         kept = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[~gone])])
         yield pa.RecordBatch.from_arrays([pa.array(docs), *map(pa.array, (np.diff(offsets), np.diff(removed), np.diff(spans))), kept], names=names)
 
+    if carry:
+        carried = F.struct(*(F.col(name) for name in carry)).alias("carried")
+        texts = df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), carried)
     return _beside_texts(texts, repeats, places, cut, f"{doc_id} long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -63,3 +63,10 @@ def test_levels_keep_the_earliest():
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_other_columns_come_along(spark):
+    rows = [(1, "a" * 150, "x", None), (2, "b" * 40, None, 7), (3, "a" * 150, "z", 9)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, kept string, place int").repartition(2)
+    got = repeats.remove_repeats(df, carry=["kept", "place"]).select("doc_id", "n_removed", "carried.*").collect()
+    assert sorted(map(tuple, got)) == [(1, 149, "x", None), (2, 0, None, 7), (3, 150, "z", 9)]
