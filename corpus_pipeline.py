@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.llm import bpe, language, packing, repeats, secret_scan, shingle_join
+from reviewhouse.llm.row_numbers import numbered
 from reviewhouse.llm.stored import stored
 
 #: Characters from which a text should be clearly in one language.
@@ -25,10 +26,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates."""
-    groups = shingle_join.near_duplicates(docs)
-    first = groups.filter("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id."""
+    # Rows that share an id are documents of their own, so they get keys of their own.
+    key = F.when(F.col("number") == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "number"))
+    rows = numbered(docs, "doc_id", "number").withColumn("key", key)
+    groups = shingle_join.near_duplicates(rows, doc_id="key").select("key", "component_id")
+    places = groups.join(rows.select("key", "doc_id", "number"), "key")
+    first = places.groupBy("component_id").agg(F.min_by("key", F.struct("doc_id", "number")).alias("key"))
+    return rows.join(first, "key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ Where the runs around equal anchors differ, their 100-byte strings are indexed o
 the same way.  The repeats found go back to the documents and are cut out of the bytes.
 
 Fingerprints have 64 bits.  All strings are judged on the input.  A null text counts as empty,
-and texts under 100 bytes lose nothing.  Ids are distinct whole numbers.
+and texts under 100 bytes lose nothing.  Ids are whole numbers; rows that share one are told apart
+by a number of their own and come in its order, so the first of equal rows keeps its text.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewhouse.llm.arrowtext import slices, text_bytes
+from reviewhouse.llm.row_numbers import numbered
 from reviewhouse.llm.shingles import _BASE, _powers, mix
 from reviewhouse.llm.stored import stored
 
@@ -32,8 +34,8 @@ LENGTH, GRAM = 100, 32
 #: Entries in the smallest level of an index.
 BATCH = 1 << 18
 _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
-_BLOB = "place int, docs binary, starts binary, counts binary, keys binary, runs binary"
-_PLACED = "place int, docs binary, starts binary, counts binary"
+_BLOB = "place int, docs binary, numbers binary, starts binary, counts binary, keys binary, runs binary"
+_PLACED = "place int, docs binary, numbers binary, starts binary, counts binary"
 
 
 class Fingerprints:
@@ -74,21 +76,25 @@ def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 class Levels:
-    """A logarithmic family of sorted arrays that keeps the earliest entry of each key."""
+    """A logarithmic family of sorted arrays that keeps the earliest entry of each key.
 
-    def __init__(self):
+    Entries are ordered by their first ``ordered`` columns: the key, then the place in the corpus.
+    """
+
+    def __init__(self, ordered: int = 3):
+        self.ordered = ordered
         self.levels: list[tuple[np.ndarray, ...]] = []
         self.repeats: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, *more: np.ndarray) -> None:
-        level = self._settled((keys, docs, starts, *more))
+    def add(self, keys: np.ndarray, *more: np.ndarray) -> None:
+        level = self._settled((keys, *more))
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             level = self._settled(tuple(map(np.concatenate, zip(self.levels.pop(), level))))
         self.levels.append(level)
 
     def _settled(self, level: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
         """Sort by key and place; all but the first of a key are repeats."""
-        order = np.lexsort((level[2], level[1], level[0]))
+        order = np.lexsort(level[: self.ordered][::-1])
         level = tuple(x[order] for x in level)
         again = np.zeros(len(order), bool)
         again[1:] = level[0][1:] == level[0][:-1]
@@ -130,14 +136,16 @@ def _unpacked(batches: Iterator[pa.RecordBatch], kinds: list) -> Iterator[tuple[
 def _beside_texts(texts: DataFrame, placed: DataFrame, places: int, use, schema: str) -> DataFrame:
     """Bring packed positions to their documents; ``use`` gets a batch of texts and its positions.
 
-    Columns of ``texts`` after doc and text are added to what ``use`` returns, one row per text.
+    Positions come as the first and last place of each text in arrays of starts and counts.
+    Columns of ``texts`` after doc, number and text are added to what ``use`` returns, one row per text.
     """
-    more = [texts.schema[name] for name in texts.columns[2:]]
+    more = [texts.schema[name] for name in texts.columns[3:]]
     slim = texts.select(F.pmod("doc", F.lit(places)).cast("int").alias("place"), F.lit(1).alias("kind"), *texts.columns)
-    for name in ("docs", "starts", "counts"):
+    packed = ["docs", "numbers", "starts", "counts"]
+    for name in packed:
         slim = slim.withColumn(name, F.lit(None).cast("binary"))
-    slim = slim.select("place", "kind", "doc", "text", "docs", "starts", "counts", *(f.name for f in more))
-    other = placed.select("place", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc"), F.lit(None).cast("string").alias("text"), "docs", "starts", "counts", *(F.lit(None).cast(f.dataType).alias(f.name) for f in more))
+    slim = slim.select("place", "kind", "doc", "number", "text", *packed, *(f.name for f in more))
+    other = placed.select("place", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc"), F.lit(None).cast("long").alias("number"), F.lit(None).cast("string").alias("text"), *packed, *(F.lit(None).cast(f.dataType).alias(f.name) for f in more))
     # Positions come before the texts of their place.
     together = slim.union(other).repartition(places, "place").sortWithinPartitions("place", "kind")
 
@@ -152,17 +160,22 @@ def _beside_texts(texts: DataFrame, placed: DataFrame, places: int, use, schema:
                 if place[cut[0]] != now:
                     now, held, known = place[cut[0]], [], None
                 if not kind[cut[0]]:
-                    for blobs in zip(*(part.column(i).to_pylist() for i in (4, 5, 6))):
-                        held.append([np.frombuffer(b, k) for b, k in zip(blobs, (np.int64, np.int32, np.uint8))])
+                    for blobs in zip(*(part.column(i).to_pylist() for i in (5, 6, 7, 8))):
+                        held.append([np.frombuffer(b, k) for b, k in zip(blobs, (np.int64, np.int64, np.int32, np.uint8))])
                     continue
                 if known is None:
-                    docs, starts, counts = map(np.concatenate, zip(*held)) if held else (np.zeros(0, np.int64),) * 3
-                    order = np.lexsort((starts, docs))
-                    known, held = (docs[order], starts[order].astype(np.int64), counts[order].astype(np.int64)), []
-                for piece in slices(part, 3):
-                    for out in use(piece.column(2).to_numpy(), piece.column(3), *known):
-                        names = [*out.schema.names, *piece.schema.names[7:]]
-                        yield pa.RecordBatch.from_arrays([*out.columns, *piece.columns[7:]], names=names)
+                    found = list(map(np.concatenate, zip(*held))) if held else [np.zeros(0, np.int64)] * 4
+                    order = np.lexsort(found[2::-1])
+                    known, held = [x[order].astype(np.int64) for x in found], []
+                for piece in slices(part, 4):
+                    docs, numbers = piece.column(2).to_numpy(), piece.column(3).to_numpy()
+                    first, last = (np.searchsorted(known[0], docs, side=side) for side in ("left", "right"))
+                    for i in np.flatnonzero((numbers > 0) & (first < last)):  # other rows have the same id
+                        own = known[1][first[i] : last[i]]
+                        first[i], last[i] = first[i] + np.searchsorted(own, [numbers[i], numbers[i] + 1])
+                    for out in use(docs, numbers, piece.column(4), first, last, *known[2:]):
+                        names = [*out.schema.names, *piece.schema.names[9:]]
+                        yield pa.RecordBatch.from_arrays([*out.columns, *piece.columns[9:]], names=names)
 
     return together.mapInArrow(run, StructType([*StructType.fromDDL(schema), *more]))
 
@@ -173,26 +186,26 @@ def _find(texts: DataFrame, places: int) -> DataFrame:
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1, 8 << 20):
+            for part in slices(batch, 2, 8 << 20):
                 found = []
-                for piece in slices(part, 1):
-                    row, low, count, gram, whole = anchors(*text_bytes(piece.column(1)))
-                    found.append((piece.column(0).to_numpy()[row], low.astype(np.int32), count.astype(np.uint8), gram, whole))
+                for piece in slices(part, 2):
+                    row, low, count, gram, whole = anchors(*text_bytes(piece.column(2)))
+                    found.append((piece.column(0).to_numpy()[row], piece.column(1).to_numpy()[row], low.astype(np.int32), count.astype(np.uint8), gram, whole))
                 columns = list(map(np.concatenate, zip(*found)))
-                yield from _dealt((columns[3] % np.uint64(places)).astype(np.int32), columns, names)
+                yield from _dealt((columns[4] % np.uint64(places)).astype(np.int32), columns, names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Levels()
-        for docs, starts, counts, grams, runs in _unpacked(batches, [np.int64, np.int32, np.uint8, np.uint64, np.uint64]):
-            index.add(mix(grams) ^ runs, docs, starts, counts, grams)
+        index = Levels(ordered=4)
+        for *where, grams, runs in _unpacked(batches, [np.int64, np.int64, np.int32, np.uint8, np.uint64, np.uint64]):
+            index.add(mix(grams) ^ runs, *where, grams)
         if not index.levels:
             return
-        _, docs, starts, counts, grams = index.kept()
+        _, *where, grams = index.kept()
         order = np.argsort(grams)
         same = grams[order][1:] == grams[order][:-1]
         apart = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-        for is_open, (d, s, c) in ((True, (docs[apart], starts[apart], counts[apart])), (False, index.found()[:3])):
-            for batch in _dealt((d % places).astype(np.int32), [d, s, c], ["place", "docs", "starts", "counts"]):
+        for is_open, columns in ((True, [x[apart] for x in where]), (False, index.found()[:4])):
+            for batch in _dealt((columns[0] % places).astype(np.int32), columns, names[:5]):
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([is_open])], names=[*batch.schema.names, "open"])
 
     filed = texts.mapInArrow(file, _BLOB).repartition(places, "place")
@@ -202,9 +215,8 @@ def _find(texts: DataFrame, places: int) -> DataFrame:
 def _windows(texts: DataFrame, open_runs: DataFrame, places: int) -> DataFrame:
     """Repeats among the single strings of open runs."""
 
-    def cut(docs: np.ndarray, column: pa.Array, known: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def cut(docs, numbers, column: pa.Array, first, last, starts: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         offsets, data = text_bytes(column)
-        first, last = np.searchsorted(known, docs), np.searchsorted(known, docs, side="right")
         total = last - first
         if not total.sum():
             return
@@ -217,19 +229,20 @@ def _windows(texts: DataFrame, open_runs: DataFrame, places: int) -> DataFrame:
         prints = Fingerprints(data)
         # A string and its gram go to the same place, whatever run they were found in.
         keys = prints.of(at, at + LENGTH)
-        columns = [docs[row[owner]], start.astype(np.int32), keys]
-        yield from _dealt((keys % np.uint64(places)).astype(np.int32), columns, ["place", "docs", "starts", "keys"])
+        columns = [docs[row[owner]], numbers[row[owner]], start.astype(np.int32), keys]
+        yield from _dealt((keys % np.uint64(places)).astype(np.int32), columns, ["place", "docs", "numbers", "starts", "keys"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Levels()
-        for docs, starts, keys in _unpacked(batches, [np.int64, np.int32, np.uint64]):
-            index.add(keys, docs, starts)
+        index = Levels(ordered=4)
+        for *where, keys in _unpacked(batches, [np.int64, np.int64, np.int32, np.uint64]):
+            index.add(keys, *where)
         if index.levels:
             index.kept()
-            docs, starts = index.found()
-            yield from _dealt((docs % places).astype(np.int32), [docs, starts, np.ones(len(docs), np.uint8)], ["place", "docs", "starts", "counts"])
+            docs, numbers, starts = index.found()
+            columns = [docs, numbers, starts, np.ones(len(docs), np.uint8)]
+            yield from _dealt((docs % places).astype(np.int32), columns, ["place", "docs", "numbers", "starts", "counts"])
 
-    filed = _beside_texts(texts, open_runs, places, cut, "place int, docs binary, starts binary, keys binary")
+    filed = _beside_texts(texts, open_runs, places, cut, "place int, docs binary, numbers binary, starts binary, keys binary")
     return filed.repartition(places, "place").mapInArrow(meet, _PLACED)
 
 
@@ -239,15 +252,16 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``.
     Columns named in ``carry`` come along unchanged in a struct, ``carried``.
     """
-    texts = df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
+    carried = [F.struct(*(F.col(name) for name in carry)).alias("carried")] if carry else []
+    whole = numbered(df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), *carried), "doc", "number")
+    texts = whole.select("doc", "number", "text")
     places = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     runs = _find(texts, places)
     repeats = runs.filter("not open").drop("open").union(_windows(texts, runs.filter("open").drop("open"), places))
     names = [doc_id, "n_bytes", "n_removed", "n_spans", "kept"]
 
-    def cut(docs: np.ndarray, column: pa.Array, known: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def cut(docs, numbers, column: pa.Array, first, last, starts: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         offsets, data = text_bytes(column)
-        first, last = np.searchsorted(known, docs), np.searchsorted(known, docs, side="right")
         total = last - first
         row = np.repeat(np.arange(len(docs)), total)
         run = np.arange(total.sum()) - (np.cumsum(total) - total)[row] + first[row]
@@ -267,6 +281,5 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
         yield pa.RecordBatch.from_arrays([pa.array(docs), *map(pa.array, (np.diff(offsets), np.diff(removed), np.diff(spans))), kept], names=names)
 
     if carry:
-        carried = F.struct(*(F.col(name) for name in carry)).alias("carried")
-        texts = df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), carried)
+        texts = whole.select("doc", "number", "text", "carried")
     return _beside_texts(texts, repeats, places, cut, f"{doc_id} long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -30,3 +30,13 @@ def test_stages_keep_clean_documents(spark, sf001):
     assert left[3][7].startswith("key <assign> ")
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sf001).collect()
     assert {p.doc_id for p in pieces} == {1, 5, 6, 7}
+
+
+def test_one_of_equal_rows_is_left(spark, sf001):
+    prose = lambda seed: " ".join(random.Random(seed).choices("the ring was lost in a deep lake near old town".split(), k=90))
+    schema = spark.read.parquet(os.path.join(sf001, "documents.parquet")).schema
+    texts = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (2, prose(3)), (3, prose(2) + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "src", len(t)) for i, t in texts], schema)
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, sf001)
+        assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(1, prose(1)), (1, prose(2)), (2, prose(3))])

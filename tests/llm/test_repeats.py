@@ -70,3 +70,13 @@ def test_other_columns_come_along(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, kept string, place int").repartition(2)
     got = repeats.remove_repeats(df, carry=["kept", "place"]).select("doc_id", "n_removed", "carried.*").collect()
     assert sorted(map(tuple, got)) == [(1, 149, "x", None), (2, 0, None, 7), (3, 150, "z", 9)]
+
+
+def test_rows_with_one_id_keep_one_copy(spark):
+    rows = [(1, "a%d " % n * 60) for n in (10, 11)] + [(2, "".join(map(str, range(200))))] * 3 + [(3, "short")] * 2
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = repeats.remove_repeats(df).collect()
+    assert len(got) == len(rows)
+    assert sorted(r.n_removed for r in got if r.doc_id == 2) == [0, 490, 490]
+    assert sorted(bytes(r.kept)[:3] for r in got if r.doc_id == 1) == [b"a10", b"a11"]
+    assert [bytes(r.kept) for r in got if r.doc_id == 3] == [b"short"] * 2
