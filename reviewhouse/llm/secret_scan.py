@@ -36,6 +36,16 @@ class Rule:
     least: int = 0
 
 
+#: A private key up to its END line.  Without one, its headers and encoded lines, whose breaks may be
+#: spaces, escapes or quotes; a short last piece counts if it ends its line or is no plain word.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*"
+    r"(?:(?:\\[nr]|[\s\"'+>,\\])*+[A-Za-z0-9+/]{16,}+={0,2})*+"
+    r"(?:(?:\\[nr]|[\s\"'+>,\\])*+(?:[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+|[A-Za-z]++(?=[\"']?[^\S\n]*(?:\n|\Z))))?)"
+)
+
 #: Spans with the same start are listed in this order.
 RULES = (
     Rule(
@@ -47,7 +57,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]{16,}"),
     Rule("signed", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]*"),
-    Rule("private", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private", PRIVATE_KEY),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
