@@ -20,7 +20,10 @@ LONG_TEXT = 400
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and long ones whose language stays ambiguous."""
-    found = language.predict(docs, language.fit(docs))
+    model = language.fit(docs)
+    if not model.languages:  # no labels to learn from, so no text can be called ambiguous
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, model)
     unsure = F.col("ambiguous") & (F.length("text") >= LONG_TEXT)
     return found.filter((F.col("lang_pred") != language.UNKNOWN) & ~unsure).select(*docs.columns)
 

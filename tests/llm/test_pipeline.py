@@ -40,3 +40,11 @@ def test_one_of_equal_rows_is_left(spark, sf001):
     for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.cut_repeated_passages):
         docs = stage(spark, docs, sf001)
         assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(1, prose(1)), (1, prose(2)), (2, prose(3))])
+
+
+def test_texts_without_language_labels_stay(spark, sf001):
+    schema = spark.read.parquet(os.path.join(sf001, "documents.parquet")).schema
+    texts = [(1, "some words " * 50), (2, "été"), (3, "123 456"), (4, None)]
+    docs = spark.createDataFrame([(i, t, None, "src", len(t or "")) for i, t in texts], schema)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, sf001).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2]
