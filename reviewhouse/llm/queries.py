@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import bpe, exact_search, language, onebit_search, packing, repeats, scoring, secret_scan, sharding, shingle_join
+from reviewhouse.llm import (
+    bpe,
+    exact_search,
+    language,
+    line_dedup,
+    onebit_search,
+    packing,
+    periodic,
+    repeats,
+    scoring,
+    secret_scan,
+    sharding,
+    shingle_join,
+    vector_codes,
+)
 
 
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -113,3 +127,43 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score(documents, "train").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def report_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Per document the runs that repeat at least four times: their number, the longest one and digests."""
+    found = periodic.find_runs(documents.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("rank"), r.start, r.length, r.period)))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"longest.{c}").alias(c) for c in ("start", "length", "period")),
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def compress_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as sixteen bytes, with its squared error and that of all vectors of its label."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
+    codes, books = vector_codes.compress(vectors, parts=16, entries=64, rounds=2, scale=256)
+    digits = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    salts = 32  # a common label meets its total in many tasks
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    totals = totals.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = F.col("label").eqNullSafe(F.col("of")) & (F.pmod(F.hash("vec_id"), F.lit(salts)) == F.col("slot"))
+    return codes.join(totals, same).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(digits), 256).alias("codebooks_sha256"),
+    )
+
+
+def drop_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that at least ten documents have, as a digest."""
+    documents = _documents(spark, sf_dir, "doc_id", "text")
+    cleaned = line_dedup.drop_lines(documents, line_dedup.shared_lines(documents, min_documents=10))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
