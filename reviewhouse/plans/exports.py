@@ -16,6 +16,8 @@ from reviewhouse.sinks.staging import read_staged_csv, stage_csv_gzip
 from reviewhouse.sinks.writers import read_table
 
 MONTH = "review_month"
+#: Fewest files of a bulk-load staging folder, for the loader to copy side by side.
+LEAST_PARTS = 8
 
 
 def with_review_month(reviews: DataFrame) -> DataFrame:
@@ -78,10 +80,13 @@ def stage_reviews_gzip_csv(
 ) -> DataFrame:
     """Stage the loaded reviews as gzip CSV parts for a bulk loader; return them read back.
 
-    The parts follow the splits of the scan; ``parts`` spreads a small input over more files.
+    The parts follow the splits of the scan, so a large table is not shuffled.  One with fewer than
+    ``LEAST_PARTS`` splits is spread over that many files; ``parts`` sets another number.
     """
     folder = folder or new_run_dir(spark, "review-staging")
     reviews = loaded(spark, tables_dir, "reviews")
+    if parts is None and reviews.rdd.getNumPartitions() < LEAST_PARTS:
+        parts = LEAST_PARTS
     stage_csv_gzip(reviews, folder, parts=parts)
     return read_staged_csv(spark, folder, reviews.schema)
 

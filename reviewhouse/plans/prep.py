@@ -16,7 +16,8 @@ from reviewhouse.operators.checkins import count_checkins
 from reviewhouse.operators.numbering import number_rows
 from reviewhouse.operators.tokenize import tokenize
 from reviewhouse.plans.analytics import COUNT_CHECKINS_FROM_LOG_SQL
-from reviewhouse.session import new_run_dir
+from reviewhouse.plans.loads import shape_review_sentiment
+from reviewhouse.session import new_run_dir, path_exists
 from reviewhouse.sinks.staging import read_staged_csv, stage_csv_gzip
 from reviewhouse.sources.readers import read_json
 from reviewhouse.sources.tables import tables
@@ -89,6 +90,16 @@ def count_checkins_from_log(spark: SparkSession, tables_dir: str, folder: str |
     return read_json(spark, folder, schema="business_id string, week bigint, day string, checkins bigint")
 
 
+def _sent_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL review ids with a text, each with its latest-dated one."""
+    reviews = tables(tables_dir).read(spark, "reviews")
+    return (
+        reviews.where(F.col("review_id").isNotNull() & F.col("text").isNotNull())
+        .groupBy("review_id")
+        .agg(F.max(F.struct("date", "text")).getField("text").alias("text"))
+    )
+
+
 def number_review_lines(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Number the reviews sent to the scorer 1..n and export the line index and the text.
 
@@ -98,18 +109,43 @@ def number_review_lines(spark: SparkSession, tables_dir: str, folder: str | None
     with ids exactly as they are.
     """
     folder = folder or new_run_dir(spark, "review-lines")
-    reviews = tables(tables_dir).read(spark, "reviews")
-    sent = (
-        reviews.where(F.col("review_id").isNotNull() & F.col("text").isNotNull())
-        .groupBy("review_id")
-        .agg(F.max(F.struct("date", "text")).getField("text").alias("text"))
-    )
-    numbered = number_rows(sent, "n").withColumn("line", F.col("n").cast("string")).drop("n")
+    numbered = number_rows(_sent_reviews(spark, tables_dir), "n").withColumn("line", F.col("n").cast("string")).drop("n")
     numbered.select("review_id", "line").write.mode("overwrite").csv(f"{folder}/index", **_EXACT_CSV)
     stage_csv_gzip(numbered.select("line", "text"), f"{folder}/text")
     return numbered.select("review_id", "line")
 
 
+def _last_number(lines: DataFrame) -> int:
+    """The largest line number: text of 1 to 18 digits without surrounding white space; 0 if there is none."""
+    digits = F.regexp_extract(lines.columns[0], r"^\s*([0-9]{1,18})\s*\z", 1)
+    return lines.agg(F.max(digits.try_cast("bigint"))).first()[0] or 0
+
+
+def queue_unscored_reviews(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Give every review that has no sentiment yet a line number that was never used.
+
+    Reviews whose line met no score wait again.  New numbers follow the largest one in the line
+    index or the scores.  They are added to the stored index ``<folder>/index`` (headerless CSV
+    ``review id, line``), which starts as a copy of the given one and keeps its lines.  The texts go to
+    ``<folder>/text`` (gzip CSV ``line, text``).  Returns the new lines.
+    """
+    folder = folder or new_run_dir(spark, "review-queue")
+    ts = tables(tables_dir)
+    if path_exists(spark, f"{folder}/index/_SUCCESS"):
+        index = spark.read.schema("_c0 string, _c1 string").csv(f"{folder}/index", **_EXACT_CSV)
+    else:
+        index = ts.read(spark, "review_lines").select("_c0", "_c1")
+        index.write.mode("overwrite").csv(f"{folder}/index", **_EXACT_CSV)
+    scores = ts.read(spark, "review_scores")
+    scored = shape_review_sentiment(index, scores).where(F.col("sentiment").isNotNull()).select("review_id")
+    waiting = _sent_reviews(spark, tables_dir).join(scored, "review_id", "left_anti")
+    used = max(_last_number(index.select("_c1")), _last_number(scores.select("line")))
+    numbered = number_rows(waiting, "n").withColumn("line", (F.col("n") + used).cast("string"))
+    stage_csv_gzip(numbered.select("line", "text"), f"{folder}/text")
+    numbered.select("review_id", "line").write.mode("append").csv(f"{folder}/index", **_EXACT_CSV)
+    return numbered.select("review_id", "line")
+
+
 def scorer_text(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``line, text`` export written by :func:`number_review_lines`."""
     return read_staged_csv(spark, f"{folder}/text", schema="line string, text string")

@@ -174,3 +174,10 @@ def test_misra_gries_bounds_hold_for_any_split(spark, values, parts, counters):
 def test_numbering_with_empty_partitions(spark, n, parts):
     df = spark.range(0, n, 1, parts)
     assert sorted(r.n for r in number_rows(df, "n").collect()) == list(range(1, n + 1))
+
+
+def test_small_tables_are_staged_in_several_files(spark, sf001, scratch):
+    from reviewhouse.session import child_names
+
+    exports.stage_reviews_gzip_csv(spark, sf001, scratch)
+    assert sum(name.endswith(".csv.gz") for name in child_names(spark, scratch)) > 1

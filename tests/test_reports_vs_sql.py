@@ -10,6 +10,7 @@ from reviewhouse.plans import exports as X
 from reviewhouse.plans import prep as P
 from reviewhouse.plans import transforms as T
 from reviewhouse.plans import loads as L
+from reviewhouse.plans import scorecards as S
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -60,6 +61,9 @@ CASES = [
     ("declared_schema_scan", T.declared_schema_scan, T.DECLARED_SCHEMA_SCAN_SQL),
     ("schema_transform_reviews", T.schema_transform_reviews, T.SCHEMA_TRANSFORM_REVIEWS_SQL),
     ("schema_transform_businesses", T.schema_transform_businesses, T.SCHEMA_TRANSFORM_BUSINESSES_SQL),
+    ("business_rating_trend", S.business_rating_trend, S.BUSINESS_RATING_TREND_SQL),
+    ("business_scorecard", S.business_scorecard, S.BUSINESS_SCORECARD_SQL),
+    ("word_star_ratings", S.word_star_ratings, S.WORD_STAR_RATINGS_SQL),
     ("sql_transform", T.sql_transform_reviews, T.SQL_TRANSFORM_SQL),
 ]
 
