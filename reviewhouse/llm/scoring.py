@@ -1,23 +1,26 @@
 """Score texts with a context-tree weighting model of the corpus, next to a word-frequency base.
 
-Texts are sequences of lower-case words with an end.  A word is a sequence of bytes closed by
-a space; each byte is eight binary decisions, and each decision has a tree of contexts: the
-bytes before it in the word, from none up to ``DEPTH``.  Every node estimates its decision from
-its own counts (Krichevsky-Trofimov), and context-tree weighting mixes the nodes along a path by
-how well each has coded the corpus.  A word seen before also has its own count; a discount from
-all such counts is what the trees share out among words, new ones included.  That is why the
-trees learn from each distinct word once.  Whether a text goes on or ends after a word is one more
-decision.  The score is the log10 probability of the whole text.
-
-Since contexts stay within a word, equal words cost the same.  Each batch of documents is
-reduced to its distinct words; these are counted over the corpus, scored once, and joined back.
-A null or empty text is an end alone.  Without training texts, every decision is a coin toss.
+A text is a sequence of bytes, with A-Z in lower case, and an end.  Each byte is eight binary
+decisions.  Every decision has a tree of contexts: the bytes before it, from none up to ``DEPTH``,
+across words; what comes before the text counts as ends.  Every node estimates the decision from its
+own counts (Krichevsky-Trofimov), and context-tree weighting mixes the nodes along a path by how
+well each has coded the corpus.  Where the corpus lacks a context, the longest one that it has
+takes its place.  The score is the log10 probability of the whole text with its end.
+
+An event is a byte with its context.  Each batch of texts is reduced to its distinct events, which
+are dealt out by their two nearest context bytes.  So whole subtrees meet in one place: there the
+events of all batches are counted, every one of them, and get their costs.  Only the sums for
+contexts of one byte, at most 65,280, pass through the driver, which mixes the top of the trees.
+Costs go back to the batches, and these to their texts.  Words take the same way for their counts.
+
+Words are told apart by 63-bit fingerprints.  A null or empty text is an end alone.  Without
+training texts, every decision is a coin toss.  Rows that share an id are separate texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,264 +29,306 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.arrowtext import slices, text_bytes
-from reviewhouse.llm.shingles import _LOWER, mix, words
 from reviewhouse.llm.repeats import Fingerprints
-from reviewhouse.llm.stored import stored
+from reviewhouse.llm.shingles import _LOWER, mix, words
+from reviewhouse.llm.stored import release, stored
 
 #: Bytes of context.
-DEPTH = 5
-#: Events (context and byte) that a depth may keep: the bound on the model every task holds.
-EVENTS = 1 << 17
-#: Taken from the count of each known word, for the context trees to share out among all words.
-DISCOUNT = 0.75
-_CLOSE = 32
+DEPTH = 6
+#: Places that events are dealt out to, and as many for words.
+PLACES = 2048
+#: Entries that a place gathers before it sums equal ones.
+GATHERED = 1 << 22
+_END = 255  # no UTF-8 text holds this byte
+_TEXTS = 2 * PLACES  # texts come after what their batch looked up
+_BYTE, _ONE = np.uint64(255), np.uint64(1)
+_ROW = "batch long, place int, keys binary, numbers binary, docs array<long>"
+_NAMES = ["batch", "place", "keys", "numbers", "docs"]
+
+
+def events(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The events of all texts, each text's end included, and the offsets of the texts among them.
+
+    The byte takes the lowest eight bits, and the bytes before it those above, nearest lowest.
+    """
+    size = np.diff(offsets)
+    start = np.concatenate([[0], np.cumsum(size + DEPTH + 1)])
+    place = np.arange(len(data)) + np.repeat(start[:-1] - offsets[:-1] + DEPTH, size)
+    spread = np.full(start[-1], _END, np.uint64)
+    spread[place] = data
+    event = spread.copy()
+    for d in range(1, DEPTH + 1):
+        event[d:] |= spread[:-d] << np.uint64(8 * d)
+    inside = np.ones(len(event), bool)
+    inside[(start[:-1, None] + np.arange(DEPTH)).ravel()] = False
+    return event[inside], np.concatenate([[0], np.cumsum(size + 1)])
+
+
+def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and their sums."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.add.reduceat(times[order], first) if len(first) else times
+
+
+def _tally(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of less than 64 bits, with one more bit for training, and their numbers."""
+    marked = np.sort(keys << _ONE | train.astype(np.uint64))
+    first = np.flatnonzero(np.concatenate([[True], marked[1:] != marked[:-1]])[: len(marked)])
+    return marked[first], np.diff(np.append(first, len(marked)))
+
+
+def _word_prints(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    start, end, first = words(offsets, data)
+    return Fingerprints(data).of(start, end) >> _ONE, first
+
+
+def _arrays(table: pa.RecordBatch, row: int, *kinds: type) -> list[np.ndarray]:
+    return [np.frombuffer(table.column(2 + i)[row].as_buffer(), kind) for i, kind in enumerate(kinds)]
+
+
+def _record(batch: int, place: int, keys: np.ndarray, numbers: np.ndarray, docs: pa.Array | None = None) -> tuple:
+    return batch, place, keys.tobytes(), numbers.tobytes(), docs
+
+
+def _records(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=_NAMES)
 
 
 def _inventory(texts: DataFrame) -> DataFrame:
-    """Rows of two kinds: a batch's distinct words with their training counts, and its documents."""
-    names = ["batch", "place", "word", "times", "docs", "train", "ends", "places", "counts"]
+    """Each batch's distinct events and words with their training numbers, by place, and its texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(filter(len, batches)):
-            key = (TaskContext.get().partitionId() << 20) + number
-            train = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            prints, spelled, rows, tallies, before = [], [], [], [], 0
+            key = (TaskContext.get().partitionId() << 24) + number
+            tallies = [[], []]
             for part in slices(batch, 1):
                 offsets, data = text_bytes(part.column(1))
                 data = _LOWER[data]
-                start, end, first = words(offsets, data)
-                row = np.repeat(np.arange(len(part)), np.diff(first))
-                own, at, which = np.unique(Fingerprints(data).of(start, end), return_index=True, return_inverse=True)
-                pairs, times = np.unique(row * (len(own) + 1) + which, return_counts=True)
-                raw = data.tobytes()
-                spelled += [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())]
-                tally = (pairs // (len(own) + 1) + before, pairs % (len(own) + 1) + sum(map(len, prints)), times)
-                tallies.append([x.astype(np.int32) for x in tally])
-                prints.append(own)
-                before += len(part)
-            _, at, merged = np.unique(np.concatenate(prints), return_index=True, return_inverse=True)
-            rows, places, times = map(np.concatenate, zip(*tallies))
-            places = merged[places]
-            learnt = np.bincount(places, times * train[rows], minlength=len(at)).astype(np.int64)
-            n = len(at)
-            none = lambda kind, size=n: pa.nulls(size, kind)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, key)), pa.array(np.arange(n, dtype=np.int32)), pa.array([spelled[i] for i in at], pa.binary()), pa.array(learnt)]
-                + [none(pa.binary())] * 5, names=names)
-            ends = np.searchsorted(rows, np.arange(len(batch)), side="right")
-            blobs = [batch.column(0).to_numpy(), train, ends, places.astype(np.int32), times.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key]), none(pa.int32(), 1), none(pa.binary(), 1), none(pa.int64(), 1)]
-                + [pa.array([b.tobytes()], pa.binary()) for b in blobs], names=names)
-
-    schema = "batch long, place int, word binary, times long, docs binary, train binary, ends binary, places binary, counts binary"
-    return stored(texts.mapInArrow(run, schema), "words")
-
-
-def events(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and event of each byte of words and of their closing space.
-
-    An event holds the byte in its lowest eight bits, and above it the bytes before it in the
-    word, nearest lowest, with a space for the word's start.
-    """
-    offsets, data = text_bytes(column)
-    size = np.diff(offsets) + 1
-    row = np.repeat(np.arange(len(size)), size)
-    at = np.arange(len(row)) - (np.cumsum(size) - size)[row]
-    closed = np.full(len(row), _CLOSE, np.uint64)
-    closed[at < size[row] - 1] = data
-    event = closed.copy()
-    for d in range(1, DEPTH + 1):
-        before = np.zeros(len(row), np.uint64)
-        before[d:] = closed[:-d] if d < len(row) else 0
-        before[at == d - 1] = _CLOSE
-        before[at < d - 1] = 0
-        event |= before << np.uint64(8 * d)
-    return row, event
-
-
-def _event_counts(counted: DataFrame, places: int) -> DataFrame:
-    """Corpus counts of events at every depth, as (depth, event, times); those without context come in parts."""
-    masks = [np.uint64((1 << 8 * (d + 1)) - 1) for d in range(DEPTH + 1)]
-
-    def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-        return keys[first], np.add.reduceat(times[order], first) if len(first) else times
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            event = events(batch.column(0))[1]
-            found = summed(event, np.ones(len(event), np.int64))
-            keys, times = summed(np.concatenate([keys, found[0]]), np.concatenate([times, found[1]]))
-        place = (mix(keys & masks[1]) % np.uint64(places)).astype(np.int32)
-        order = np.argsort(place, kind="stable")
-        for cut in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
-            if len(cut):
-                blobs = [pa.array([x[cut].tobytes()], pa.binary()) for x in (keys, times)]
-                yield pa.RecordBatch.from_arrays([pa.array([int(place[cut[0]])], pa.int32()), *blobs], names=["place", "keys", "times"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            blobs = [batch.column(i).to_pylist() for i in (1, 2)]
-            more = [np.frombuffer(b"".join(b), k) for b, k in zip(blobs, (np.uint64, np.int64))]
-            keys, times = summed(np.concatenate([keys, more[0]]), np.concatenate([times, more[1]]))
-        for d, mask in enumerate(masks):  # all events with the same nearest byte are here; depth 0 is summed later
-            k, t = summed(keys & mask, times)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), d, np.int32)), pa.array(k.view(np.int64)), pa.array(t)], names=["depth", "event", "times"])
+                train = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
+                for kind, (found, first) in enumerate((events(offsets, data), _word_prints(offsets, data))):
+                    tallies[kind].append(_tally(found, np.repeat(train, np.diff(first))))
+                yield _records([_record(key, _TEXTS, offsets, data, part.column(0).to_pylist())])
+            for kind, tally in enumerate(tallies):
+                marked, times = map(np.concatenate, zip(*tally))
+                keys, learnt = summed(marked >> _ONE, times * (marked & _ONE).astype(np.int64))
+                near = keys >> np.uint64(8) & np.uint64(0xFFFF) if kind == 0 else keys
+                place = (mix(near) % np.uint64(PLACES)).astype(np.int32) + kind * PLACES
+                order = np.argsort(place, kind="stable")
+                cuts = np.flatnonzero(np.diff(place[order])) + 1
+                if len(order):
+                    yield _records([_record(key, int(place[c[0]]), keys[c], learnt[c]) for c in np.split(order, cuts)])
+
+    return stored(texts.mapInArrow(run, _ROW), "events")
 
-    dealt = counted.filter("times > 0").select("word", "times").mapInArrow(count, "place int, keys binary, times binary")
-    merged = stored(dealt.repartition(places, "place").mapInArrow(merge, "depth int, event long, times long"), "events")
-    return merged
 
+_HALVES = np.concatenate([[0], np.cumsum(np.log(np.arange(1 << 12) + 0.5))])
+_WHOLES = np.concatenate([[0], np.cumsum(np.log(np.arange(1 << 12) + 1.0))])
 
-def _model(counts: DataFrame) -> ContextTrees:
-    """Context trees from each depth's most frequent events; the others are left to shorter contexts."""
-    kept = []
-    for d in range(DEPTH + 1):
-        own = counts.filter(F.col("depth") == d).groupBy("event").agg(F.sum("times").alias("times"))
-        table = own.orderBy(F.desc("times"), "event").limit(EVENTS).toArrow()
-        kept.append((table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()))
-    return ContextTrees.of(kept)
+
+def _log_rising(n: np.ndarray, start: float, table: np.ndarray) -> np.ndarray:
+    """Log of start * (start + 1) * ... with n factors: from a table, or by Stirling's series."""
+    out = table[np.minimum(n, len(table) - 1).astype(np.int64)]
+    large = np.flatnonzero(n >= len(table))
+    x = n[large] + start
+    base = 0.5 * np.log(np.pi) if start == 0.5 else 0.0
+    out[large] = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - base
+    return out
 
 
 def _log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that Krichevsky-Trofimov coding gives to so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series, after moving small arguments up by eight."""
-    shift = np.log(np.prod([x + i for i in range(8)], axis=0)) if np.ndim(x) == 0 else sum(np.log(x + i) for i in range(8))
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-@dataclass
-class ContextTrees:
-    """For each depth the binary nodes (context, bits so far) and the mixed chance of a one there."""
-
-    nodes: list[np.ndarray]
-    chances: list[np.ndarray]
-
-    @classmethod
-    def of(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
-        """``counts``: events and their numbers for each depth, from no context on."""
-        nodes, zeros, ones = [], [], []
-        for event, times in counts:
-            keys, bits = binary(event)
-            all_keys, which = np.unique(keys.ravel(), return_inverse=True)
-            one = np.bincount(which, (bits * times).ravel(), minlength=len(all_keys))
-            nodes.append(all_keys)
-            ones.append(one)
-            zeros.append(np.bincount(which, np.broadcast_to(times, bits.shape).ravel(), minlength=len(all_keys)) - one)
-        parents, weighted, stop = [None], [None] * len(nodes), [None] * len(nodes)
-        for d in range(1, len(nodes)):
-            up = (nodes[d] & np.uint64((1 << 8 * d) - 1)) | (nodes[d] >> np.uint64(56) << np.uint64(56))
-            parents.append(np.searchsorted(nodes[d - 1], up))
-        for d in reversed(range(len(nodes))):
-            own = _log_block(zeros[d], ones[d])
-            below, left = np.zeros(len(own)), [zeros[d].copy(), ones[d].copy()]
-            if d + 1 < len(nodes):
-                p = parents[d + 1]
-                below = np.bincount(p, weighted[d + 1], minlength=len(own))
-                left = [n - np.bincount(p, m, minlength=len(own)) for n, m in zip(left, (zeros[d + 1], ones[d + 1]))]
-                deeper = below + _log_block(*(np.maximum(0, n) for n in left))
-                has = np.bincount(p, minlength=len(own)) > 0
-                weighted[d] = np.where(has, np.logaddexp(own, deeper) - np.log(2), own)
-                stop[d] = np.where(has, np.exp(np.minimum(0, own - np.log(2) - weighted[d])), 1.0)
-            else:
-                weighted[d], stop[d] = own, np.ones(len(own))
-        chances, mixed, rest = [], None, None
-        for d in range(len(nodes)):
-            one = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
-            so_far = np.zeros(len(one)) if d == 0 else mixed[parents[d]]
-            share = np.ones(len(one)) if d == 0 else rest[parents[d]]
-            chances.append((so_far + share * one).astype(np.float32))
-            mixed, rest = so_far + share * stop[d] * one, share * (1 - stop[d])
-        return cls(nodes, chances)
-
-    def cost(self, event: np.ndarray) -> np.ndarray:
-        """Log10 probability of each event's byte after its context."""
-        total = np.zeros(len(event))
-        keys, bits = binary(event)
-        for key, bit in zip(keys, bits):
-            chance, open_ = np.full(len(event), 0.5), np.arange(len(event))
-            for d in reversed(range(len(self.nodes))):
-                if not len(open_) or not len(self.nodes[d]):
+    return _log_rising(zeros, 0.5, _HALVES) + _log_rising(ones, 0.5, _HALVES) - _log_rising(zeros + ones, 1.0, _WHOLES)
+
+
+class Level:
+    """The nodes of one context length: context and bits so far, their counts and their weights."""
+
+    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
+        self.nodes, self.zeros, self.ones = nodes, zeros, ones
+        own = _log_block(zeros, ones)
+        if below is None:
+            self.weighted, self.stop = own, np.ones(len(own))
+        else:
+            self.weighted = np.logaddexp(own, below) - np.log(2)
+            self.stop = np.exp(np.minimum(0, own - np.log(2) - self.weighted))
+
+    def shorten(self, depth: int) -> tuple[np.ndarray, ...]:
+        """Contexts cut to ``depth`` bytes: nodes, zeros, ones and the joint weight of what lies below."""
+        mask = np.uint64((0xFF << 56) | ((1 << 8 * (depth + 1)) - 256))
+        nodes, self.parent = np.unique(self.nodes & mask, return_inverse=True)
+        return nodes, *(np.bincount(self.parent, x, len(nodes)) for x in (self.zeros, self.ones, self.weighted))
+
+    def mix(self, above: tuple[np.ndarray, ...] | None) -> tuple[np.ndarray, ...]:
+        """Chance of a one if this is the longest known context; what is settled; the share left for longer ones."""
+        one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        if above is None:
+            return one, self.stop * one, 1 - self.stop
+        chance, settled, share = (x[self.parent] for x in above)
+        known = self.zeros + self.ones > 0
+        return (
+            np.where(known, settled + share * one, chance),
+            settled + share * self.stop * one,
+            share * (1 - self.stop),
+        )
+
+
+def _decision(keys: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """The node of each event's bit i, with the bits before it led by a one in the top byte, and the bit."""
+    byte = keys & _BYTE
+    node = (keys & ~_BYTE) | ((byte | np.uint64(256)) >> np.uint64(8 - i)) << np.uint64(56)
+    return node, (byte >> np.uint64(7 - i) & _ONE).astype(np.int64)
+
+
+def _subtrees(keys: np.ndarray, times: np.ndarray, i: int) -> tuple[list[Level], np.ndarray, np.ndarray, tuple]:
+    """Levels from ``DEPTH`` down to two bytes for bit i, each event's node and bit, and the sums above."""
+    node, bit = _decision(keys, i)
+    nodes, at = np.unique(node, return_inverse=True)
+    ones = np.bincount(at, times * bit, len(nodes))
+    levels = [Level(nodes, np.bincount(at, times, len(nodes)) - ones, ones, None)]
+    for depth in range(DEPTH - 1, 1, -1):
+        levels.append(Level(*levels[-1].shorten(depth)))
+    return levels, at, bit, levels[-1].shorten(1)
+
+
+def costs(keys: np.ndarray, times: np.ndarray, top: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Log10 probability of each event's byte; ``top`` has the nodes of one byte and their mixture."""
+    total = np.zeros(len(keys))
+    for i in range(8):
+        levels, at, bit, (above, *_) = _subtrees(keys, times, i)
+        mixed = tuple(x[np.searchsorted(top[0], above)] for x in top[1:])
+        for level in reversed(levels):
+            mixed = level.mix(mixed)
+        chance = mixed[0][at]
+        total += np.log10(np.where(bit, chance, 1 - chance))
+    return total
+
+
+def _by_place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[pa.RecordBatch, int]]]]:
+    """Rows in groups of equal places; they come sorted."""
+    rows = ((batch.column(1)[r].as_py(), batch, r) for batch in batches for r in range(len(batch)))
+    for place, group in groupby(rows, key=lambda row: row[0]):
+        yield place, ((batch, r) for _, batch, r in group)
+
+
+def _count(found: DataFrame) -> DataFrame:
+    """One row per place: all its keys with their numbers in the training texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, rows in _by_place(batches):
+            held, waiting = [], 0
+            for batch, r in rows:
+                held.append(_arrays(batch, r, np.uint64, np.int64))
+                waiting += len(held[-1][0])
+                if waiting > GATHERED:
+                    held = [summed(*map(np.concatenate, zip(*held)))]
+                    waiting = 0
+            yield _records([_record(-1, place, *summed(*map(np.concatenate, zip(*held))))])
+
+    asked = found.filter(F.col("place") < _TEXTS)
+    return stored(asked.repartition("place").sortWithinPartitions("place").mapInArrow(run, _ROW), "event-counts")
+
+
+def _top(counts: DataFrame) -> tuple[np.ndarray, ...]:
+    """The nodes of one context byte and their mixture with those of none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in range(len(batch)):
+                keys, times = _arrays(batch, r, np.uint64, np.int64)
+                for i in range(8):
+                    nodes, *sums = _subtrees(keys, times, i)[-1]
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), *map(pa.array, sums)], names=["node", "zeros", "ones", "below"])
+
+    parts = counts.filter(F.col("place") < PLACES).mapInArrow(run, "node long, zeros double, ones double, below double")
+    sums = parts.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
+    nodes, zeros, ones, below = (sums.column(i).to_numpy() for i in range(4))
+    order = np.argsort(nodes.view(np.uint64))
+    single = Level(nodes.view(np.uint64)[order], zeros[order], ones[order], below[order])
+    return single.nodes, *single.mix(Level(*single.shorten(0)).mix(None))
+
+
+def _answer(found: DataFrame, counts: DataFrame, top: tuple[np.ndarray, ...]) -> DataFrame:
+    """For each batch and place the keys asked for, with the cost of events and the count of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, rows in _by_place(batches):
+            for n, (batch, r) in enumerate(rows):
+                keys, times = _arrays(batch, r, np.uint64, np.int64)
+                if n == 0:  # the counts come first
+                    known, value = keys, costs(keys, times, top) if place < PLACES else times.astype(float)
+                else:
+                    yield _records([_record(batch.column(0)[r].as_py(), place, keys, value[np.searchsorted(known, keys)])])
+
+    asked = found.filter(F.col("place") < _TEXTS).union(counts)
+    return asked.repartition("place").sortWithinPartitions("place", "batch").mapInArrow(run, _ROW)
+
+
+def _apply(answered: DataFrame, schema: str, rate: Callable[..., list[np.ndarray]]) -> DataFrame:
+    """Give the texts of each batch what their events and words were answered."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owner, answers, tables = None, ([], []), None
+        for batch in batches:
+            for r in range(len(batch)):
+                if batch.column(0)[r].as_py() != owner:
+                    owner, answers, tables = batch.column(0)[r].as_py(), ([], []), None
+                place = batch.column(1)[r].as_py()
+                if place < _TEXTS:
+                    answers[place // PLACES].append([x.copy() for x in _arrays(batch, r, np.uint64, np.float64)])
                     continue
-                k = key[open_] & np.uint64((1 << 8 * (d + 1)) - 1) | (key[open_] >> np.uint64(56) << np.uint64(56))
-                at = np.minimum(np.searchsorted(self.nodes[d], k), len(self.nodes[d]) - 1)
-                hit = self.nodes[d][at] == k
-                chance[open_[hit]] = self.chances[d][at[hit]]
-                open_ = open_[~hit]
-            total += np.log10(np.where(bit, chance, 1 - chance))
-        return total
+                if tables is None:
+                    tables = []
+                    for kind in answers:
+                        keys, value = map(np.concatenate, zip(*kind)) if kind else (np.zeros(0, np.uint64), np.zeros(0))
+                        order = np.argsort(keys)
+                        tables.append((keys[order], value[order]))
+                offsets, data = _arrays(batch, r, np.int64, np.uint8)
+                results = rate(offsets, data, *tables)
+                docs = pa.array(batch.column(4)[r].as_py(), pa.int64())
+                yield pa.RecordBatch.from_arrays([docs, *map(pa.array, results)], names=names)
 
+    return answered.repartition("batch").sortWithinPartitions("batch", "place").mapInArrow(run, schema)
 
-def binary(event: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eight decisions of each event: a key of context and bits so far, and the bit.
 
-    The context stays in bits 8 to 47; the bits so far, led by a one, take the top byte.
-    """
-    byte, context = event & np.uint64(255), event & ~np.uint64(255)
-    keys = [context | ((byte | np.uint64(256)) >> np.uint64(8 - i)) << np.uint64(56) for i in range(8)]
-    return np.stack(keys), np.stack([(byte >> np.uint64(7 - i)) & np.uint64(1) for i in range(8)]).astype(np.int64)
+def _per_text(value: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.bincount(np.repeat(np.arange(len(first) - 1), np.diff(first)), value, len(first) - 1)
 
 
 def score(df: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score all texts with a model learnt from those where the boolean column ``train`` is true.
 
-    Returns the id, n_tokens, n_known, train_tokens, base_score and score.
+    Returns the id, n_tokens, n_known, train_tokens, base_score and score, and no other column.
     """
     texts = df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    places = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    found = _inventory(texts)
-    own = found.filter("word is not null").select("batch", "place", "word", "times")
-    counted = stored(own.groupBy("word").agg(F.sum("times").alias("times")), "vocabulary")
-    tokens, kinds = counted.agg(F.sum("times"), F.count_if(F.col("times") > 0)).first()
     learnt = texts.filter("train").count()
-    tokens, kinds = (tokens or 0) + learnt, kinds + (learnt > 0)
-    trees = _model(_event_counts(counted, places))
-    ending = (learnt + 0.5) / (tokens + 1)
-    seen, spare = tokens - learnt, DISCOUNT * (kinds - (learnt > 0))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for part in slices(batch, 0):
-                row, event = events(part.column(0))
-                kind, which = np.unique(event, return_inverse=True)
-                cost = np.bincount(row, trees.cost(kind)[which], minlength=len(part))
-                if seen:  # the whole word is the longest context of all
-                    own = np.maximum(part.column(1).to_numpy() - DISCOUNT, 0)
-                    with np.errstate(divide="ignore"):
-                        cost = np.logaddexp(np.log(own), np.log(spare) + cost * np.log(10)) / np.log(10) - np.log10(seen)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cost)], names=["word", "times", "cost"])
-
-    rated = stored(counted.mapInArrow(rate, "word binary, times long, cost double"), "rated")
-    priced = own.select("batch", "place", "word").join(rated, "word").select(F.col("batch").alias("owner"), "place", "times", "cost")
-    names = [doc_id, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    found = _inventory(texts)
+    counts = _count(found)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = [_arrays(batch, r, np.uint64, np.int64)[1] for r in range(len(batch))]
+            yield pa.RecordBatch.from_arrays([pa.array([int(t.sum()) for t in times]), pa.array([int((t > 0).sum()) for t in times])], names=["tokens", "kinds"])
+
+    totals = counts.filter(F.col("place") >= PLACES).mapInArrow(sizes, "tokens long, kinds long")
+    tokens, kinds = totals.agg(F.sum("tokens"), F.sum("kinds")).first()
+    tokens, kinds = (tokens or 0) + learnt, (kinds or 0) + (learnt > 0)
     room = tokens + 0.5 * (kinds + 1)
 
-    def add(documents: pa.Table, prices: pa.Table) -> pa.Table:
-        place = prices.column("place").to_numpy()
-        times, cost = np.zeros(len(place)), np.zeros(len(place))
-        times[place], cost[place] = prices.column("times").to_numpy(), prices.column("cost").to_numpy()
-        kinds_of = (("docs", np.int64), ("ends", np.int64), ("places", np.int32), ("counts", np.int32))
-        docs, ends, places, counts = (np.frombuffer(documents.column(c)[0].as_py(), k) for c, k in kinds_of)
-        row = np.repeat(np.arange(len(docs)), np.diff(ends, prepend=0))
-        summed = lambda value: np.bincount(row, counts * value, minlength=len(docs))
-        n = summed(np.ones(len(places)))
-        base = summed(np.log10((times[places] + 0.5) / room)) + np.log10((learnt + 0.5) / room)
-        model = summed(cost[places]) + n * np.log10(1 - ending) + np.log10(ending)
-        known = summed(times[places] > 0) + (learnt > 0)
-        whole = [docs, (n + 1).astype(np.int64), known.astype(np.int64), np.full(len(docs), tokens), base, model]
-        return pa.table(dict(zip(names, map(pa.array, whole))))
-
-    # A group is one batch of documents and its distinct words.
-    documents = found.filter("word is null").select("batch", "docs", "ends", "places", "counts")
+    def rate(offsets: np.ndarray, data: np.ndarray, byte_costs: tuple, word_counts: tuple) -> list[np.ndarray]:
+        event, first = events(offsets, data)
+        model = _per_text(byte_costs[1][np.searchsorted(byte_costs[0], event)], first)
+        prints, first = _word_prints(offsets, data)
+        times = word_counts[1][np.searchsorted(word_counts[0], prints)]
+        n = np.diff(first).astype(np.int64) + 1
+        known = _per_text(times > 0, first).astype(np.int64) + (learnt > 0)
+        base = _per_text(np.log10((times + 0.5) / room), first) + np.log10((learnt + 0.5) / room)
+        return [n, known, np.full(len(n), tokens), base, model]
+
+    answers = stored(_answer(found, counts, _top(counts)), "event-costs")
+    release(counts)
     schema = f"{doc_id} long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return documents.groupBy("batch").cogroup(priced.groupBy("owner")).applyInArrow(add, schema)
+    return _apply(answers.union(found.filter(F.col("place") == _TEXTS)), schema, rate)

@@ -1,14 +1,14 @@
-"""Model scores: exact counts and base, a proper distribution, and better held-out scores than the base."""
+"""Model scores equal plain context-tree weighting; counts and base are exact."""
 
 from __future__ import annotations
 
+import functools
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 
 from reviewhouse.llm import scoring
 
@@ -38,14 +38,74 @@ def test_counts_base_and_held_out_scores(spark):
     assert sum(s for s, *_ in held) > sum(b for _, b, _ in held) - spelling
 
 
-def test_chances_of_all_bytes_sum_to_one():
-    column = pa.array([b"abab", b"abc", b"b", b"caab", b""])
-    _, event = scoring.events(column)
-    counts = [np.unique(event & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(scoring.DEPTH + 1)]
-    trees = scoring.ContextTrees.of(counts)
-    for context in {int(e) >> 8 for e in event} | {0x7A7A20}:
-        every = np.array([(context << 8) | b for b in range(256)], np.uint64)
-        assert abs((10 ** trees.cost(every)).sum() - 1) < 1e-5
+def plain_scores(rows: list[tuple]) -> dict[int, float]:
+    """Context-tree weighting with a dictionary of counts for every context and bits so far."""
+    end = (255,)
+
+    def decisions(text):
+        data = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()
+        sequence = end * scoring.DEPTH + tuple(data) + end
+        for at in range(scoring.DEPTH, len(sequence)):
+            bits = format(sequence[at], "08b")
+            for i in range(8):
+                yield sequence[at - scoring.DEPTH : at], bits[:i], int(bits[i])
+
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for _, text, train in rows:
+        for context, before, bit in decisions(text) if train else ():
+            for d in range(scoring.DEPTH + 1):
+                own = context[scoring.DEPTH - d :]
+                counts[own, before][bit] += 1
+                if d:
+                    longer[own[1:], before].add(own)
+
+    def estimate(zeros, ones):
+        gamma = math.lgamma
+        return gamma(zeros + 0.5) + gamma(ones + 0.5) - gamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weight(context, before):
+        own = estimate(*counts[context, before])
+        if len(context) == scoring.DEPTH:
+            return own
+        return float(np.logaddexp(own, sum(weight(c, before) for c in longer[context, before]))) - math.log(2)
+
+    def chance(context, before):
+        settled, share, result = 0.0, 1.0, 0.5
+        for d in range(scoring.DEPTH + 1):
+            node = context[scoring.DEPTH - d :], before
+            if node not in counts:
+                break
+            zeros, ones = counts[node]
+            one = (ones + 0.5) / (zeros + ones + 1)
+            result = settled + share * one
+            stop = math.exp(estimate(zeros, ones) - math.log(2) - weight(*node)) if d < scoring.DEPTH else 1
+            settled, share = settled + share * stop * one, share * (1 - stop)
+        return result
+
+    def cost(context, before, bit):
+        one = chance(context, before)
+        return math.log10(one if bit else 1 - one)
+
+    return {i: sum(cost(*d) for d in decisions(text)) for i, text, _ in rows}
+
+
+def test_scores_equal_plain_context_trees(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "GATHERED", 5)
+    rng = random.Random(6)
+    text = lambda: " ".join("".join(rng.choices(["th", "e", "in", "é", "A", "\n"], k=3)) for _ in range(rng.randrange(12)))
+    rows = [(i, text(), i % 4 > 0) for i in range(60)] + [(60, None, True), (61, "", False), (62, "zzz 日本", False), (63, "the " * 300, True)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(3)
+    found = {r.doc_id: r.score for r in scoring.score(df, "train").collect()}
+    expected = plain_scores(rows)
+    assert found.keys() == expected.keys()
+    assert all(abs(found[i] - expected[i]) < 1e-6 * max(1, -expected[i]) for i in expected)
+
+
+def test_repeated_ids_and_null_ids(spark):
+    rows = [(1, "a b", True, 7.0), (1, "a b", True, 7.0), (1, "other", False, 7.0), (None, "a", True, 7.0)]
+    found = scoring.score(spark.createDataFrame(rows, "doc_id long, text string, train boolean, score double"), "train").collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in found) == [(0, 2, 2), (1, 2, 1), (1, 3, 3), (1, 3, 3)]
 
 
 def test_untrained_and_empty_tables(spark):
