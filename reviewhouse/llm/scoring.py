@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 from reviewhouse.llm.arrowtext import slices, text_bytes
 from reviewhouse.llm.repeats import Fingerprints
 from reviewhouse.llm.shingles import _LOWER, mix, words
-from reviewhouse.llm.stored import release, stored
+from reviewhouse.llm.stored import stored
 
 #: Bytes of context.
 DEPTH = 6
 #: Places that events are dealt out to, and as many for words.
-PLACES = 2048
+PLACES = 512
+#: Text bytes worked on at once.
+SLICE_BYTES = 1 << 19
 #: Entries that a place gathers before it sums equal ones.
 GATHERED = 1 << 22
 _END = 255  # no UTF-8 text holds this byte
@@ -84,12 +86,24 @@ def _word_prints(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.
     return Fingerprints(data).of(start, end) >> _ONE, first
 
 
+def _pack(x: np.ndarray) -> bytes:
+    """Compressed numbers: all first bytes, then all second bytes and so on, which differ little in sorted keys."""
+    planes = np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T)
+    return len(x).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size, wide = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(packed[8:], size * wide, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(wide, size).T).view(kind).reshape(size)
+
+
 def _arrays(table: pa.RecordBatch, row: int, *kinds: type) -> list[np.ndarray]:
-    return [np.frombuffer(table.column(2 + i)[row].as_buffer(), kind) for i, kind in enumerate(kinds)]
+    return [_unpack(table.column(2 + i)[row].as_py(), kind) for i, kind in enumerate(kinds)]
 
 
-def _record(batch: int, place: int, keys: np.ndarray, numbers: np.ndarray, docs: pa.Array | None = None) -> tuple:
-    return batch, place, keys.tobytes(), numbers.tobytes(), docs
+def _record(batch: int, place: int, keys: np.ndarray, numbers: np.ndarray, docs: list | None = None) -> tuple:
+    return batch, place, _pack(keys), _pack(numbers), docs
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
@@ -104,7 +118,7 @@ def _inventory(texts: DataFrame) -> DataFrame:
         for number, batch in enumerate(filter(len, batches)):
             key = (TaskContext.get().partitionId() << 24) + number
             tallies = [[], []]
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, SLICE_BYTES):
                 offsets, data = text_bytes(part.column(1))
                 data = _LOWER[data]
                 train = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
@@ -258,7 +272,7 @@ def _answer(found: DataFrame, counts: DataFrame, top: tuple[np.ndarray, ...]) ->
             for n, (batch, r) in enumerate(rows):
                 keys, times = _arrays(batch, r, np.uint64, np.int64)
                 if n == 0:  # the counts come first
-                    known, value = keys, costs(keys, times, top) if place < PLACES else times.astype(float)
+                    known, value = keys, costs(keys, times, top).astype(np.float32) if place < PLACES else times.astype(float)
                 else:
                     yield _records([_record(batch.column(0)[r].as_py(), place, keys, value[np.searchsorted(known, keys)])])
 
@@ -278,7 +292,8 @@ def _apply(answered: DataFrame, schema: str, rate: Callable[..., list[np.ndarray
                     owner, answers, tables = batch.column(0)[r].as_py(), ([], []), None
                 place = batch.column(1)[r].as_py()
                 if place < _TEXTS:
-                    answers[place // PLACES].append([x.copy() for x in _arrays(batch, r, np.uint64, np.float64)])
+                    kind = place // PLACES
+                    answers[kind].append(_arrays(batch, r, np.uint64, (np.float32, np.float64)[kind]))
                     continue
                 if tables is None:
                     tables = []
@@ -328,7 +343,6 @@ def score(df: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text")
         base = _per_text(np.log10((times + 0.5) / room), first) + np.log10((learnt + 0.5) / room)
         return [n, known, np.full(len(n), tokens), base, model]
 
-    answers = stored(_answer(found, counts, _top(counts)), "event-costs")
-    release(counts)
+    answers = _answer(found, counts, _top(counts))
     schema = f"{doc_id} long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return _apply(answers.union(found.filter(F.col("place") == _TEXTS)), schema, rate)
