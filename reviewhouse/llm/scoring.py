@@ -37,8 +37,8 @@ from reviewhouse.llm.stored import stored
 DEPTH = 6
 #: Places that events are dealt out to, and as many for words.
 PLACES = 512
-#: Text bytes worked on at once.
-SLICE_BYTES = 1 << 19
+#: Text bytes whose events are looked up together, and those worked on at once.
+BATCH_BYTES, SLICE_BYTES = 1 << 24, 1 << 19
 #: Entries that a place gathers before it sums equal ones.
 GATHERED = 1 << 22
 _END = 255  # no UTF-8 text holds this byte
@@ -115,7 +115,8 @@ def _inventory(texts: DataFrame) -> DataFrame:
     """Each batch's distinct events and words with their training numbers, by place, and its texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(filter(len, batches)):
+        whole = (part for batch in batches if len(batch) for part in slices(batch, 1, BATCH_BYTES))
+        for number, batch in enumerate(whole):
             key = (TaskContext.get().partitionId() << 24) + number
             tallies = [[], []]
             for part in slices(batch, 1, SLICE_BYTES):
@@ -335,7 +336,8 @@ def score(df: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text")
 
     def rate(offsets: np.ndarray, data: np.ndarray, byte_costs: tuple, word_counts: tuple) -> list[np.ndarray]:
         event, first = events(offsets, data)
-        model = _per_text(byte_costs[1][np.searchsorted(byte_costs[0], event)], first)
+        event, at = np.unique(event, return_inverse=True)  # a few sorted look-ups instead of one for each byte
+        model = _per_text(byte_costs[1][np.searchsorted(byte_costs[0], event)][at], first)
         prints, first = _word_prints(offsets, data)
         times = word_counts[1][np.searchsorted(word_counts[0], prints)]
         n = np.diff(first).astype(np.int64) + 1
