@@ -38,11 +38,12 @@ DEPTH = 6
 #: Places that events are dealt out to, and as many for words.
 PLACES = 512
 #: Text bytes whose events are looked up together, and those worked on at once.
-BATCH_BYTES, SLICE_BYTES = 1 << 24, 1 << 19
-#: Entries that a place gathers before it sums equal ones.
-GATHERED = 1 << 22
+BATCH_BYTES, SLICE_BYTES = 1 << 25, 1 << 19
+#: Entries that a place, and a batch, gathers before it sums equal ones.
+GATHERED, HELD = 1 << 22, 1 << 20
 _END = 255  # no UTF-8 text holds this byte
-_TEXTS = 2 * PLACES  # texts come after what their batch looked up
+_TEXTS = -1  # the place of texts, which come before what their batch looked up
+_CODEC = pa.Codec("zstd", compression_level=3)
 _BYTE, _ONE = np.uint64(255), np.uint64(1)
 _ROW = "batch long, place int, keys binary, numbers binary, docs array<long>"
 _NAMES = ["batch", "place", "keys", "numbers", "docs"]
@@ -78,7 +79,7 @@ def _tally(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Distinct keys of less than 64 bits, with one more bit for training, and their numbers."""
     marked = np.sort(keys << _ONE | train.astype(np.uint64))
     first = np.flatnonzero(np.concatenate([[True], marked[1:] != marked[:-1]])[: len(marked)])
-    return marked[first], np.diff(np.append(first, len(marked)))
+    return marked[first], np.diff(np.append(first, len(marked))).astype(np.int32)
 
 
 def _word_prints(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,12 +90,12 @@ def _word_prints(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.
 def _pack(x: np.ndarray) -> bytes:
     """Compressed numbers: all first bytes, then all second bytes and so on, which differ little in sorted keys."""
     planes = np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T)
-    return len(x).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return len(x).to_bytes(8, "little") + _CODEC.compress(planes.tobytes(), asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
     size, wide = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
-    planes = pa.decompress(packed[8:], size * wide, codec="zstd", asbytes=True)
+    planes = _CODEC.decompress(packed[8:], size * wide, asbytes=True)
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(wide, size).T).view(kind).reshape(size)
 
 
@@ -111,6 +112,12 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=_NAMES)
 
 
+def _places(keys: np.ndarray, kind: int) -> np.ndarray:
+    """Where events (kind 0) and words (1) are dealt to; events with the same two context bytes stay together."""
+    near = keys if kind else keys >> np.uint64(8) & np.uint64(0xFFFF)
+    return (mix(near) % np.uint64(PLACES)).astype(np.int32) + kind * PLACES
+
+
 def _inventory(texts: DataFrame) -> DataFrame:
     """Each batch's distinct events and words with their training numbers, by place, and its texts."""
 
@@ -118,19 +125,21 @@ def _inventory(texts: DataFrame) -> DataFrame:
         whole = (part for batch in batches if len(batch) for part in slices(batch, 1, BATCH_BYTES))
         for number, batch in enumerate(whole):
             key = (TaskContext.get().partitionId() << 24) + number
-            tallies = [[], []]
+            tallies, waiting = [[], []], 0
             for part in slices(batch, 1, SLICE_BYTES):
                 offsets, data = text_bytes(part.column(1))
                 data = _LOWER[data]
                 train = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
                 for kind, (found, first) in enumerate((events(offsets, data), _word_prints(offsets, data))):
                     tallies[kind].append(_tally(found, np.repeat(train, np.diff(first))))
+                    waiting += len(tallies[kind][-1][0])
+                if waiting > HELD:
+                    tallies, waiting = [[summed(*map(np.concatenate, zip(*tally)))] for tally in tallies], 0
                 yield _records([_record(key, _TEXTS, offsets, data, part.column(0).to_pylist())])
             for kind, tally in enumerate(tallies):
                 marked, times = map(np.concatenate, zip(*tally))
                 keys, learnt = summed(marked >> _ONE, times * (marked & _ONE).astype(np.int64))
-                near = keys >> np.uint64(8) & np.uint64(0xFFFF) if kind == 0 else keys
-                place = (mix(near) % np.uint64(PLACES)).astype(np.int32) + kind * PLACES
+                place = _places(keys, kind)
                 order = np.argsort(place, kind="stable")
                 cuts = np.flatnonzero(np.diff(place[order])) + 1
                 if len(order):
@@ -242,7 +251,7 @@ def _count(found: DataFrame) -> DataFrame:
                     waiting = 0
             yield _records([_record(-1, place, *summed(*map(np.concatenate, zip(*held))))])
 
-    asked = found.filter(F.col("place") < _TEXTS)
+    asked = found.filter(F.col("place") > _TEXTS)
     return stored(asked.repartition("place").sortWithinPartitions("place").mapInArrow(run, _ROW), "event-counts")
 
 
@@ -266,46 +275,63 @@ def _top(counts: DataFrame) -> tuple[np.ndarray, ...]:
 
 
 def _answer(found: DataFrame, counts: DataFrame, top: tuple[np.ndarray, ...]) -> DataFrame:
-    """For each batch and place the keys asked for, with the cost of events and the count of words."""
+    """For each batch and place the cost of its events, or the count of its words, in the order of their keys."""
+    none = np.zeros(0, np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, rows in _by_place(batches):
             for n, (batch, r) in enumerate(rows):
                 keys, times = _arrays(batch, r, np.uint64, np.int64)
                 if n == 0:  # the counts come first
-                    known, value = keys, costs(keys, times, top).astype(np.float32) if place < PLACES else times.astype(float)
-                else:
-                    yield _records([_record(batch.column(0)[r].as_py(), place, keys, value[np.searchsorted(known, keys)])])
+                    known, value = keys, costs(keys, times, top).astype(np.float32) if place < PLACES else times
+                else:  # the batch can list its words again, but sends its events along
+                    answer = value[np.searchsorted(known, keys)]
+                    yield _records([_record(batch.column(0)[r].as_py(), place, keys if place < PLACES else none, answer)])
 
-    asked = found.filter(F.col("place") < _TEXTS).union(counts)
+    asked = found.filter(F.col("place") > _TEXTS).union(counts)
     return asked.repartition("place").sortWithinPartitions("place", "batch").mapInArrow(run, _ROW)
 
 
+def _word_counts(texts: list[tuple], answers: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The count of each word of a batch's texts, from the counts of its distinct words by place."""
+    found = [_word_prints(_unpack(offsets, np.int64), _unpack(data, np.uint8)) for offsets, data, _ in texts]
+    keys, at = np.unique(np.concatenate([prints for prints, _ in found]), return_inverse=True)
+    times = np.zeros(len(keys), np.int64)
+    if answers:
+        times[np.argsort(_places(keys, 1), kind="stable")] = np.concatenate(answers)
+    ends = np.cumsum([len(prints) for prints, _ in found])[:-1]
+    return list(zip(np.split(times[at], ends), [first for _, first in found]))
+
+
 def _apply(answered: DataFrame, schema: str, rate: Callable[..., list[np.ndarray]]) -> DataFrame:
     """Give the texts of each batch what their events and words were answered."""
     names = [field.split()[0] for field in schema.split(", ")]
 
+    def finish(texts: list[tuple], byte_costs: list[tuple], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, value = map(np.concatenate, zip(*byte_costs))
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        for (offsets, data, docs), words_of in zip(texts, _word_counts(texts, counts)):
+            results = rate(_unpack(offsets, np.int64), _unpack(data, np.uint8), keys, value, *words_of)
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), *map(pa.array, results)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, answers, tables = None, ([], []), None
+        owner, held = None, ([], [], [])
         for batch in batches:
             for r in range(len(batch)):
-                if batch.column(0)[r].as_py() != owner:
-                    owner, answers, tables = batch.column(0)[r].as_py(), ([], []), None
-                place = batch.column(1)[r].as_py()
-                if place < _TEXTS:
-                    kind = place // PLACES
-                    answers[kind].append(_arrays(batch, r, np.uint64, (np.float32, np.float64)[kind]))
-                    continue
-                if tables is None:
-                    tables = []
-                    for kind in answers:
-                        keys, value = map(np.concatenate, zip(*kind)) if kind else (np.zeros(0, np.uint64), np.zeros(0))
-                        order = np.argsort(keys)
-                        tables.append((keys[order], value[order]))
-                offsets, data = _arrays(batch, r, np.int64, np.uint8)
-                results = rate(offsets, data, *tables)
-                docs = pa.array(batch.column(4)[r].as_py(), pa.int64())
-                yield pa.RecordBatch.from_arrays([docs, *map(pa.array, results)], names=names)
+                number, place, keys, numbers, docs = (batch.column(i)[r].as_py() for i in range(5))
+                if number != owner and held[0]:
+                    yield from finish(*held)
+                    held = ([], [], [])
+                owner = number
+                if place == _TEXTS:
+                    held[0].append((keys, numbers, docs))
+                elif place < PLACES:
+                    held[1].append((_unpack(keys, np.uint64), _unpack(numbers, np.float32)))
+                else:
+                    held[2].append(_unpack(numbers, np.int64))
+        if held[0]:
+            yield from finish(*held)
 
     return answered.repartition("batch").sortWithinPartitions("batch", "place").mapInArrow(run, schema)
 
@@ -334,12 +360,10 @@ def score(df: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text")
     tokens, kinds = (tokens or 0) + learnt, (kinds or 0) + (learnt > 0)
     room = tokens + 0.5 * (kinds + 1)
 
-    def rate(offsets: np.ndarray, data: np.ndarray, byte_costs: tuple, word_counts: tuple) -> list[np.ndarray]:
-        event, first = events(offsets, data)
+    def rate(offsets: np.ndarray, data: np.ndarray, keys: np.ndarray, cost: np.ndarray, times: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+        event, bounds = events(offsets, data)
         event, at = np.unique(event, return_inverse=True)  # a few sorted look-ups instead of one for each byte
-        model = _per_text(byte_costs[1][np.searchsorted(byte_costs[0], event)][at], first)
-        prints, first = _word_prints(offsets, data)
-        times = word_counts[1][np.searchsorted(word_counts[0], prints)]
+        model = _per_text(cost[np.searchsorted(keys, event)][at], bounds)
         n = np.diff(first).astype(np.int64) + 1
         known = _per_text(times > 0, first).astype(np.int64) + (learnt > 0)
         base = _per_text(np.log10((times + 0.5) / room), first) + np.log10((learnt + 0.5) / room)
