@@ -38,7 +38,7 @@ DEPTH = 6
 #: Places that events are dealt out to, and as many for words.
 PLACES = 512
 #: Text bytes whose events are looked up together, and those worked on at once.
-BATCH_BYTES, SLICE_BYTES = 1 << 25, 1 << 19
+BATCH_BYTES, SLICE_BYTES = 20 << 20, 1 << 19
 #: Entries that a place, and a batch, gathers before it sums equal ones.
 GATHERED, HELD = 1 << 22, 1 << 20
 _END = 255  # no UTF-8 text holds this byte
@@ -292,15 +292,10 @@ def _answer(found: DataFrame, counts: DataFrame, top: tuple[np.ndarray, ...]) ->
     return asked.repartition("place").sortWithinPartitions("place", "batch").mapInArrow(run, _ROW)
 
 
-def _word_counts(texts: list[tuple], answers: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The count of each word of a batch's texts, from the counts of its distinct words by place."""
-    found = [_word_prints(_unpack(offsets, np.int64), _unpack(data, np.uint8)) for offsets, data, _ in texts]
-    keys, at = np.unique(np.concatenate([prints for prints, _ in found]), return_inverse=True)
-    times = np.zeros(len(keys), np.int64)
-    if answers:
-        times[np.argsort(_places(keys, 1), kind="stable")] = np.concatenate(answers)
-    ends = np.cumsum([len(prints) for prints, _ in found])[:-1]
-    return list(zip(np.split(times[at], ends), [first for _, first in found]))
+def _look_up(keys: np.ndarray, value: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Values of keys that repeat: a few sorted look-ups instead of one for each."""
+    wanted, at = np.unique(wanted, return_inverse=True)
+    return value[np.searchsorted(keys, wanted)][at]
 
 
 def _apply(answered: DataFrame, schema: str, rate: Callable[..., list[np.ndarray]]) -> DataFrame:
@@ -308,11 +303,16 @@ def _apply(answered: DataFrame, schema: str, rate: Callable[..., list[np.ndarray
     names = [field.split()[0] for field in schema.split(", ")]
 
     def finish(texts: list[tuple], byte_costs: list[tuple], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, value = map(np.concatenate, zip(*byte_costs))
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
-        for (offsets, data, docs), words_of in zip(texts, _word_counts(texts, counts)):
-            results = rate(_unpack(offsets, np.int64), _unpack(data, np.uint8), keys, value, *words_of)
+        events_asked, cost = map(np.concatenate, zip(*byte_costs))
+        order = np.argsort(events_asked)
+        events_asked, cost = events_asked[order], cost[order]
+        own = [np.unique(_word_prints(_unpack(a, np.int64), _unpack(b, np.uint8))[0]) for a, b, _ in texts]
+        words_asked = np.unique(np.concatenate(own))
+        times = np.zeros(len(words_asked), np.int64)
+        if counts:  # they come by place, and there in the order of the words
+            times[np.argsort(_places(words_asked, 1), kind="stable")] = np.concatenate(counts)
+        for offsets, data, docs in texts:
+            results = rate(_unpack(offsets, np.int64), _unpack(data, np.uint8), (events_asked, cost), (words_asked, times))
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), *map(pa.array, results)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -360,10 +360,11 @@ def score(df: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text")
     tokens, kinds = (tokens or 0) + learnt, (kinds or 0) + (learnt > 0)
     room = tokens + 0.5 * (kinds + 1)
 
-    def rate(offsets: np.ndarray, data: np.ndarray, keys: np.ndarray, cost: np.ndarray, times: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        event, bounds = events(offsets, data)
-        event, at = np.unique(event, return_inverse=True)  # a few sorted look-ups instead of one for each byte
-        model = _per_text(cost[np.searchsorted(keys, event)][at], bounds)
+    def rate(offsets: np.ndarray, data: np.ndarray, byte_costs: tuple, word_counts: tuple) -> list[np.ndarray]:
+        event, first = events(offsets, data)
+        model = _per_text(_look_up(*byte_costs, event), first)
+        prints, first = _word_prints(offsets, data)
+        times = _look_up(*word_counts, prints)
         n = np.diff(first).astype(np.int64) + 1
         known = _per_text(times > 0, first).astype(np.int64) + (learnt > 0)
         base = _per_text(np.log10((times + 0.5) / room), first) + np.log10((learnt + 0.5) / room)
