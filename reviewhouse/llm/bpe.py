@@ -118,7 +118,8 @@ class BytePairCoder:
         self.merges = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.made = [vocabulary[a + b] for a, b in pairs]
         self.lookahead = sufficient_lookahead([(as_bytes(a), as_bytes(b)) for a, b in pairs])
-        self.window = max(64, 4 * self.lookahead)
+        # The longest token must fit before the lookahead, or a window might end without one that is stable.
+        self.window = max(64, 4 * self.lookahead, self.lookahead + max(map(len, self.bytes_of.values()), default=0) + 1)
         self.split = regex.compile(SPLIT).findall
         self.cut = regex.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
         self.specials = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None

@@ -7,7 +7,8 @@ with the least logistic loss, weighted by how well each position separates the t
 texts, names the language.  The runner-up tells how sure that is; close calls are flagged.
 
 Texts that are null, empty or without a letter are ``und`` with score 0.  Rows without a
-language or a letter teach nothing.  Without any labelled text everything is ``und``.
+language or a letter teach nothing.  Without any labelled text everything is ``und``.  Texts are read
+whole at any length, and equal texts get equal results.
 """
 
 from __future__ import annotations
@@ -78,7 +79,11 @@ class LanguageModel:
         total = np.zeros((len(size), self.odds.shape[1]))
         rows = np.flatnonzero(size)
         if len(rows):
-            total[rows] = np.add.reduceat(self.odds[trigram_slots(data)], offsets[rows], axis=0)
+            slots = trigram_slots(data)
+            if len(rows) == 1:  # a long text comes alone; counting its trigrams takes the same room at any length
+                total[rows] = np.bincount(slots, minlength=len(self.odds)) @ self.odds
+            else:
+                total[rows] = np.add.reduceat(self.odds[slots], offsets[rows], axis=0)
         return total / np.sqrt(size + 1)[:, None]
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
@@ -91,14 +96,22 @@ class LanguageModel:
 
 
 def fit(df: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000) -> LanguageModel:
-    """Learn from a fixed random sample of about ``per_language`` labelled texts of each language."""
+    """Learn from a fixed random sample of about ``per_language`` labelled texts of each language.
+
+    Rows are drawn by all their columns, so texts that many rows share are drawn like others.  A language
+    of which no row is drawn is learnt from one of its texts.
+    """
     labelled = df.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     if not counts:
         return LanguageModel([], codewords(1), np.zeros((1 << _SLOTS, 0), np.float32), np.zeros(0))
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
-    drawn = F.pmod(F.xxhash64(text), F.lit(_GRAIN)) / F.lit(float(_GRAIN))
+    drawn = F.pmod(F.xxhash64(*df.columns), F.lit(_GRAIN)) / F.lit(float(_GRAIN))
     sample = labelled.filter(drawn < F.element_at(share, F.col(lang))).select(lang, text).toArrow()
+    missed = sorted(set(counts) - set(sample.column(0).unique().to_pylist()))
+    if missed:
+        one = labelled.filter(F.col(lang).isin(missed)).groupBy(lang).agg(F.max(text).alias(text))
+        sample = pa.concat_tables([sample, one.toArrow().cast(sample.schema)])
     parts = [part for batch in sample.to_batches() for part in slices(batch, 1)]
     parts = [p.filter(pa.array([bool(_LETTER.search(t)) for t in p.column(1).to_pylist()], pa.bool_())) for p in parts]
     languages = sorted({name for p in parts for name in p.column(0).to_pylist()})

@@ -63,12 +63,25 @@ def test_stream_equals_merging_the_whole_string():
                 merges.append([a, b])
                 known.append(a + b)
         coder = bpe.BytePairCoder(json.dumps({"model": {"vocab": vocabulary, "merges": merges}}))
-        coder.window = coder.lookahead + max(map(len, known)) + 1
-        for _ in range(12):
+        for window in [coder.window] * 2 + [coder.lookahead + max(map(len, known)) + 1] * 10:
+            coder.window = window
             data = "".join(rng.choices("abc", k=rng.randrange(0, 160))).encode()
             assert list(coder.stream(data)) == coder.merge(data)
 
 
+def test_tokens_longer_than_the_lookahead():
+    """A token built byte by byte needs little lookahead, yet must fit into the window."""
+    letters = {b: c for c, b in bpe.byte_letters().items()}
+    vocabulary = {letters[b]: b for b in range(256)}
+    merges = []
+    for n in range(1, 300):
+        merges.append(["a" * n, "a"])
+        vocabulary["a" * (n + 1)] = len(vocabulary)
+    coder = bpe.BytePairCoder(json.dumps({"model": {"vocab": vocabulary, "merges": merges}}))
+    data = b"a" * 2000 + b"b" + b"a" * 50
+    assert b"".join(coder.bytes_of[i] for i in coder.stream(data)) == data
+
+
 def test_extra_columns_stay_and_clashing_ones_are_replaced(spark, spec):
     df = spark.createDataFrame([("x", "the text", 7)], "token_ids string, text string, n int")
     out = bpe.encode_texts(df, spec)

@@ -42,3 +42,13 @@ def test_codewords_are_apart():
         code = language.codewords(n)
         apart = (code.shape[1] - code @ code.T) / 2 + np.eye(n) * 99
         assert apart.min() >= (1 if n < 3 else 2)
+
+
+def test_languages_of_one_repeated_text_are_learnt(spark):
+    rows = [(0, "ett två tre fyra", "sv")] * 3000 + [(i, f"one two three {i}", "en") for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(df, per_language=1)
+    assert model.languages == ["en", "sv"]
+    long = spark.createDataFrame([("ett två tre fyra " * 200_000,), ("one two three",), ("one two three",)], "text string")
+    assert [r.lang_pred for r in language.predict(long.coalesce(1), model).collect()] == ["sv", "en", "en"]
+    assert language.predict(long.limit(0), model).count() == 0

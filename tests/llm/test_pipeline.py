@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -48,3 +49,22 @@ def test_texts_without_language_labels_stay(spark, sf001):
     docs = spark.createDataFrame([(i, t, None, "src", len(t or "")) for i, t in texts], schema)
     kept = corpus_pipeline.keep_identified_languages(spark, docs, sf001).collect()
     assert sorted(r.doc_id for r in kept) == [1, 2]
+
+
+def test_other_columns_and_odd_characters_stay(spark, sf001):
+    prose = lambda seed: " ".join(random.Random(seed).choices("the ring was lost in a deep lake near old town".split(), k=60))
+    shared = "é" * 60  # 120 bytes, of which a cut may leave half a character
+    rows = [(i, f"\ufffd {prose(i)} {shared} {i} \ufffd", "en", "a", "b", 0.5, "c") for i in range(4)] + [(9, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, key string, number string, score double, carried string")
+    docs = docs.withColumn("n_chars", F.length("text"))
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+        assert docs.columns == columns
+    found = docs.collect()
+    assert sorted(r.doc_id for r in found) == [0, 1, 2, 3]
+    assert all(r.text.count("\ufffd") == 2 and (r.key, r.number, r.score, r.carried) == ("a", "b", 0.5, "c") for r in found)
+    none = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        none = stage(spark, none, sf001)
+    assert none.count() == 0
