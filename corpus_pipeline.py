@@ -14,37 +14,45 @@ from reviewhouse.llm import bpe, language, packing, repeats, secret_scan, shingl
 from reviewhouse.llm.row_numbers import numbered
 from reviewhouse.llm.stored import stored
 
-#: Characters from which a text should be clearly in one language.
-LONG_TEXT = 400
+#: Stands for U+FFFD of the documents while that marks cut characters; no text may hold it.
+_KEPT_MARK = "\uffff"
+
+
+def _as_rows(docs: DataFrame) -> DataFrame:
+    """Whole rows in one column, beside id and text, so that no name can clash with those of a stage."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and long ones whose language stays ambiguous."""
+    """Drop texts in no language: null and empty ones, and those without a letter.
+
+    Texts whose language is ambiguous stay, whatever their length.
+    """
     model = language.fit(docs)
     if not model.languages:  # no labels to learn from, so no text can be called ambiguous
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.predict(docs, model)
-    unsure = F.col("ambiguous") & (F.length("text") >= LONG_TEXT)
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & ~unsure).select(*docs.columns)
+    return language.predict(_as_rows(docs), model).filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest id."""
     # Rows that share an id are documents of their own, so they get keys of their own.
     key = F.when(F.col("number") == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "number"))
-    rows = numbered(docs, "doc_id", "number").withColumn("key", key)
+    rows = numbered(_as_rows(docs), "doc_id", "number").withColumn("key", key)
     groups = shingle_join.near_duplicates(rows, doc_id="key").select("key", "component_id")
     places = groups.join(rows.select("key", "doc_id", "number"), "key")
     first = places.groupBy("component_id").agg(F.min_by("key", F.struct("doc_id", "number")).alias("key"))
-    return rows.join(first, "key", "left_semi").select(*docs.columns)
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred earlier; documents of which nothing is left go."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     cut = repeats.remove_repeats(docs, carry=others).filter("n_removed < n_bytes or n_bytes = 0")
-    # Characters cut in two become U+FFFD, which is dropped.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # Characters cut in two become U+FFFD, which is dropped; those that the document had stay.
+    marked = F.replace(F.col("kept").cast("string"), F.lit("�"), F.lit(_KEPT_MARK))
+    text = F.replace(F.make_valid_utf8(marked), F.lit("�"), F.lit(""))
+    text = F.replace(text, F.lit(_KEPT_MARK), F.lit("�"))
     text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
     new = cut.select("doc_id", text.alias("text"), *(F.col("carried")[name].alias(name) for name in others))
     return new.withColumn("n_chars", F.length("text")).select(*docs.columns)
