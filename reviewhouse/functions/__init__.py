@@ -5,6 +5,7 @@ from reviewhouse.functions.text import byte_length, char_length, fits_length, st
 from reviewhouse.functions.timefmt import (
     DAY_NAMES,
     day_abbrev,
+    epoch_seconds,
     iso_week,
     month_key,
     normalize_day_name,
@@ -17,6 +18,7 @@ __all__ = [
     "byte_length",
     "char_length",
     "day_abbrev",
+    "epoch_seconds",
     "fits_length",
     "iso_week",
     "month_key",

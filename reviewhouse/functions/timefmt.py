@@ -54,6 +54,13 @@ def month_key(ts: ColumnOrName) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+def epoch_seconds(ts: ColumnOrName) -> Column:
+    """Seconds since 1970 of a timestamp without time zone; no day is longer or shorter than another."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def iso_week(ts: ColumnOrName) -> Column:
     """ISO-8601 week number (1 to 53; weeks start Monday, week 1 holds the first Thursday)."""
     return F.weekofyear(_col(ts)).cast("bigint")

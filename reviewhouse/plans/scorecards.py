@@ -1,4 +1,4 @@
-"""Business scorecards, rating trends and the ratings that go with words.
+"""Business scorecards, fair ratings, rating trends and the ratings that go with words.
 
 Every kind of activity is summed per business before it meets another, so none multiplies the
 rows of another.
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.timefmt import month_key, strict_timestamp
+from reviewhouse.operators.fairness import fair_ratings
 from reviewhouse.plans.analytics import BUSINESS_SENTIMENT_SHARE_SQL, business_sentiment_share
 from reviewhouse.plans.duck import LOADED, strict_ts
 from reviewhouse.plans.loads import loaded
@@ -117,3 +118,14 @@ ratings AS (SELECT review_id, avg(star_rating) AS stars
 SELECT word, count(*) AS rated_reviews, avg(stars) AS avg_stars
 FROM (SELECT DISTINCT review_id, word FROM loaded_words) w JOIN ratings USING (review_id) GROUP BY word
 """
+
+
+def fair_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business its raters, their mean rating and the rating corrected for lenient and strict members.
+
+    A member who rated a business several times counts once, with the mean of the different ratings.
+    """
+    reviews = loaded(spark, tables_dir, "reviews").where("user_id is not null and business_id is not null")
+    ratings = reviews.where(F.col("star_rating").between(1, 5)).select("user_id", "business_id", "star_rating").distinct()
+    pairs = ratings.groupBy("user_id", "business_id").agg(F.avg("star_rating").alias("stars"))
+    return fair_ratings(pairs).withColumnRenamed("item", "business_id")

@@ -6,11 +6,14 @@ import pytest
 
 from reviewhouse.plans import analytics as A
 from reviewhouse.plans import audits as Q
+from reviewhouse.plans import competitors as C
 from reviewhouse.plans import exports as X
 from reviewhouse.plans import prep as P
 from reviewhouse.plans import transforms as T
 from reviewhouse.plans import loads as L
+from reviewhouse.plans import network as N
 from reviewhouse.plans import scorecards as S
+from reviewhouse.plans import search as W
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -64,6 +67,9 @@ CASES = [
     ("business_rating_trend", S.business_rating_trend, S.BUSINESS_RATING_TREND_SQL),
     ("business_scorecard", S.business_scorecard, S.BUSINESS_SCORECARD_SQL),
     ("word_star_ratings", S.word_star_ratings, S.WORD_STAR_RATINGS_SQL),
+    ("coordinated_reviewers", N.coordinated_reviewers, N.COORDINATED_REVIEWERS_SQL),
+    ("nearest_competitors", C.nearest_competitors, C.NEAREST_COMPETITORS_SQL),
+    ("search_reviews", W.search_reviews, W.SEARCH_REVIEWS_SQL),
     ("sql_transform", T.sql_transform_reviews, T.SQL_TRANSFORM_SQL),
 ]
 
