@@ -12,6 +12,7 @@ Ties go to the smaller id.  With fewer than k candidates all are returned.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,7 +76,7 @@ def search(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id
             parts = [ids, *encode(rows, turn), rows]
             for at in range(0, len(ids), 2048):
                 cut = [pa.array([x[at : at + 2048].tobytes()], pa.binary()) for x in parts]
-                place = pa.array([int(ids[at]) % places], pa.int32())
+                place = pa.array([zlib.crc32(ids[at : at + 1].tobytes()) % places], pa.int32())
                 yield pa.RecordBatch.from_arrays([place, *cut], names=names)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
