@@ -2,10 +2,9 @@
 
 Every document starts in a shard chosen by its id.  In each round the documents that share
 a link (for example the same text) look at where most of them are, and move there as far as
-the shard's quota allows.  Quotas count linked documents only; unlinked ones then fill what
-room is left.  Last, all documents are numbered in order of shard and link, and the numbers
-are cut into equal runs: shard sizes differ by one document at most, and links are cut at
-run boundaries only.
+the shard's quota allows.  Last, the shards are levelled: their sizes then differ by one
+document at most.  Links stay whole where a shard has room for them.  Unlinked documents and
+links that no shard can hold fill what is left, the latter in as few shards as there is room.
 
 Everything is DataFrame operations.  Links of any size are tallied with partial sums, joined
 through salted keys and numbered in buckets of bounded size, so no task holds a whole link.
@@ -68,31 +67,63 @@ def _round(nodes: DataFrame, shards: int, capacity: int, turn: int) -> DataFrame
     return wishes.withColumn("label", F.when(moves, F.col("want")).otherwise(F.col("label"))).drop("want")
 
 
-def _fill(nodes: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """Spread unlinked documents over the room that linked ones leave."""
-    taken = dict(nodes.filter("members > 1").groupBy("label").count().collect())
-    room = [max(0, capacity - taken.get(b, 0)) for b in range(shards)]
-    bounds = [x / max(1, sum(room)) for x in accumulate(room)][:-1]
-    place = sum(((_draw("node") >= F.lit(b)).cast("int") for b in bounds), F.lit(0))
-    return nodes.withColumn("label", F.when(F.col("members") > 1, F.col("label")).otherwise(place))
+def _numbered(rows: DataFrame, key: list[str], order: str, weight: str) -> DataFrame:
+    """Add ``rank``: the sum of the weights that come before a row in order of the key, then of ``order``."""
+    before = lambda window: F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = rows.groupBy(*key).agg(F.sum(weight).alias(weight))
+    starts = starts.select(*key, before(Window.orderBy(*key)).alias("begin"))
+    within = rows.withColumn("rank", before(Window.partitionBy(*key).orderBy(order)))
+    return within.join(starts, key).withColumn("rank", F.col("begin") + F.col("rank")).drop("begin")
 
 
-def _cut_evenly(nodes: DataFrame, shards: int, total: int) -> DataFrame:
-    """Number documents by label and link, and cut the numbers into equal runs."""
-    parts = max(1, total // (shards * BUCKET_ROWS))
+def _homes(nodes: DataFrame, shards: int, starts: list[int]) -> tuple[DataFrame, list[int]]:
+    """A shard for each link that one can hold, and how many documents that gives each shard.
+
+    Links are lined up by label.  Each goes whole to the shard in whose share of the line it
+    begins, unless that shard is full by then.
+    """
+    room = {b: starts[b + 1] - starts[b] for b in range(shards)}
+    tally = nodes.filter(F.col("members").between(2, min(room.values()))).groupBy("link", "label").agg(F.count("*").alias("n"))
+    links = tally.groupBy("link").agg(F.max_by("label", F.struct("n", "label")).alias("label"), F.sum("n").alias("members"))
+    parts = max(1, starts[-1] // (shards * BUCKET_ROWS))
+    links = links.withColumn("part", F.pmod(F.xxhash64("link"), F.lit(parts)).cast("int"))
+    line = stored(_numbered(links, ["label", "part"], "link", "members"), "links")
+    total = line.agg(F.sum("members")).first()[0] or 1
+    line = line.withColumn("shard", F.expr(f"cast(rank * {shards} div {total} as int)"))
+    first = dict(line.groupBy("shard").agg(F.min("rank")).collect())
+    first = {b: first.get(b, 0) for b in range(shards)}
+    fits = F.col("rank") - _looked_up(first, F.col("shard")) + F.col("members") <= _looked_up(room, F.col("shard"))
+    line = line.filter(fits).select("link", "members", "shard")
+    taken = dict(line.groupBy("shard").agg(F.sum("members")).collect())
+    return line, [taken.get(b, 0) for b in range(shards)]
+
+
+def _level(nodes: DataFrame, shards: int, total: int) -> DataFrame:
+    """Final shards and slots: links stay whole where they fit, all others fill the room left."""
+    starts = [-(-b * total // shards) for b in range(shards + 1)]
+    homes, taken = _homes(nodes, shards, starts)
+    salts = F.least(F.lit(SALTS), F.ceil(F.col("members") / BUCKET_ROWS)).cast("int")
+    homes = homes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("members")
+    placed = nodes.withColumn("salt", F.pmod(F.xxhash64("node", F.lit(-1)), salts).cast("int"))
+    placed = stored(placed.join(homes, ["link", "salt"], "left").select("node", "link", "members", "shard"), "placed")
+    # Links that are left over come first and one after the other, so that few shards share each.
+    parts = max(1, total // BUCKET_ROWS)
     salts = F.greatest(F.lit(1), F.ceil(F.col("members") / BUCKET_ROWS))
-    key = ["label", "part", "salt"]
-    bucketed = nodes.withColumn("part", F.pmod(F.xxhash64("link"), F.lit(parts)).cast("int")).withColumn(
-        "salt", F.pmod(F.xxhash64("node", F.lit(-1)), salts).cast("int")
+    rest = placed.filter("shard is null").select(
+        "node",
+        F.struct("link", "node").alias("order"),
+        (F.col("members") == 1).alias("single"),
+        F.pmod(F.xxhash64("link"), F.lit(parts)).cast("int").alias("part"),
+        F.pmod(F.xxhash64("node", F.lit(-1)), salts).cast("int").alias("salt"),
+        F.lit(1).alias("one"),
     )
-    counts = bucketed.groupBy(*key).agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.select(*key, F.coalesce(before, F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy(*key).orderBy("link", "node")) - 1
-    ranked = bucketed.withColumn("within", within).join(starts, key)
-    rank = F.col("before") + F.col("within")
-    shard = F.expr(f"cast(((before + within) * {shards}) div {total} as int)")
-    return ranked.withColumn("shard", shard).withColumn("slot", rank - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}"))
+    ranked = _numbered(rest, ["single", "part", "salt"], "order", "one")
+    filled = list(accumulate(starts[b + 1] - starts[b] - taken[b] for b in range(shards)))[:-1]
+    shard = sum(((F.col("rank") >= F.lit(end)).cast("int") for end in filled), F.lit(0))
+    both = placed.filter("shard is not null").select("node", "shard").union(ranked.select("node", shard.alias("shard")))
+    both = both.withColumn("part", F.pmod(F.xxhash64("node", F.lit(-3)), F.lit(parts)).cast("int")).withColumn("one", F.lit(1))
+    slots = _numbered(stored(both, "levelled"), ["shard", "part"], "node", "one")
+    return slots.select("node", "shard", (F.col("rank") - _looked_up(dict(enumerate(starts[:-1])), F.col("shard"))).alias("slot"))
 
 
 def shard_linked(df: DataFrame, shards: int, link: str, rounds: int = 3) -> DataFrame:
@@ -120,5 +151,5 @@ def shard_linked(df: DataFrame, shards: int, link: str, rounds: int = 3) -> Data
     capacity = -(-total // shards)
     for turn in range(rounds):
         nodes = _round(nodes, shards, capacity, turn)
-    placed = _cut_evenly(_fill(nodes, shards, capacity), shards, total)
+    placed = _level(nodes, shards, total)
     return source.select("node", "row").join(placed.select("node", "shard", "slot"), "node").select("row.*", "shard", "slot")

@@ -29,9 +29,19 @@ def test_even_shards_with_few_cut_links(spark, rows, shards):
         for r in out:
             homes[r.link].add(r.shard)
         split = [k for k, s in homes.items() if k and k.startswith("pair") and len(s) > 1]
-        assert len(split) <= 2 * shards
+        assert not split
         assert len(homes["hot"]) <= shards // 3 + 3
 
 
+def test_links_that_fit_stay_whole(spark):
+    """Groups of up to two thirds of a shard, among enough documents without a link."""
+    sizes = [16, 6, 16, 2, 3, 11, 16, 2, 6, 9] * 3
+    links = [f"group{i}" for i, n in enumerate(sizes) for _ in range(n)]
+    rows = [(i, x) for i, x in enumerate(links + [None] * (1000 - len(links)))]
+    out = sharding.shard_linked(spark.createDataFrame(rows, "doc_id long, link string").repartition(5), 40, "link").collect()
+    assert set(Counter(r.shard for r in out).values()) == {25}
+    assert len({(r.link, r.shard) for r in out if r.link}) == len(sizes)
+
+
 def test_empty_table(spark):
     assert sharding.shard_linked(spark.createDataFrame([], "doc_id long, link long"), 4, "link").count() == 0
