@@ -14,8 +14,11 @@ A first pass compares the members of a tenth of the segments with one of them ea
 gathers large groups of near copies.  The second pass uses all segments and names pairs of
 groups, not of documents, so a large group costs no more than a single document.  Segments
 of frequent shingles are filed with a digest of the set, which rules out most texts that only
-have a common passage in common.  Members of two groups that remain are compared by sketches first: counts of shingles in ``SKETCH`` buckets, which
-differ by no more than the sets do.  Every pair left is verified on whole texts.
+have a common passage in common.  Small sets are filed there as a whole and linked at once by
+their differences from what most of them share, so many short texts from one template cost
+little.  Members of two groups that remain are compared by sketches first: counts of shingles
+in ``SKETCH`` buckets, which differ by no more than the sets do.  Every pair left is verified
+on whole texts.
 
 A null or empty text has no shingles and no links.
 """
@@ -32,6 +35,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 
 from reviewhouse.llm.arrowtext import add_columns, slices, text_bytes
 from reviewhouse.llm.components import components
+from reviewhouse.llm.set_links import SetLinks, allowed, ranges
 from reviewhouse.llm.shingles import mix, shingle_sets
 from reviewhouse.llm.stored import release, stored
 
@@ -44,6 +48,8 @@ SKETCH, BLOCK = 256, 256
 _NEVER = 1 << 20
 #: From this many occurrences a segment counts as frequent; bits of the digests filed with it.
 FREQUENT, BITS = 64, 1024
+#: What is filed with a frequent segment: the digest of the set, or all of a small set.
+DIGEST, WHOLE = 1, 2
 
 
 def bands(percent: int, most: int) -> np.ndarray:
@@ -54,11 +60,6 @@ def bands(percent: int, most: int) -> np.ndarray:
     return np.array([*edges, max(edges[-1] + 1, 100 * (edges[-1] - 1) // percent + 1)])
 
 
-def allowed(total: np.ndarray, percent: int) -> np.ndarray:
-    """Shingles in which two similar sets with ``total`` shingles together can differ."""
-    return (100 - percent) * total // (100 + percent)
-
-
 def parities(rows: np.ndarray, sets: np.ndarray, which: np.ndarray) -> np.ndarray:
     """Digests of some sets: whether each of ``BITS`` buckets holds an odd number of shingles.
 
@@ -66,8 +67,7 @@ def parities(rows: np.ndarray, sets: np.ndarray, which: np.ndarray) -> np.ndarra
     """
     size = (rows[1:] - rows[:-1])[which]
     row = np.repeat(np.arange(len(which)), size)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(rows[which], size)
-    bucket = (mix(sets[at] ^ np.uint64(55)) % np.uint64(BITS)).astype(np.int64)
+    bucket = (mix(sets[ranges(rows[which], size)] ^ np.uint64(55)) % np.uint64(BITS)).astype(np.int64)
     odd = np.bincount(row * BITS + bucket, minlength=len(which) * BITS) % 2
     return np.packbits(odd.astype(np.uint8).reshape(len(which), BITS), axis=1)
 
@@ -112,7 +112,7 @@ class Segments:
         return np.where(self.common[at] == sets, self.times[at], 1)
 
     def signatures(self, rows: np.ndarray, sets: np.ndarray, lower: bool) -> tuple[np.ndarray, ...]:
-        """Row, signature, whether the row relies on it and whether it is frequent.
+        """Row, signature, whether the row relies on it and what is filed with it as it is frequent.
 
         With ``lower``, the signatures by which sets look into the band below their own.
         """
@@ -123,7 +123,7 @@ class Segments:
         if lower:  # only sets that can have a partner there
             used = used[self.percent * size[used] <= 100 * (edges[band[used] + 1] - 1)]
         if not len(used):
-            return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, bool)
+            return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, np.int8)
         band, top = band[used], edges[band[used] + 1] - 1
         widest = edges[band + 2] - 1
         small = top <= SMALL
@@ -140,8 +140,9 @@ class Segments:
         total = np.zeros(base[-1], np.uint64)
         np.add.at(total, cell, shingle)
         held = np.bincount(cell, minlength=base[-1])
+        each = self.cost(shingle)
         cost = np.full(base[-1], _NEVER)
-        np.minimum.at(cost, cell, self.cost(shingle))
+        np.minimum.at(cost, cell, each)
         # First unit: the segment as it is.  Second unit: also with one shingle left out.
         second = np.flatnonzero(small[owner] & (held >= 3))
         unit = np.concatenate([np.arange(base[-1]), second])
@@ -156,10 +157,18 @@ class Segments:
         loose[second] = chosen[base[-1] :]
         name = mix(((np.arange(base[-1]) - base[owner]) * 4096 + band[owner]).astype(np.uint64) + np.uint64(99))
         filed = relied | small[owner]
-        frequent = (cost >= FREQUENT) & ~small[owner]
+        frequent = np.where(cost >= FREQUENT, np.where(small[owner], WHOLE, DIGEST), 0).astype(np.int8)
         out = [(owner[filed], total[filed], name[filed], relied[filed], frequent[filed])]
         left = np.flatnonzero(small[item] & (held[cell] >= 2))
-        out.append((item[left], total[cell[left]] - shingle[left], name[cell[left]], loose[cell[left]], np.zeros(len(left), bool)))
+        # Without its cheapest shingle, a segment costs as much as the next one.
+        order = np.lexsort((each, cell))
+        new = np.concatenate([[True], cell[order][1:] != cell[order][:-1]])
+        cheapest, following = np.zeros(len(cell), bool), np.full(base[-1], _NEVER)
+        cheapest[order[new]] = True
+        np.minimum.at(following, cell[~cheapest], each[~cheapest])
+        rest = np.where(cheapest[left], following[cell[left]], cost[cell[left]])
+        whole = np.where(rest >= FREQUENT, WHOLE, 0).astype(np.int8)
+        out.append((item[left], total[cell[left]] - shingle[left], name[cell[left]], loose[cell[left]], whole))
         who, total, name, relied, frequent = (np.concatenate(x) for x in zip(*out))
         if lower:
             who, total, name, relied, frequent = (x[relied] for x in (who, total, name, relied, frequent))
@@ -167,30 +176,37 @@ class Segments:
 
 
 def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather: bool) -> DataFrame:
-    """Candidate pairs.  ``texts`` has doc, text, n and group; pairs within a group are left out.
+    """Candidate pairs of groups, and pairs of documents that are ``sure`` to be similar.
 
-    With ``gather``, members of a tenth of the segments are paired with one of them only.
+    ``texts`` has doc, text, n and group; pairs within a group are left out.  With ``gather``, members
+    of a tenth of the segments are paired with one of them only, and no pair is sure.
     """
 
-    names = ["place", "ids", "groups", "sizes", "signs", "entries", "known", "digests"]
+    names = ["place", "ids", "groups", "sizes", "signs", "entries", "known", "digests", "listed", "sets"]
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1, 8 << 20):
                 start, found, digests = 0, [], np.zeros((len(part), BITS // 8), np.uint8)
+                brief, lengths = [], []
                 for piece in slices(part, 1):
                     rows, sets = shingle_sets(*text_bytes(piece.column(1)), width)
                     for lower in (False,) if gather else (False, True):
                         row, *rest = segments.signatures(rows, sets, lower)
                         found.append((row + start, *rest))
-                        some = np.unique(row[rest[-1]])
+                        some = np.unique(row[rest[-1] == DIGEST])
                         if len(some) and not gather:
                             digests[start + some] = parities(rows, sets, some)
                     start += len(piece)
+                    size = np.diff(rows)
+                    lengths.append(np.where(size <= 2 * SMALL, size, 0))
+                    brief.append(sets[np.repeat(size <= 2 * SMALL, size)])
+                length, brief = np.concatenate(lengths), np.concatenate(brief)
+                begin = np.cumsum(length) - length
                 who, signs, relied, frequent = (np.concatenate(x) for x in zip(*found))
                 if gather:
                     keep = mix(signs) % np.uint64(10) == 0
-                    who, signs, relied, frequent = who[keep], signs[keep], relied[keep], np.zeros(keep.sum(), bool)
+                    who, signs, relied, frequent = who[keep], signs[keep], relied[keep], np.zeros(keep.sum(), np.int8)
                 place = ((signs & np.uint64((1 << 32) - 1)) % np.uint64(places)).astype(np.int64)
                 order = np.lexsort((who, place)) if len(who) else np.zeros(0, int)
                 who, signs, relied, place, frequent = (x[order] for x in (who, signs, relied, place, frequent))
@@ -200,9 +216,10 @@ def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather
                         present, local = np.unique(who[cut], return_inverse=True)
                         entry = local.astype(np.uint32) << np.uint32(1) | relied[cut]
                         short = (signs[cut] >> np.uint64(32)).astype(np.uint32)
-                        known = np.unique(local[frequent[cut]]).astype(np.int32)
+                        known, listed = (np.unique(local[frequent[cut] == kind]).astype(np.int32) for kind in (DIGEST, WHOLE))
                         blobs = [ids[present], groups[present], sizes[present].astype(np.int32), short, _narrow(entry)]
-                        blobs += [known, digests[present[known]]]
+                        whole = present[listed]
+                        blobs += [known, digests[present[known]], listed, brief[ranges(begin[whole], length[whole])]]
                         arrays = [pa.array([int(place[cut[0]])], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)]
                         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
@@ -215,7 +232,7 @@ def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather
             yield from _compare(blobs, gather, segments.percent)
 
     filed = texts.mapInArrow(file, "place int, " + ", ".join(f"{n} binary" for n in names[1:]))
-    return filed.repartition(places, "place").mapInArrow(meet, "a long, b long").distinct()
+    return filed.repartition(places, "place").mapInArrow(meet, "a long, b long, sure boolean").distinct()
 
 
 def _narrow(entry: np.ndarray) -> np.ndarray:
@@ -224,7 +241,7 @@ def _narrow(entry: np.ndarray) -> np.ndarray:
 
 
 def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of groups whose members share a signature on which one of them relies."""
+    """Pairs of groups whose members share a signature on which one of them relies, or sure pairs of members."""
     ids, groups, sizes = (np.concatenate([np.frombuffer(b[i], t) for b in blobs]) for i, t in ((0, np.int64), (1, np.int64), (2, np.int32)))
     starts = np.cumsum([0, *(len(b[0]) // 8 for b in blobs)])
     signs = []
@@ -244,7 +261,12 @@ def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch
     digests = np.frombuffer(b"".join(b[6] for b in blobs), np.uint8).reshape(-1, BITS // 8)
     digest_of = np.full(len(ids), -1)
     digest_of[known] = np.arange(len(known))
+    listed = np.concatenate([np.frombuffer(b[7], np.int32) + start for b, start in zip(blobs, starts)])
+    shingles = np.frombuffer(b"".join(b[8] for b in blobs), np.uint64)
+    set_of = np.full(len(ids), -1)
+    set_of[listed] = np.cumsum(sizes[listed]) - sizes[listed]
     a, b = [], []
+    sure_a, sure_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
     def pair(x, y):
         fits = (ids[x] != ids[y]) & (groups[x] != groups[y])
@@ -263,13 +285,21 @@ def _compare(blobs: list, gather: bool, percent: int) -> Iterator[pa.RecordBatch
             for x, y in _near_groups(groups[members], sizes[members], digests[digest_of[members]], percent):
                 a.append(x)
                 b.append(y)
+        elif n > 8 and (set_of[members] >= 0).all():
+            members = np.unique(members)
+            size = sizes[members].astype(np.int64)
+            for x, y in SetLinks(size, shingles[ranges(set_of[members], size)], groups[members], percent).find():
+                sure_a.append(np.minimum(ids[members[x]], ids[members[y]]))
+                sure_b.append(np.maximum(ids[members[x]], ids[members[y]]))
         else:
             every, sure = np.unique(groups[members]), np.unique(groups[members[relied[at : at + n]]])
             x, y = np.repeat(sure, len(every)), np.tile(every, len(sure))
             a.append(np.minimum(x, y)[x != y])
             b.append(np.maximum(x, y)[x != y])
-    found = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+    for sure, sides in ((False, (a, b)), (True, (sure_a, sure_b))):
+        found = np.unique(np.stack([np.concatenate(side) for side in sides], axis=1), axis=0)
+        columns = [pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.full(len(found), sure))]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "sure"])
 
 
 def _near_groups(groups: np.ndarray, sizes: np.ndarray, digests: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -383,7 +413,8 @@ def near_duplicates(
     chosen = classes.select(F.col("first").alias("doc"), "n")
     kept = stored(texts.join(chosen, "doc").select("doc", "text", "n"), "texts")
 
-    links = _verified(_pairs(kept.withColumn("group", F.col("doc")), segments, width, places, True), kept, width, percent)
+    gathered = _pairs(kept.withColumn("group", F.col("doc")), segments, width, places, True).drop("sure")
+    links = _verified(gathered, kept, width, percent)
     groups = components(links)
     members = groups.groupBy("component").agg(F.count("*").alias("members"))
     grouped = kept.join(groups.join(members, "component"), F.col("doc") == F.col("node"), "left")
@@ -391,10 +422,11 @@ def near_duplicates(
         "doc", "text", "n", F.coalesce("component", "doc").alias("group"), F.coalesce("members", F.lit(1)).alias("members")
     )
     near = stored(_pairs(grouped.drop("members"), segments, width, places, False), "group_pairs")
-    close = _close_members(near, grouped, width, percent)
+    close = _close_members(near.filter("not sure").drop("sure"), grouped, width, percent)
     more = _verified(close, kept, width, percent)
+    whole = components(links.union(more).union(near.filter("sure").drop("sure")))
     release(kept, near, close)
-    whole = components(links.union(more)).withColumnRenamed("node", "first")
+    whole = whole.withColumnRenamed("node", "first")
     named = classes.join(whole, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = sets.join(named, same, "left")
     return out.select(

@@ -79,3 +79,19 @@ def test_passage_that_many_texts_share(spark):
             rows.append((3 * i + 1, " ".join(passage + own[:-1] + words(rng.choice([1, 5])))))
     df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     assert sorted(tuple(r) for r in shingle_join.near_duplicates(df).collect()) == brute(rows, 75)
+
+
+def test_many_short_texts_from_one_template(spark):
+    """Each text differs from the others in a word or two; only some pairs reach the threshold."""
+    rng = random.Random(4)
+    template, rows = [f"t{i}" for i in range(34)], []
+    for i in range(700):
+        words = list(template)
+        words[rng.randrange(34)] = f"w{rng.randrange(40 if i % 2 else 10**6)}"
+        if i % 5 == 0:
+            words[-1] = f"w{i}"
+        if i % 50 == 0:
+            words = words[:31]
+        rows.append((i, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    assert sorted(tuple(r) for r in shingle_join.near_duplicates(df).collect()) == brute(rows, 75)
