@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from reviewhouse.plans.matching import match_listings
+from reviewhouse.plans.matching import _keys, match_listings
 
 
 def slip(text: str, draw: random.Random) -> str:
@@ -33,3 +33,15 @@ def test_misspelt_listings(spark):
     assert len({r.business_id for r in given}) == len(given)
     right = sum(r.listing_id == r.business_id for r in given)
     assert right >= 0.95 * len(given) and right >= 0.9 * len(open_ones)
+
+
+def test_unlike_businesses_of_one_kind_and_city_seldom_meet(spark):
+    draw = random.Random(3)
+
+    def word(n: int) -> str:
+        return "".join(draw.choice("abcdefghijklmnoprstuvwz") for _ in range(n))
+
+    texts = [f"{word(6)} bistro / {draw.randint(1000, 9999)} {word(6)} ave / port amaro" for _ in range(400)]
+    keys = _keys(spark.createDataFrame([(t,) for t in texts], "text string"))
+    met = keys.join(keys.withColumnRenamed("text", "other"), "key").where("text < other").select("text", "other").distinct()
+    assert met.count() < 0.5 * len(texts) * (len(texts) - 1) / 2
