@@ -329,6 +329,7 @@ def words_of_dropped_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.max(kept.cast("int")).alias("any_kept"))
         .where(F.col("any_kept") == 0)
         .select("review_id")
+        .hint("shuffle_hash")  # the few ids are held in memory, so the many words need no sorting
     )
     return loaded(spark, tables_dir, "review_words").join(dropped_ids, "review_id", "left_semi")
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from reviewhouse.plans import analytics
+from reviewhouse.plans import analytics, audits
 from reviewhouse.plans.loads import SPECS, loaded
 
 
@@ -46,3 +46,11 @@ def test_top_words_limits_each_group_before_the_shuffle(spark, sf001):
 def test_reports_aggregate_partially_before_shuffling(spark, sf001):
     plan = _plan(analytics.business_review_summary(spark, sf001))
     assert "partial_count" in plan and "Exchange" in plan
+
+
+def test_words_of_dropped_reviews_are_not_sorted(spark, tmp_path):
+    spark.createDataFrame([("r1", "x" * 3000), ("r2", "short")], "review_id string, text string").write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.createDataFrame([("r1", "a"), ("r2", "b")], "_c0 string, _c1 string").write.parquet(f"{tmp_path}/review_words.parquet")
+    found = audits.words_of_dropped_reviews(spark, str(tmp_path))
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("r1", "a")]
