@@ -15,7 +15,7 @@ from reviewhouse.functions.timefmt import month_key, strict_timestamp
 from reviewhouse.operators.fairness import fair_ratings
 from reviewhouse.plans.analytics import BUSINESS_SENTIMENT_SHARE_SQL, business_sentiment_share
 from reviewhouse.plans.duck import LOADED, strict_ts
-from reviewhouse.plans.loads import loaded
+from reviewhouse.plans.loads import loaded, words_by_review
 
 
 def business_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +104,9 @@ def word_star_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     reviews = loaded(spark, tables_dir, "reviews").where("review_id is not null and star_rating between 1 and 5")
     ratings = reviews.select("review_id", "star_rating").distinct().groupBy("review_id").agg(F.avg("star_rating").alias("stars"))
-    words = loaded(spark, tables_dir, "review_words").select("review_id", "word")
+    words = words_by_review(spark, tables_dir).where(F.col("review_id").isNotNull())
     # Joined first, words stay where their review is, and leaving out repeats moves nothing.
-    used = words.join(ratings, "review_id").distinct()
+    used = words.join(ratings.hint("shuffle_hash"), "review_id").distinct()
     return used.groupBy("word").agg(F.count("*").alias("rated_reviews"), F.avg("stars").alias("avg_stars"))
 
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reviewhouse.operators import column_width, rename_columns, select_columns, split_by_length
+from reviewhouse.plans import loads
 from reviewhouse.plans.loads import (
     BUSINESSES,
     REVIEW_WORDS,
@@ -164,3 +165,11 @@ def test_csv_loads_pass_extra_columns_through(spark):
     index = spark.createDataFrame([("r1", "1", "batch-7")], "_c0 string, _c1 string, _c2 string")
     scores = spark.createDataFrame([("1", "POSITIVE", "0.9")], "line string, sentiment string, positive string")
     assert shape_review_sentiment(index, scores).columns == ["review_id", "_c2", "sentiment", "positive"]
+
+
+def test_words_get_partitions_by_their_number(spark, tmp_path, monkeypatch):
+    rows = [(f"r{i % 50}", "word") for i in range(1000)]
+    spark.createDataFrame(rows, "_c0 string, _c1 string").write.parquet(f"{tmp_path}/review_words.parquet")
+    monkeypatch.setattr(loads, "WORDS_PER_TASK", 10)
+    words = loads.words_by_review(spark, str(tmp_path))
+    assert words.rdd.getNumPartitions() == 100 and words.count() == 1000
