@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.duck import LOADED
-from reviewhouse.plans.loads import loaded
+from reviewhouse.plans.loads import loaded, words_by_review
 from reviewhouse.session import new_run_dir
 
 FOLDERS = 64
@@ -25,16 +25,23 @@ def _folder(word: str):
     return F.pmod(F.xxhash64(word), F.lit(FOLDERS)).cast("int")
 
 
-def index_reviews(spark: SparkSession, tables_dir: str, folder: str) -> None:
-    """Store the index of the loaded words, lower-cased, at ``folder``; repeated rows count."""
-    words = loaded(spark, tables_dir, "review_words").where(F.col("review_id").isNotNull())
+def index_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per review and lower-cased word: its uses, the review's length and the word's folder."""
+    # Dealt out by review, the words are counted and measured where they are.
+    words = words_by_review(spark, tables_dir).where(F.col("review_id").isNotNull())
     uses = words.groupBy("review_id", F.lower("word").alias("word")).agg(F.count("*").alias("uses"))
     length = F.sum("uses").over(Window.partitionBy("review_id"))
-    entries = uses.withColumns({"length": length, "folder": _folder("word")})
+    return uses.withColumns({"length": length, "folder": _folder("word")})
+
+
+def index_reviews(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Store the index of the loaded words, lower-cased, at ``folder``; repeated rows count."""
+    entries = index_entries(spark, tables_dir)
     # Rebalancing splits the folder of a word that many reviews use over several tasks.
     entries = entries.hint("rebalance", "folder").sortWithinPartitions("folder", "word")
     entries.write.mode("overwrite").partitionBy("folder").parquet(f"{folder}/words")
-    reviews = words.groupBy("review_id").agg(F.count("*").alias("length"))
+    reviews = loaded(spark, tables_dir, "review_words").where(F.col("review_id").isNotNull())
+    reviews = reviews.groupBy("review_id").agg(F.count("*").alias("length"))
     totals = reviews.agg(F.count("*").alias("reviews"), F.sum("length").alias("words"))
     totals.write.mode("overwrite").parquet(f"{folder}/totals")
 

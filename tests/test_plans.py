@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from reviewhouse.plans import analytics, audits
+from reviewhouse.plans import analytics, audits, search
 from reviewhouse.plans.loads import SPECS, loaded
 
 
@@ -54,3 +54,8 @@ def test_words_of_dropped_reviews_are_not_sorted(spark, tmp_path):
     found = audits.words_of_dropped_reviews(spark, str(tmp_path))
     assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [("r1", "a")]
+
+
+def test_search_index_moves_words_once_to_count_them(spark, sf001):
+    plan = search.index_entries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
