@@ -6,8 +6,11 @@ Suffixes are indexed at anchors: positions that the bytes around them select, su
 each batch becomes an array sorted by fingerprint that is merged into a logarithmic family
 of levels: arrays of about the same size are merged into one of the next size, and equal
 entries met while merging are repeats of the earliest one, which alone stays in the index.
-Where the runs around equal anchors differ, their 100-byte strings are indexed one by one in
-the same way.  The repeats found go back to the documents and are cut out of the bytes.
+Where the runs around equal anchors differ, they may still share some strings.  A shared string
+reaches at least ``SIDE`` bytes beyond the anchor on one side, so only runs that are equal that far
+on one side have their 100-byte strings indexed one by one in the same way.  Short grams that recur by
+chance, as they do ever more often in a growing corpus, thus cost nothing.  The repeats found go
+back to the documents and are cut out of the bytes.
 
 Fingerprints have 64 bits.  All strings are judged on the input.  A null text counts as empty,
 and texts under 100 bytes lose nothing.  Ids are whole numbers; rows that share one are told apart
@@ -31,10 +34,14 @@ from reviewhouse.llm.stored import stored
 
 #: Length of the strings compared and of the grams that serve as anchors.
 LENGTH, GRAM = 100, 32
+#: A string of ``LENGTH`` bytes around a gram holds at least so many on one side of it.
+SIDE = (LENGTH - GRAM) // 2
+#: Text bytes whose anchors are found at once, few enough for the processor's cache.
+PIECE = 1 << 17
 #: Entries in the smallest level of an index.
 BATCH = 1 << 18
 _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
-_BLOB = "place int, docs binary, numbers binary, starts binary, counts binary, keys binary, runs binary"
+_BLOB = "place int, docs binary, numbers binary, starts binary, counts binary, sides binary, runs binary"
 _PLACED = "place int, docs binary, numbers binary, starts binary, counts binary"
 
 
@@ -50,10 +57,14 @@ class Fingerprints:
 
 
 def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each anchor: its row, first string and number of strings, gram and run fingerprints."""
+    """For each anchor: its row, first string and number of strings, and fingerprints.
+
+    These are of the gram, of its sides (the gram with what comes before it in the upper half, with
+    what follows in the lower) and of the whole run.
+    """
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none, *[none.view(np.uint64)] * 3
     prints = Fingerprints(data)
     at = np.arange(len(data) - GRAM + 1)
     bits = np.uint64(len(data).bit_length())
@@ -72,7 +83,23 @@ def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     count = np.diff(np.append(first, len(start)))
     low, anchor = start[first], anchor[first]
     whole = prints.of(low, low + count - 1 + LENGTH) + mix((anchor - low).astype(np.uint64) * np.uint64(128) + count.astype(np.uint64))
-    return row[low], low - offsets[row[low]], count, prints.of(anchor, anchor + GRAM), whole
+    # Where no string of the run reaches that far on a side, nothing is shared there.
+    before, after = whole.copy(), whole.copy()
+    far = np.flatnonzero(low <= anchor - SIDE)
+    before[far] = prints.of(anchor[far] - SIDE, anchor[far] + GRAM)
+    far = np.flatnonzero(low + count > anchor - SIDE)
+    after[far] = prints.of(anchor[far], anchor[far] + GRAM + SIDE)
+    sides = (before >> np.uint64(32) << np.uint64(32)) | (after >> np.uint64(32))
+    return row[low], low - offsets[row[low]], count, prints.of(anchor, anchor + GRAM), sides, whole
+
+
+def _recurring(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    same = values[order][1:] == values[order][:-1]
+    again = np.zeros(len(values), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    return again
 
 
 class Levels:
@@ -94,10 +121,15 @@ class Levels:
 
     def _settled(self, level: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
         """Sort by key and place; all but the first of a key are repeats."""
-        order = np.lexsort(level[: self.ordered][::-1])
-        level = tuple(x[order] for x in level)
+        order = np.argsort(level[0])
+        keys = level[0][order]
         again = np.zeros(len(order), bool)
-        again[1:] = level[0][1:] == level[0][:-1]
+        again[1:] = keys[1:] == keys[:-1]
+        tied = again.copy()
+        tied[:-1] |= again[1:]
+        equal = order[tied]  # few keys repeat, and only those are sorted by place
+        order[tied] = equal[np.lexsort([x[equal] for x in level[: self.ordered]][::-1])]
+        level = tuple(x[order] for x in level)
         self.repeats.append(tuple(x[again] for x in level[1:]))
         return tuple(x[~again] for x in level)
 
@@ -112,7 +144,8 @@ class Levels:
 
 def _dealt(place: np.ndarray, columns: list[np.ndarray], names: list[str], extra: dict | None = None) -> Iterator[pa.RecordBatch]:
     """One row of packed arrays for each place."""
-    order = np.argsort(place, kind="stable")
+    small = place.max(initial=0) < 1 << 16  # such numbers are sorted in linear time
+    order = np.argsort(place.astype(np.uint16) if small else place, kind="stable")
     for cut in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
         if len(cut):
             blobs = [pa.array([x[cut].tobytes()], pa.binary()) for x in columns]
@@ -188,22 +221,21 @@ def _find(texts: DataFrame, places: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 2, 8 << 20):
                 found = []
-                for piece in slices(part, 2):
-                    row, low, count, gram, whole = anchors(*text_bytes(piece.column(2)))
-                    found.append((piece.column(0).to_numpy()[row], piece.column(1).to_numpy()[row], low.astype(np.int32), count.astype(np.uint8), gram, whole))
-                columns = list(map(np.concatenate, zip(*found)))
-                yield from _dealt((columns[4] % np.uint64(places)).astype(np.int32), columns, names)
+                for piece in slices(part, 2, PIECE):
+                    row, low, count, gram, sides, whole = anchors(*text_bytes(piece.column(2)))
+                    place = (gram % np.uint64(places)).astype(np.int32)
+                    found.append((place, piece.column(0).to_numpy()[row], piece.column(1).to_numpy()[row], low.astype(np.int32), count.astype(np.uint8), sides, whole))
+                place, *columns = map(np.concatenate, zip(*found))
+                yield from _dealt(place, columns, names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Levels(ordered=4)
-        for *where, grams, runs in _unpacked(batches, [np.int64, np.int64, np.int32, np.uint8, np.uint64, np.uint64]):
-            index.add(mix(grams) ^ runs, *where, grams)
+        for *where, sides, runs in _unpacked(batches, [np.int64, np.int64, np.int32, np.uint8, np.uint64, np.uint64]):
+            index.add(runs, *where, sides)
         if not index.levels:
             return
-        _, *where, grams = index.kept()
-        order = np.argsort(grams)
-        same = grams[order][1:] == grams[order][:-1]
-        apart = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
+        _, *where, sides = index.kept()
+        apart = _recurring(sides >> np.uint64(32)) | _recurring(sides & np.uint64((1 << 32) - 1))
         for is_open, columns in ((True, [x[apart] for x in where]), (False, index.found()[:4])):
             for batch in _dealt((columns[0] % places).astype(np.int32), columns, names[:5]):
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([is_open])], names=[*batch.schema.names, "open"])

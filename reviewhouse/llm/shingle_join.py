@@ -43,6 +43,8 @@ from reviewhouse.llm.stored import release, stored
 SMALL = 48
 #: Shingles counted as common at most; any number gives the same links.
 COMMON = 1 << 18
+#: Leading bits by which most shingles are seen not to be common.
+LEADING = 21
 #: Buckets of a sketch, and members of a group compared in one row.
 SKETCH, BLOCK = 256, 256
 _NEVER = 1 << 20
@@ -104,12 +106,17 @@ class Segments:
 
     def __init__(self, percent: int, common: np.ndarray, times: np.ndarray):
         self.percent, self.common, self.times = percent, common, times
+        #: Which leading bits common shingles have; most others are told apart by these alone.
+        self.leading = np.zeros(1 << LEADING, bool)
+        self.leading[common >> np.uint64(64 - LEADING)] = True
 
     def cost(self, sets: np.ndarray) -> np.ndarray:
-        if not len(self.common):
-            return np.ones(len(sets), np.int64)
-        at = np.minimum(np.searchsorted(self.common, sets), len(self.common) - 1)
-        return np.where(self.common[at] == sets, self.times[at], 1)
+        cost = np.ones(len(sets), np.int64)
+        maybe = np.flatnonzero(self.leading[sets >> np.uint64(64 - LEADING)])
+        if len(maybe):
+            at = np.minimum(np.searchsorted(self.common, sets[maybe]), len(self.common) - 1)
+            cost[maybe] = np.where(self.common[at] == sets[maybe], self.times[at], 1)
+        return cost
 
     def signatures(self, rows: np.ndarray, sets: np.ndarray, lower: bool) -> tuple[np.ndarray, ...]:
         """Row, signature, whether the row relies on it and what is filed with it as it is frequent.
@@ -148,9 +155,10 @@ class Segments:
         unit = np.concatenate([np.arange(base[-1]), second])
         price = np.concatenate([np.minimum(cost * 2, _NEVER) * 16 - np.minimum(held, 15), np.minimum(cost[second] * 8, _NEVER - 1) * 16])
         # Ties go by segment, so that all sets put segments that they share in the same order.
-        order = np.argsort((owner[unit].astype(np.uint64) << np.uint64(32)) | price.astype(np.uint64), kind="stable")
+        order = _ranked(owner[unit], price)
         ranked = owner[unit[order]]
-        rank = np.arange(len(order)) - np.searchsorted(ranked, np.arange(len(used)))[ranked]
+        each_has = np.bincount(ranked, minlength=len(used))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(each_has) - each_has, each_has)
         chosen = np.zeros(len(unit), bool)
         chosen[order] = rank < needed[ranked]
         relied, loose = chosen[: base[-1]], np.zeros(base[-1], bool)
@@ -159,10 +167,12 @@ class Segments:
         filed = relied | small[owner]
         frequent = np.where(cost >= FREQUENT, np.where(small[owner], WHOLE, DIGEST), 0).astype(np.int8)
         out = [(owner[filed], total[filed], name[filed], relied[filed], frequent[filed])]
-        left = np.flatnonzero(small[item] & (held[cell] >= 2))
+        few = np.flatnonzero(small[item])
+        item, shingle, cell, each = item[few], shingle[few], cell[few], each[few]
+        left = np.flatnonzero(held[cell] >= 2)
         # Without its cheapest shingle, a segment costs as much as the next one.
         order = np.lexsort((each, cell))
-        new = np.concatenate([[True], cell[order][1:] != cell[order][:-1]])
+        new = np.concatenate([[True], cell[order][1:] != cell[order][:-1]])[: len(cell)]
         cheapest, following = np.zeros(len(cell), bool), np.full(base[-1], _NEVER)
         cheapest[order[new]] = True
         np.minimum.at(following, cell[~cheapest], each[~cheapest])
@@ -175,6 +185,18 @@ class Segments:
         return used[who], mix(total ^ name), relied, frequent
 
 
+def _ranked(owner: np.ndarray, price: np.ndarray) -> np.ndarray:
+    """Order by owner, then price, then position; prices are below ``16 * _NEVER``."""
+    bits, most = len(owner).bit_length(), (16 * _NEVER).bit_length()
+    key = (owner.astype(np.uint64) << np.uint64(most)) | price.astype(np.uint64)
+    if int(owner.max(initial=0)).bit_length() + most + bits > 64:
+        return np.argsort(key, kind="stable")
+    # With the position in the key, numbers are sorted, which is several times faster than positions.
+    key = (key << np.uint64(bits)) | np.arange(len(owner), dtype=np.uint64)
+    key.sort()
+    return (key & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
 def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather: bool) -> DataFrame:
     """Candidate pairs of groups, and pairs of documents that are ``sure`` to be similar.
 
@@ -208,7 +230,7 @@ def _pairs(texts: DataFrame, segments: Segments, width: int, places: int, gather
                     keep = mix(signs) % np.uint64(10) == 0
                     who, signs, relied, frequent = who[keep], signs[keep], relied[keep], np.zeros(keep.sum(), np.int8)
                 place = ((signs & np.uint64((1 << 32) - 1)) % np.uint64(places)).astype(np.int64)
-                order = np.lexsort((who, place)) if len(who) else np.zeros(0, int)
+                order = np.argsort(place * len(part) + who)
                 who, signs, relied, place, frequent = (x[order] for x in (who, signs, relied, place, frequent))
                 ids, groups, sizes = (part.column(i).to_numpy() for i in (0, 3, 2))
                 for cut in np.split(np.arange(len(who)), np.flatnonzero(np.diff(place)) + 1):

@@ -80,3 +80,14 @@ def test_rows_with_one_id_keep_one_copy(spark):
     assert sorted(r.n_removed for r in got if r.doc_id == 2) == [0, 490, 490]
     assert sorted(bytes(r.kept)[:3] for r in got if r.doc_id == 1) == [b"a10", b"a11"]
     assert [bytes(r.kept) for r in got if r.doc_id == 3] == [b"short"] * 2
+
+
+def test_short_phrases_cost_nothing(spark):
+    # Made-up texts that share a phrase of 60 bytes, so no string of 100 bytes.
+    rng = random.Random(6)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200))
+    phrase = noise()[:60]
+    df = spark.createDataFrame([(i, 0, noise() + phrase + noise()) for i in range(50)], "doc long, number long, text string")
+    assert repeats._find(df, 3).filter("open").isEmpty()
+    opening = df.selectExpr("doc", "number", f"concat('{noise()[:60]}', text) AS text")
+    assert repeats._find(opening, 3).filter("open").isEmpty()
