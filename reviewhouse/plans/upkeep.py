@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from reviewhouse.plans.loads import LOAD_ORDER
 from reviewhouse.session import child_names, stored_bytes
 from reviewhouse.settings import PARQUET, Destination
+from reviewhouse.sinks.intermediate import stored
 from reviewhouse.sinks.rewrite import finish_rewrite, rewrite
 from reviewhouse.sources.tables import TableSet, tables
 
 #: Tables with rows of a member, and with rows of a member's reviews.
 BY_MEMBER = ("users", "tips", "reviews")
 BY_REVIEW = ("review_words", "review_sentiment")
+#: Most ids that are sent to every task.
+FEW = 100_000
 #: Bytes of a data file after compaction.
 FILE_BYTES = 512 << 20
 
@@ -30,6 +33,23 @@ def _location(dest: Destination, table: str) -> str:
     return dest.table_location(table)
 
 
+def _held(ids: DataFrame, label: str) -> DataFrame:
+    """Ids that joins hold in memory, so that the rows matched with them are not sorted.
+
+    A few are sent to every task, which leaves the rows where they are.
+    """
+    ids = stored(ids, label)
+    return ids.hint("broadcast" if ids.count() <= FEW else "shuffle_hash")
+
+
+def rows_by_id(table: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows of a table, ``n``, for each of some ids.
+
+    They are counted before they are matched, so that counts are moved and not the rows themselves.
+    """
+    return table.groupBy(key).agg(F.count("*").alias("n")).join(ids, key, "left_semi")
+
+
 def forget_members(spark: SparkSession, root: str | TableSet, dest: Destination, requests: DataFrame) -> DataFrame:
     """Erase the members in ``requests`` (column user_id) from the tables stored at ``dest``.
 
@@ -38,22 +58,19 @@ def forget_members(spark: SparkSession, root: str | TableSet, dest: Destination,
     nothing.  Tables without such rows are not written.  Returns one row per table with
     ``rows_deleted`` and ``rows_kept``.
     """
-    members = requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    members = _held(requests.where(F.col("user_id").isNotNull()).select("user_id").distinct(), "forgotten-members")
     written = tables(root).read(spark, "reviews").select("review_id", "user_id").where(F.col("review_id").isNotNull())
-    reviews = written.join(members, "user_id", "left_semi").select("review_id").distinct()
+    reviews = _held(written.join(members, "user_id", "left_semi").select("review_id").distinct(), "forgotten-reviews")
     report = []
     for name in LOAD_ORDER:
         path = _location(dest, name)
         stopped = finish_rewrite(spark, path)
-        table = spark.read.parquet(path)
-        rows = deleted = table.count()
-        if name in BY_MEMBER:
-            kept = table.join(members, "user_id", "left_anti").select(*table.columns)
-        elif name in BY_REVIEW:
-            kept = table.join(reviews, "review_id", "left_anti").select(*table.columns)
-        else:
-            kept = table
-        deleted -= kept.count()
+        table = kept = spark.read.parquet(path)
+        rows, deleted = table.count(), 0
+        if name in BY_MEMBER + BY_REVIEW:
+            key, gone = ("user_id", members) if name in BY_MEMBER else ("review_id", reviews)
+            deleted = rows_by_id(table, key, gone).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            kept = table.join(gone, key, "left_anti").select(*table.columns)
         if deleted or stopped:
             rewrite(kept, path)
         report.append((name, deleted, rows - deleted))

@@ -93,6 +93,25 @@ def test_forgetting_members_after_any_stop(spark, scratch, step, monkeypatch):
     assert not os.path.exists(rewrite.copy_path(path))
 
 
+def test_rows_are_counted_before_they_are_matched(spark):
+    words = spark.range(1000).selectExpr("if(id % 10 = 9, null, concat('r', id % 10)) AS review_id", "'w' AS word")
+    ids = spark.createDataFrame([("r1",), ("r2",), ("r7",), (None,), ("other",)], "review_id string")
+    found = upkeep.rows_by_id(words, "review_id", ids)
+    assert {tuple(r) for r in found.collect()} == {("r1", 100), ("r2", 100), ("r7", 100)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate")  # the join is above the count
+
+
+@pytest.mark.parametrize("few, join", [(0, "ShuffledHashJoin"), (9, "BroadcastHashJoin")])
+def test_rows_are_matched_without_sorting(spark, monkeypatch, few, join):
+    monkeypatch.setattr(upkeep, "FEW", few)
+    ids = upkeep._held(spark.createDataFrame([("r1",), ("r2",)], "review_id string"), "ids")
+    kept = spark.range(100).selectExpr("concat('r', id % 10) AS review_id").join(ids, "review_id", "left_anti")
+    assert kept.count() == 80
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert join in plan and "SortMergeJoin" not in plan
+
+
 def test_other_destinations_are_refused(spark):
     from reviewhouse.settings import Destination
 
