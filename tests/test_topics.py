@@ -5,9 +5,21 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reviewhouse.plans.topics import learn_topics
+from reviewhouse.plans.topics import (
+    SETTLED,
+    _count_words,
+    _digamma,
+    _reviews_together,
+    _trigamma,
+    _words_per_topic,
+    learn_topics,
+)
+from reviewhouse.sinks.intermediate import stored
 
 
 def test_planted_topics_are_found(spark):
@@ -40,3 +52,51 @@ def test_without_telling_words(spark):
     df = spark.createDataFrame(rows, "review_id string, word string")
     assert [r.topic_shares for r in learn_topics(df, topics=4).collect()] == [[0.25] * 4] * 2
     assert learn_topics(df.limit(0)).count() == 0
+
+
+def test_a_batch_reads_its_own_reviews_only(spark):
+    table = stored(spark.range(40).withColumn("part", (F.col("id") % 4).cast("int")), "dealt", "part")
+    read = table.where("part = 1").select("id", F.input_file_name().alias("file")).collect()
+    assert sorted(r.id for r in read) == list(range(1, 40, 4))
+    assert all("/part=1/" in r.file for r in read)
+    assert not {r.file for r in read} & {r.file for r in table.where("part <> 1").select(F.input_file_name().alias("file")).collect()}
+
+
+def test_words_are_counted_across_arrow_batches():
+    draw = random.Random(2)
+    # Reviews b and c share a place, as ids with the same hash do.
+    rows = [(p, draw.choice(ids), draw.choice("xyz")) for p, ids in ((-5, "a"), (1, "bc"), (7, "d")) for _ in range(20)]
+    expected = Counter((r, w) for _, r, w in rows)
+    for size in (1, 7, 20, 60):
+        cut = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*b)], ["place", "review_id", "word"]) for b in cut]
+        found = [r for b in _count_words(iter(batches)) for r in b.to_pylist()]
+        assert sorted(r["review_id"] for r in found) == list("abcd")
+        assert {(r["review_id"], w): n for r in found for w, n in zip(r["words"], r["counts"])} == expected
+
+
+def test_reviews_estimated_together_get_what_each_gets_alone():
+    draw = np.random.default_rng(3)
+    uses, prior = draw.random((50, 4)), np.array([0.1, 0.5, 1.0, 0.2])
+    terms = [sorted(draw.choice(50, n, replace=False).tolist()) for n in (3, 0, 40, 3, 12, 1)]
+    counts = [draw.integers(1, 5, len(t)).tolist() for t in terms]
+    kind = pa.list_(pa.int32())
+    batch = pa.RecordBatch.from_arrays([pa.array(terms, kind), pa.array(counts, kind)], ["terms", "counts"])
+    seen = []
+    for rows, t, c in _reviews_together(batch):
+        seen += rows.tolist()
+        for row, given in zip(rows, _words_per_topic(uses[t], c, prior)):
+            alone, change = np.ones(4), 1
+            while change > SETTLED:
+                weights = np.exp(_digamma(alone))
+                told = np.array(counts[row]) / (uses[terms[row]] @ weights)
+                before, alone = alone, prior + weights * (told @ uses[terms[row]])
+                change = np.abs(alone - before).mean()
+            assert given == pytest.approx(alone, rel=1e-9)
+            assert given.sum() == pytest.approx(sum(counts[row]) + prior.sum())
+    assert sorted(seen) == [0, 2, 3, 4, 5]
+
+
+def test_derivatives_of_log_gamma():
+    assert _digamma(np.array([1.0, 0.5])) == pytest.approx([-0.5772156649, -1.9635100260], abs=1e-8)
+    assert _trigamma(np.array([1.0, 0.5])) == pytest.approx([np.pi**2 / 6, np.pi**2 / 2], abs=1e-8)
