Store the search index where words are counted (search_reviews)

Symptom: Building the search index moved every counted word a second time, to gather the entries of each word in one folder.
Evidence: Over 21 million words, tasks wrote 479 MB of shuffle data: 199 MB to bring each review's words together and 239 MB to gather words by folder.
Fix: Each task now stores the reviews it counted as one file sorted by word, and searches skip the pages without their words. The weights of the searched words, one row per word and search, are sent to every task. Each task gets half as many words, because it now also sorts them for storing.
Effect: at 1 GB of input CPU 956 -> 890 s, shuffle 5.30 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.94 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 604 -> 638 MB; at 6 GB of input CPU 4278 -> 4081 s, shuffle 31.73 -> 13.33 GB, spill 0.27 -> 0.00 GB, read 6.96 -> 5.65 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 2785 -> 638 MB; with hot keys, at 1 GB of input CPU 909 -> 868 s, shuffle 4.92 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.89 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 570 -> 638 MB.

@@ -129,13 +129,14 @@ def loaded(spark: SparkSession, root: str | TableSet, table: str) -> DataFrame:
 WORDS_PER_TASK = 2_000_000
 
 
-def words_by_review(spark: SparkSession, root: str | TableSet) -> DataFrame:
+def words_by_review(spark: SparkSession, root: str | TableSet, weight: int = 1) -> DataFrame:
     """The loaded words, those of a review together, in as many partitions as their number asks for.
 
-    Words are so short that partitions made by stored size alone would hold tens of millions.
+    Words are so short that partitions made by stored size alone would hold tens of millions.  Where a
+    task holds words several times over, a higher ``weight`` gives it fewer.
     """
     rows = tables(root).read(spark, SPECS["review_words"].source).count()
-    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / WORDS_PER_TASK))
+    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows * weight / WORDS_PER_TASK))
     return loaded(spark, root, "review_words").select("review_id", "word").repartition(places, "review_id")
 
 

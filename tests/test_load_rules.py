@@ -173,3 +173,4 @@ def test_words_get_partitions_by_their_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loads, "WORDS_PER_TASK", 10)
     words = loads.words_by_review(spark, str(tmp_path))
     assert words.rdd.getNumPartitions() == 100 and words.count() == 1000
+    assert loads.words_by_review(spark, str(tmp_path), weight=2).rdd.getNumPartitions() == 200

@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewhouse.plans import analytics, audits, search
 from reviewhouse.plans.loads import SPECS, loaded
@@ -59,3 +60,34 @@ def test_words_of_dropped_reviews_are_not_sorted(spark, tmp_path):
 def test_search_index_moves_words_once_to_count_them(spark, sf001):
     plan = search.index_entries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_stored_search_index_keeps_each_review_in_one_file(spark, tmp_path):
+    words = [(f"r{i % 40}", f"Word{i % 7}") for i in range(400)] + [("r1", "word1"), ("r1", "word1"), (None, "lost"), ("r2", None)]
+    spark.createDataFrame(words, "_c0 string, _c1 string").write.parquet(f"{tmp_path}/review_words.parquet")
+    search.index_reviews(spark, str(tmp_path), f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index/words")
+    assert index.select("review_id", F.input_file_name()).distinct().count() == 40
+    assert index.where("review_id = 'r1' and word = 'word1'").select("uses", "length").collect() == [(4, 12)]
+    assert spark.read.parquet(f"{tmp_path}/index/totals").collect() == [(40, 402)]
+
+
+def test_searches_do_not_gather_the_reviews_of_a_word(spark, tmp_path, monkeypatch):
+    words = [(f"r{i}", word) for i in range(30) for word in ("the", f"w{i}")]
+    spark.createDataFrame(words, "_c0 string, _c1 string").write.parquet(f"{tmp_path}/review_words.parquet")
+    search.index_reviews(spark, str(tmp_path), f"{tmp_path}/index")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = search.search_index(spark, f"{tmp_path}/index", ["The W7", "unknown"], 3)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [word" in plan
+    assert [(r.search, r.result_rank, r.review_id) for r in found.orderBy("result_rank").collect()] == [
+        ("The W7", 1, "r7"), ("The W7", 2, "r0"), ("The W7", 3, "r1")
+    ]
+    # More words than one condition lists one by one.
+    many = search.search_index(spark, f"{tmp_path}/index", [f"w{i}" for i in range(600)])
+    assert many.count() == 30
+    assert search.search_index(spark, f"{tmp_path}/index", []).count() == 0
