Count businesses' words without sorting them (top_words_per_business)

Symptom: The query spilled to disk where words meet the businesses of their reviews, because each task sorted all its words for that join.
Evidence: Over 21 million words a joining task held up to 252 MB. With 1.1 GB of memory for six tasks, that stage spilled 198 MB to disk.
Fix: Words are dealt out by review, about two million to a task however many there are, and pass by the businesses held in memory, so they are neither sorted nor kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 677 s, shuffle 4.45 -> 5.16 GB, spill 0.96 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 942 -> 134 MB; at 6 GB of input CPU 3264 -> 3068 s, shuffle 31.74 -> 33.53 GB, spill 7.96 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1076 -> 638 MB; with hot keys, at 1 GB of input CPU 643 -> 589 s, shuffle 3.86 -> 4.36 GB, spill 0.38 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 908 -> 134 MB.

@@ -18,7 +18,7 @@ from reviewhouse.functions.timefmt import month_key, normalize_day_name, strict_
 from reviewhouse.operators.checkins import count_checkins
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.duck import LOADED, day_name, strict_ts
-from reviewhouse.plans.loads import loaded
+from reviewhouse.plans.loads import loaded, words_by_review
 from reviewhouse.sources.tables import tables
 
 SENTIMENT_LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED")
@@ -174,15 +174,16 @@ def _review_business_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_words_per_business(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most used review words of each business (ties by word, code-point order).
 
-    Words join the (review, business) pairs directly and are counted per (business,
-    word) with a partial aggregation before the shuffle, so the raw words cross the
-    network at most once (for a sort-merge join) and a hot business is combined
-    map-side; the top-k then uses a per-task group limit.
+    Words are dealt out by review, so many to a task, and pass by the (review, business)
+    pairs held there, so no task holds or sorts words.  They are counted per (business,
+    word) with a partial aggregation before the next shuffle, so the raw words cross the
+    network once and a hot business is combined map-side; the top-k then uses a per-task
+    group limit.
     """
-    words = loaded(spark, tables_dir, "review_words").where(F.col("review_id").isNotNull())
+    words = words_by_review(spark, tables_dir).where(F.col("review_id").isNotNull())
     pairs = _review_business_pairs(spark, tables_dir)
     counts = (
-        words.join(pairs, "review_id")
+        words.join(pairs.hint("shuffle_hash"), "review_id")
         .groupBy("business_id", "word")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )

@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from reviewhouse.plans import analytics, audits, search
+from reviewhouse.plans import analytics, audits, loads, search
 from reviewhouse.plans.loads import SPECS, loaded
 
 
@@ -91,3 +91,18 @@ def test_searches_do_not_gather_the_reviews_of_a_word(spark, tmp_path, monkeypat
     many = search.search_index(spark, f"{tmp_path}/index", [f"w{i}" for i in range(600)])
     assert many.count() == 30
     assert search.search_index(spark, f"{tmp_path}/index", []).count() == 0
+
+
+def test_top_words_hold_and_sort_no_words_to_join_them(spark, tmp_path, monkeypatch):
+    reviews = [("r1", "b1", "a"), ("r1", "b1", "b"), ("r1", "b2", "a"), ("r2", "b1", "a"), (None, "b1", "a"), ("r3", None, "a")]
+    spark.createDataFrame(reviews, "review_id string, business_id string, text string").selectExpr(
+        "*", "'u' AS user_id", "5L AS stars", "'d' AS date"
+    ).write.parquet(f"{tmp_path}/reviews.parquet")
+    words = [("r1", "good")] * 3 + [("r2", "good"), ("r2", "bad"), ("r3", "lost"), (None, "lost"), ("r1", None), ("r9", "lost")]
+    spark.createDataFrame(words, "_c0 string, _c1 string").write.parquet(f"{tmp_path}/review_words.parquet")
+    monkeypatch.setattr(loads, "WORDS_PER_TASK", 0.1)
+    top = analytics.top_words_per_business(spark, str(tmp_path))
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert ", 90), REPARTITION_BY_NUM" in plan  # ten partitions a word
+    assert {tuple(r) for r in top.collect()} == {("b1", 1, "good", 4), ("b1", 2, "bad", 1), ("b2", 1, "good", 3)}
