@@ -66,14 +66,14 @@ def forget_members(spark: SparkSession, root: str | TableSet, dest: Destination,
         path = _location(dest, name)
         stopped = finish_rewrite(spark, path)
         table = kept = spark.read.parquet(path)
-        rows, deleted = table.count(), 0
+        deleted = 0
         if name in BY_MEMBER + BY_REVIEW:
             key, gone = ("user_id", members) if name in BY_MEMBER else ("review_id", reviews)
             deleted = rows_by_id(table, key, gone).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
             kept = table.join(gone, key, "left_anti").select(*table.columns)
-        if deleted or stopped:
-            rewrite(kept, path)
-        report.append((name, deleted, rows - deleted))
+        # Rows that are written are counted on the way, without another scan.
+        left = rewrite(kept, path) if deleted or stopped else table.count()
+        report.append((name, deleted, left))
     return spark.createDataFrame(report, "table_name string, rows_deleted bigint, rows_kept bigint")
 
 

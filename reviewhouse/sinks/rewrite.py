@@ -11,7 +11,8 @@ writes to the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reviewhouse.session import path_exists, remove_own_dir
 
@@ -35,9 +36,11 @@ def finish_rewrite(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def rewrite(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` by ``rows``, which may be read from it."""
+def rewrite(rows: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` by ``rows``, which may be read from it; return their number."""
     spark, copy = rows.sparkSession, copy_path(path)
-    rows.write.mode("overwrite").parquet(copy)
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(copy)
     spark.read.parquet(copy).write.mode("overwrite").parquet(path)
     remove_own_dir(spark, copy)
+    return written.get["rows"]

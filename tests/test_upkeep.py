@@ -112,6 +112,33 @@ def test_rows_are_matched_without_sorting(spark, monkeypatch, few, join):
     assert join in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("few", [0, 9])
+@pytest.mark.parametrize("gone", ["r0", "r"])
+def test_a_rewrite_counts_the_rows_it_writes(spark, scratch, monkeypatch, few, gone):
+    monkeypatch.setattr(upkeep, "FEW", few)
+    path = f"{scratch}/table"
+    spark.range(100).selectExpr("concat('r', id % 5) AS review_id", "id").write.parquet(path)
+    ids = upkeep._held(spark.range(5).selectExpr("concat('r', id) AS review_id").where(f"startswith(review_id, '{gone}')"), "ids")
+    left = 80 if gone == "r0" else 0
+    for _ in range(2):  # the second time from a table that lacks the ids, or is empty
+        assert rewrite.rewrite(spark.read.parquet(path).join(ids, "review_id", "left_anti"), path) == left
+        assert spark.read.parquet(path).count() == left
+
+
+def test_rewritten_tables_are_not_counted_apart(spark, scratch, monkeypatch):
+    ids = "'gone' AS user_id", "'r1' AS review_id"
+    dest = parquet_destination(scratch)
+    for name in loads.LOAD_ORDER:
+        spark.range(3).selectExpr("id", *ids).write.parquet(dest.table_location(name))
+    spark.range(1).selectExpr(*ids).write.parquet(f"{scratch}/raw/reviews.parquet")
+    counted, kind = [], type(spark.range(1))
+    count = kind.count
+    monkeypatch.setattr(kind, "count", lambda table: counted.append(table.columns) or count(table))
+    report = upkeep.forget_members(spark, f"{scratch}/raw", dest, spark.range(1).selectExpr("'gone' AS user_id"))
+    assert sum("id" in columns for columns in counted) == 2  # businesses and check-ins, which lose nothing
+    assert {tuple(r)[1:] for r in report.collect()} == {(3, 0), (0, 3)}
+
+
 def test_other_destinations_are_refused(spark):
     from reviewhouse.settings import Destination
 
